@@ -39,8 +39,8 @@ def profile_label_comparison(doses: DataFrame, item: str = ITEM_COL) -> DataFram
     )
 
 
-def _cut(counts: DataFrame, n: int) -> DataFrame:
-    """Per (profile, state): ranked rows with ties for the tied profile, exact rows for the others."""
+def profile_top(counts: DataFrame, n: int) -> DataFrame:
+    """Per (profile, state): the top ``n`` with ties for the tied profile, exactly ``n`` for the others."""
     group = Window.partitionBy(PROFILE, STATE)
     ranked = counts.withColumn("rank", F.rank().over(group.orderBy(F.col("count").desc()))).withColumn(
         "position", F.row_number().over(group.orderBy(F.col("count").desc(), F.col(VACCINE)))
@@ -51,7 +51,7 @@ def _cut(counts: DataFrame, n: int) -> DataFrame:
 
 def top3_profile_comparison(doses: DataFrame, n: int = TOP_N) -> DataFrame:
     """Which (state, vaccine) pairs each profile's top ``n`` contains."""
-    cut = _cut(profile_counts(doses), n)
+    cut = profile_top(profile_counts(doses), n)
     return cut.groupBy(STATE, VACCINE).agg(
         *[
             F.max(F.col(PROFILE) == F.lit(p)).alias(f"in_{name}")
