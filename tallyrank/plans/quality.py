@@ -85,8 +85,11 @@ def stage_row_counts(doses: DataFrame, n: int = TOP_N, group: str = GROUP_COL, i
         F.when(usable, label_regex(col(item))).alias(VACCINE),
     )
     counts = count_by(keyed, ["usable", STATE, VACCINE])
-    good = counts.where("usable").drop("usable")
-    result = top_n_with_ties(good, STATE, "count", n)
+    # Unusable rows form the only group with a null state, so ranking every group
+    # and dropping that one afterwards gives the flagship's rows. Filtering after
+    # the window keeps both branches on the same counts, whose shuffle Spark then
+    # reuses: the source is read once.
+    result = top_n_with_ties(counts, STATE, "count", n).where(F.col("usable"))
     totals = counts.agg(
         F.sum("count").cast("bigint").alias("raw"),
         F.coalesce(F.sum(F.when(F.col("usable"), F.col("count"))), F.lit(0)).cast("bigint").alias("cleaned"),
