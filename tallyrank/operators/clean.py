@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from tallyrank.functions.labels import (
     LABEL_PREFIX,
+    UNICODE_SPACE,
     label_delimiter,
+    label_pattern,
     label_regex,
-    label_regex_trim,
     normalize_code,
     strip_quotes,
+    strip_whitespace,
 )
 from tallyrank.functions.tokens import NA_TOKENS, is_token, null_if_token
 
@@ -72,15 +74,20 @@ def profile_parts(
 ) -> tuple[Column, Column, Column]:
     """(keep condition, state key, vaccine key) of one cleaning profile.
 
-    A row is usable when the condition holds and the vaccine key is not null;
-    only ``regex_trim`` yields null vaccine keys (labels the pattern cannot match).
+    A row is usable exactly when the condition holds, and then both keys are
+    non-null. The conditions only use cheap tests on the raw values, so when
+    Catalyst pushes them below an aggregate or into the scan no regular
+    expression runs per row.
     """
     both = group.isNotNull() & item.isNotNull()
     if profile == "regex":
         return both, normalize_code(group), label_regex(item, prefix)
     if profile == "regex_trim":
-        cond = both & ~is_token(group) & ~is_token(item)
-        return cond, normalize_code(group), label_regex_trim(item, prefix)
+        # The label pattern fails to match exactly when the label is empty or
+        # starts with a hyphen; those rows are dropped.
+        cond = both & ~is_token(group) & ~is_token(item) & (item != F.lit("")) & ~item.startswith("-")
+        vaccine = strip_whitespace(F.regexp_extract(item, label_pattern(prefix, UNICODE_SPACE), 1))
+        return cond, normalize_code(group), vaccine
     if profile == "delimiter":
         cond = both & (strip_quotes(group) != F.lit("")) & (strip_quotes(item) != F.lit(""))
         return cond, normalize_code(strip_quotes(group)), label_delimiter(item, prefix)
@@ -101,10 +108,7 @@ def clean_pairs(
     columns to carry along, such as a record id.
     """
     cond, state, vaccine = profile_parts(col(group), col(item), profile, prefix)
-    out = df.where(cond).select(*[col(k) for k in keep], state.alias(STATE), vaccine.alias(VACCINE))
-    if profile == "regex_trim":
-        out = out.where(F.col(VACCINE).isNotNull())
-    return out
+    return df.where(cond).select(*[col(k) for k in keep], state.alias(STATE), vaccine.alias(VACCINE))
 
 
 def profile_pairs(
@@ -127,7 +131,7 @@ def profile_pairs(
         cond, state, vaccine = profile_parts(g, i, p, prefix)
         entries.append(
             F.when(
-                cond & vaccine.isNotNull(),
+                cond,
                 F.struct(F.lit(p).alias(PROFILE), state.alias(STATE), vaccine.alias(VACCINE)),
             )
         )

@@ -1,11 +1,13 @@
 """Top items per group: counts, ranks and top-N cuts over dose records.
 
 Every pipeline has the same shape: a pruned, filtered scan (two columns, nulls
-dropped at the Parquet reader), row-level key expressions inside one
-code-generated stage, a hash aggregate whose partial step runs before the
-shuffle, and a window over the small count table. The count table holds one row
-per distinct (state, item) pair, so its size follows the number of distinct
-labels, not the number of doses.
+dropped at the Parquet reader), a hash aggregate on the raw (state, label)
+strings whose partial step runs before the shuffle, the profile's key
+expressions applied to that small table of distinct raw pairs, a second small
+aggregate on the cleaned keys, and a window over the resulting count table. The
+regular expressions therefore run once per distinct raw pair, not once per dose,
+and every table after the scan grows with the number of distinct labels rather
+than the number of doses.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.operators.aggregate import count_by
-from tallyrank.operators.clean import PROFILE, STATE, VACCINE, clean_pairs, col, profile_pairs
+from tallyrank.operators.clean import PROFILE, STATE, VACCINE, clean_pairs, col, profile_pairs, profile_parts
 from tallyrank.operators.ranking import (
     position_in_group,
     rank_in_group,
@@ -32,11 +34,29 @@ ITEM_COL = "vacina_nome"
 TOP_N = 3
 
 
+def raw_pair_counts(doses: DataFrame, group: str = GROUP_COL, item: str = ITEM_COL) -> DataFrame:
+    """Rows per distinct raw (group, item) pair, both present.
+
+    Every profile is a function of the raw pair, so counting raw pairs first lets
+    the label expressions run once per distinct pair instead of once per dose.
+    """
+    both = col(group).isNotNull() & col(item).isNotNull()
+    return doses.where(both).groupBy(col(group), col(item)).agg(F.count(F.lit(1)).alias("count"))
+
+
 def vaccine_counts(
     doses: DataFrame, profile: str = "regex", group: str = GROUP_COL, item: str = ITEM_COL
 ) -> DataFrame:
-    """``(state, vaccine, count)``: doses per cleaned pair; counts sum to the usable rows."""
-    return count_by(clean_pairs(doses, group, item, profile), [STATE, VACCINE])
+    """``(state, vaccine, count)``: doses per cleaned pair; counts sum to the usable rows.
+
+    Raw pairs are counted first (a hash aggregate with a map-side step), the
+    profile's keys are derived on that small table, and the counts are summed
+    per cleaned pair.
+    """
+    raw = raw_pair_counts(doses, group, item)
+    cond, state, vaccine = profile_parts(col(group), col(item), profile)
+    keyed = raw.where(cond).select(state.alias(STATE), vaccine.alias(VACCINE), "count")
+    return keyed.groupBy(STATE, VACCINE).agg(F.sum("count").cast("bigint").alias("count"))
 
 
 def profile_counts(
@@ -45,8 +65,11 @@ def profile_counts(
     group: str = GROUP_COL,
     item: str = ITEM_COL,
 ) -> DataFrame:
-    """``(profile, state, vaccine, count)`` for several profiles from one scan."""
-    return count_by(profile_pairs(doses, group, item, profiles), [PROFILE, STATE, VACCINE])
+    """``(profile, state, vaccine, count)`` for several profiles from one scan,
+    derived from the raw pair counts."""
+    raw = raw_pair_counts(doses, group, item)
+    pairs = profile_pairs(raw, group, item, profiles, keep=["count"])
+    return pairs.groupBy(PROFILE, STATE, VACCINE).agg(F.sum("count").cast("bigint").alias("count"))
 
 
 def ranked_top(counts: DataFrame, n: int = TOP_N, group: str = STATE, item: str = VACCINE) -> DataFrame:
@@ -115,7 +138,8 @@ def first_leader_per_state(counts: DataFrame) -> DataFrame:
 
 def national_top_vaccines(doses: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` labels with most doses over all states (profile ``regex``)."""
-    counts = count_by(clean_pairs(doses, profile="regex"), [VACCINE])
+    per_state = vaccine_counts(doses, "regex")
+    counts = per_state.groupBy(VACCINE).agg(F.sum("count").cast("bigint").alias("count"))
     return top_k(counts, [F.col("count").desc(), F.col(VACCINE)], k)
 
 
