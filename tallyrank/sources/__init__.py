@@ -8,6 +8,7 @@ from tallyrank.sources.exports import (
     bound_names,
     drop_truncated_records,
     field_count,
+    first_lines,
     header_check,
     header_columns,
     line_index,
@@ -27,6 +28,7 @@ __all__ = [
     "bound_names",
     "drop_truncated_records",
     "field_count",
+    "first_lines",
     "header_check",
     "header_columns",
     "line_index",

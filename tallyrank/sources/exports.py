@@ -19,8 +19,9 @@ Two ways in:
   line's position inside its split; no line passes through the driver and no
   file is ever gathered into one task.
 
-Both start from :func:`line_index`, one row per file split holding its line
-count and, for a file's first split, the header line.
+Headers come from :func:`first_lines` (one row per file, read in the JVM).
+Line numbers need :func:`line_index`, one row per file split with its line
+count, built only by the jobs that report or key by line.
 """
 
 from __future__ import annotations
@@ -120,16 +121,37 @@ def line_index(spark: SparkSession, path: str | Sequence[str], checkpoint: bool
     return index.checkpoint(eager=True) if checkpoint else index
 
 
+def first_lines(spark: SparkSession, path: str | Sequence[str], checkpoint: bool = True) -> DataFrame:
+    """One row per file with its header line and any partition columns.
+
+    Only rows of each file's first split are kept, and the header is the row
+    with the smallest ``monotonically_increasing_id`` there: a split is read by
+    one task in order, and the ids are only compared within that task. Runs in
+    the JVM with a map-side combine (one row per file and task is shuffled).
+    """
+    rows = _split_rows(spark, path).withColumn("_id", F.monotonically_increasing_id())
+    extra = [c for c in rows.columns if c not in (*_SPLIT_KEYS, "line", "_id")]
+    files = (
+        rows.where(F.col("block_start") == 0)
+        .groupBy(FILE, *[col(c) for c in extra])
+        .agg(F.min_by("line", "_id").alias("header_line"))
+    )
+    return files.checkpoint(eager=True) if checkpoint else files
+
+
 def files_of(index: DataFrame) -> DataFrame:
     """One row per file with its header line and any partition columns."""
     extra = [c for c in index.columns if c not in (*_SPLIT_KEYS, "n_lines", "header_line", "line_offset")]
     return index.where(F.col("block_start") == 0).select(FILE, *[col(c) for c in extra], "header_line")
 
 
-def header_columns(index: DataFrame) -> DataFrame:
+def header_columns(files: DataFrame) -> DataFrame:
     """``(file_path, position, column_name, ...)``: each file's header fields,
-    surrounding quotes removed, case and inner characters kept."""
-    files = files_of(index)
+    surrounding quotes removed, case and inner characters kept.
+
+    ``files`` has one row per file with its ``header_line``, as
+    :func:`first_lines` or :func:`files_of` give.
+    """
     width = files.agg(F.max(field_count(F.col("header_line")))).first()[0] or 0
     schema = ", ".join(f"c{i} STRING" for i in range(width))
     parsed = files.withColumn("_h", F.from_csv(F.col("header_line"), schema, CSV_DIALECT)).withColumn(

@@ -3,7 +3,7 @@
 The folder is read as a file stream with a fixed string schema: the header names
 of the export layout, positional. Every file skips its own header line. Files
 whose header lists the columns in another order are realigned per micro-batch:
-the batch's files are indexed (their header lines parsed), and each bound column
+the header lines of the batch's files are read and parsed, and each bound column
 is taken from the position its name has in that file's header.
 
 Each micro-batch turns its records into (state, vaccine) counts and writes them
@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyrank.operators.aggregate import count_by
-from tallyrank.operators.clean import STATE, VACCINE, clean_pairs
-from tallyrank.plans.rankings import TOP_N, ranked_top
-from tallyrank.sources.exports import CSV_DIALECT, FILE, header_columns, line_index
+from tallyrank.operators.clean import STATE, VACCINE
+from tallyrank.plans.rankings import TOP_N, ranked_top, vaccine_counts
+from tallyrank.sources.exports import CSV_DIALECT, FILE, first_lines, header_columns
 from tallyrank.streaming.counts import MAX_FILE_AGE
 
 BATCH = "batch_id"
@@ -55,7 +54,7 @@ def realign(batch: DataFrame, layout: Sequence[str], columns: Sequence[str]) ->
     files = [unquote(r[0]) for r in batch.select(FILE).distinct().collect()]
     if not files:
         return batch.select(*[F.lit(None).cast("string").alias(c) for c in columns]).limit(0)
-    headers = header_columns(line_index(batch.sparkSession, files, checkpoint=False))
+    headers = header_columns(first_lines(batch.sparkSession, files, checkpoint=False))
     positions = headers.groupBy(FILE).agg(
         *[F.min(F.when(F.col("column_name") == F.lit(c), F.col("position"))).alias(f"_p{i}") for i, c in enumerate(columns)]
     )
@@ -77,7 +76,7 @@ def run_export_counts(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = realign(batch, layout, [state_col, label_col])
-        counts = count_by(clean_pairs(rows, state_col, label_col, profile), [STATE, VACCINE])
+        counts = vaccine_counts(rows, profile, state_col, label_col)
         counts.write.mode("overwrite").parquet(f"{out}/{BATCH}={batch_id}")
 
     return (

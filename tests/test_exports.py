@@ -16,6 +16,7 @@ from tallyrank.sources.exports import (
     bind_columns,
     bound_names,
     field_count,
+    first_lines,
     header_columns,
     line_index,
     numbered_lines,
@@ -100,7 +101,7 @@ def test_reordered_headers_align_by_name(spark, scratch):
 def test_header_with_other_names_fails_the_scan(spark, scratch):
     write(scratch, "p1.csv", "u;v\n1;2")
     write(scratch, "p2.csv", "u;x\n3;4")
-    headers = header_columns(line_index(spark, scratch))
+    headers = header_columns(first_lines(spark, scratch))
     with pytest.raises(ValueError, match="header names differ"):
         require_same_names(headers)
     with pytest.raises(ValueError):
@@ -109,7 +110,7 @@ def test_header_with_other_names_fails_the_scan(spark, scratch):
 
 def test_keyword_binding(spark, scratch):
     write(scratch, "a.csv", "id;Residence_UF;clinic_uf;x.vacina_nome_full\n1;2;3;4")
-    headers = header_columns(line_index(spark, scratch))
+    headers = header_columns(first_lines(spark, scratch))
     got = {r.role: (r.column_name, r.position) for r in bind_columns(headers, {"state": ("UF",), "clinic": ("clinic", "uf"), "label": ("vacina_nome",)}).collect()}
     assert got == {"state": ("Residence_UF", 1), "clinic": ("clinic_uf", 2), "label": ("x.vacina_nome_full", 3)}
     with pytest.raises(ValueError, match="no header column"):
