@@ -12,6 +12,22 @@ import uuid
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+# Largest per-file or per-split table joined by broadcast (one row per file or
+# split of the input, so this bounds the input at about a million files).
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The count runs on the small side only. A larger table is joined with a
+    shuffle instead, where adaptive execution splits skewed partitions.
+    """
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
 
 
 def rebalance(df: DataFrame, n: int) -> DataFrame:

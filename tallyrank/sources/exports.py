@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyrank.operators.clean import col
+from tallyrank.operators.layout import broadcast_if_small
 
 # Spark CSV options of the export dialect.
 CSV_DIALECT: dict[str, str] = {
@@ -309,13 +310,14 @@ def read_columns(
 def numbered_lines(spark: SparkSession, path: str | Sequence[str], index: DataFrame) -> DataFrame:
     """Every line with its exact 0-based ``line_no`` in its file (0 is the header).
 
-    Joins each line's split with the broadcast split index. If the split layout
+    Joins each line's split with the split index (broadcast when, as usual, it
+    has at most a million splits). If the split layout
     of this read differs from the index's (the cluster re-planned splits in
     between), the job fails instead of numbering lines wrongly.
     """
     lines = split_lines(spark, path)
     offsets = index.select(*_SPLIT_KEYS, "line_offset")
-    joined = lines.join(F.broadcast(offsets), _SPLIT_KEYS, "left")
+    joined = lines.join(broadcast_if_small(offsets), _SPLIT_KEYS, "left")
     line_no = F.when(
         F.col("line_offset").isNull(), F.raise_error(F.lit("file splits changed since the line index was built"))
     ).otherwise(F.col("line_offset") + F.col("pos"))
@@ -335,7 +337,7 @@ def aligned_records(
 
     Missing trailing fields are null, extra fields are ignored, and a last line
     cut inside quotes keeps its partial value. Each file's column positions come
-    from a broadcast table with one row per file.
+    from a table with one row per file, broadcast after a size check.
     """
     width = headers.agg(F.max("position")).first()[0]
     width = 0 if width is None else width + 1
@@ -344,7 +346,7 @@ def aligned_records(
     )
     lines = numbered_lines(spark, path, index).where(F.col("line_no") > 0)
     schema = ", ".join(f"c{i} STRING" for i in range(max(width, 1)))
-    parsed = lines.join(F.broadcast(positions), FILE, "left").withColumn(
+    parsed = lines.join(broadcast_if_small(positions), FILE, "left").withColumn(
         "_f", F.from_csv(F.col("line"), schema, CSV_DIALECT)
     )
     fields = F.array(*[F.col("_f")[f"c{i}"] for i in range(max(width, 1))])
@@ -366,7 +368,7 @@ def drop_truncated_records(records: DataFrame, bindings: DataFrame, roles: Seque
         .groupBy(FILE)
         .agg((F.max("position") + 1).alias("_need"))
     )
-    return records.join(F.broadcast(need), FILE, "inner").where(F.col("n_fields") >= F.col("_need")).drop("_need")
+    return records.join(broadcast_if_small(need), FILE, "inner").where(F.col("n_fields") >= F.col("_need")).drop("_need")
 
 
 def record_width_report(records: DataFrame, headers: DataFrame, bindings: DataFrame) -> DataFrame:
@@ -380,7 +382,7 @@ def record_width_report(records: DataFrame, headers: DataFrame, bindings: DataFr
     need = bindings.groupBy(FILE).agg((F.max("position") + 1).alias("_need"))
     extra = [c for c in headers.columns if c not in (FILE, "position", "column_name")]
     files = headers.select(FILE, *[col(c) for c in extra]).distinct().join(widths, FILE).join(need, FILE)
-    tagged = records.join(F.broadcast(files.select(FILE, "n_columns", "_need")), FILE)
+    tagged = records.join(broadcast_if_small(files.select(FILE, "n_columns", "_need")), FILE)
     counts = tagged.groupBy(FILE).agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count_if(F.col("n_fields") < F.col("n_columns")).alias("n_short"),

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyrank.operators.clean import STATE, VACCINE
+from tallyrank.operators.layout import broadcast_if_small
 from tallyrank.plans.rankings import TOP_N, ranked_top, vaccine_counts
 from tallyrank.sources.exports import CSV_DIALECT, FILE, first_lines, header_columns
 from tallyrank.streaming.counts import MAX_FILE_AGE
@@ -59,7 +60,7 @@ def realign(batch: DataFrame, layout: Sequence[str], columns: Sequence[str]) ->
         *[F.min(F.when(F.col("column_name") == F.lit(c), F.col("position"))).alias(f"_p{i}") for i, c in enumerate(columns)]
     )
     fields = F.array(*[F.col(f"`{n}`") for n in layout])
-    joined = batch.join(F.broadcast(positions), FILE, "left")
+    joined = batch.join(broadcast_if_small(positions), FILE, "left")
     return joined.select(*[F.try_element_at(fields, F.col(f"_p{i}") + 1).alias(c) for i, c in enumerate(columns)])
 
 
