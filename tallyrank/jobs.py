@@ -254,6 +254,16 @@ def daily_doses_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.daily_doses_by_state(_doses(spark, tables_dir))
 
 
+def late_doses_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per application month, doses that landed more than 30 days late."""
+    return series.late_doses_by_month(_doses(spark, tables_dir))
+
+
+def duplicate_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feeding system, repeated rows and re-sent record ids."""
+    return quality.duplicate_load_report(_doses(spark, tables_dir))
+
+
 # Run timings ----------------------------------------------------------------
 
 

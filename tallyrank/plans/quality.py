@@ -110,3 +110,27 @@ def stage_row_counts(doses: DataFrame, n: int = TOP_N, group: str = GROUP_COL, i
 def latest_record_per_id(doses: DataFrame) -> DataFrame:
     """The current version of each record: latest ``ingested_at`` per ``record_id``."""
     return latest_per_key(doses, "record_id", "ingested_at")
+
+
+def duplicate_load_report(doses: DataFrame, system: str = "source_system", key: str = "record_id") -> DataFrame:
+    """Per feeding system: rows, rows that exactly repeat another row, and record
+    ids sent in more than one version.
+
+    Rows are partitioned once by (system, record id); counting identical rows and
+    then versions per record both reuse that partitioning, so the table is
+    shuffled once and only a few rows per system and task follow.
+    """
+    cols = [col(c) for c in doses.columns]
+    distinct_rows = (
+        doses.repartition(col(system), col(key))
+        .groupBy(*cols)
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    per_record = distinct_rows.groupBy(col(system), col(key)).agg(
+        F.count(F.lit(1)).alias("_versions"), F.sum("_n").alias("_n")
+    )
+    return per_record.groupBy(col(system)).agg(
+        F.sum("_n").cast("bigint").alias("n_rows"),
+        (F.sum("_n") - F.sum("_versions")).cast("bigint").alias("n_exact_repeats"),
+        F.count_if(F.col("_versions") > 1).cast("bigint").alias("n_resent_records"),
+    )

@@ -22,3 +22,21 @@ def daily_pairs(doses: DataFrame, group: str = GROUP_COL, day: str = "applied_da
 def daily_doses_by_state(doses: DataFrame) -> DataFrame:
     """Doses per state and application day; days without doses have no row."""
     return count_by(daily_pairs(doses), [STATE, "applied_on"], out="doses")
+
+
+def late_doses_by_month(doses: DataFrame, late_after_days: int = 30, day: str = "applied_date") -> DataFrame:
+    """Per application month: doses with a parseable day, those that landed more
+    than ``late_after_days`` days after it, and their percentage.
+
+    Sizes how much of each month a report run soon after the month would miss.
+    """
+    dated = doses.select(
+        parse_day(col(day)).alias("applied_on"), F.to_date(F.col("ingested_at")).alias("landed_on")
+    ).where(F.col("applied_on").isNotNull())
+    late = F.datediff(F.col("landed_on"), F.col("applied_on")) > F.lit(late_after_days)
+    monthly = dated.groupBy(F.trunc("applied_on", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("doses"), F.count_if(late).alias("late_doses")
+    )
+    return monthly.withColumn(
+        "late_share_pct", F.col("late_doses").cast("double") * F.lit(100.0) / F.col("doses")
+    ).orderBy("month")

@@ -36,6 +36,8 @@ ODD = [
     "dose_quarantine",
     "top3_profile_comparison",
     "row_counts_by_stage",
+    "late_doses_by_month",
+    "duplicate_load_report",
 ]
 
 
