@@ -7,6 +7,7 @@ several reports share one small intermediate table.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 import pandas as pd
@@ -46,11 +47,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Intermediate tables, checkpoints and stream state go under it, never under a
-    machine-local temporary folder.
+    machine-local temporary folder. Only a ``local[...]`` session, whose one
+    machine is the whole cluster, gets a fresh folder of its own when none is set.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        path = tempfile.mkdtemp(prefix="tallyrank-")
+        spark.sparkContext.setCheckpointDir(path)
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 

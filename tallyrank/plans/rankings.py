@@ -91,6 +91,24 @@ def exact_top(counts: DataFrame, n: int = TOP_N, group: str = STATE, item: str =
     )
 
 
+def top_items(
+    df: DataFrame,
+    group: str = GROUP_COL,
+    item: str = ITEM_COL,
+    n: int = TOP_N,
+    profile: str = "regex",
+    ties: bool = True,
+) -> DataFrame:
+    """Top ``n`` items per group under a cleaning profile.
+
+    With ``ties`` every item ranked ``<= n`` is kept (``state, vaccine, count,
+    rank``); without, exactly ``n`` per group, a tie at the cut going to the
+    smaller item (``state, vaccine, count``).
+    """
+    counts = vaccine_counts(df, profile, group, item)
+    return ranked_top(counts, n) if ties else exact_top(counts, n)
+
+
 def top_vaccines_ranked(doses: DataFrame, n: int = TOP_N, group: str = GROUP_COL, item: str = ITEM_COL) -> DataFrame:
     """Flagship: top ``n`` vaccines per state under profile ``regex``, ties kept."""
     return ranked_top(vaccine_counts(doses, "regex", group, item), n)

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyrank.operators.clean import col
-from tallyrank.operators.layout import broadcast_if_small
+from tallyrank.operators.layout import broadcast_if_small, shared_dir
 
 # Spark CSV options of the export dialect.
 CSV_DIALECT: dict[str, str] = {
@@ -119,7 +119,10 @@ def line_index(spark: SparkSession, path: str | Sequence[str], checkpoint: bool
     )
     before = Window.partitionBy(FILE).orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     index = per_split.withColumn("line_offset", F.coalesce(F.sum("n_lines").over(before), F.lit(0)).cast("bigint"))
-    return index.checkpoint(eager=True) if checkpoint else index
+    if checkpoint:
+        shared_dir(spark)
+        return index.checkpoint(eager=True)
+    return index
 
 
 def first_lines(spark: SparkSession, path: str | Sequence[str], checkpoint: bool = True) -> DataFrame:
@@ -137,7 +140,10 @@ def first_lines(spark: SparkSession, path: str | Sequence[str], checkpoint: bool
         .groupBy(FILE, *[col(c) for c in extra])
         .agg(F.min_by("line", "_id").alias("header_line"))
     )
-    return files.checkpoint(eager=True) if checkpoint else files
+    if checkpoint:
+        shared_dir(spark)
+        return files.checkpoint(eager=True)
+    return files
 
 
 def files_of(index: DataFrame) -> DataFrame:

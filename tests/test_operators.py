@@ -144,3 +144,42 @@ def test_approx_top_items_exact_when_small(spark, counts):
     rows = counts.select("state", "vaccine", F.explode(F.array_repeat(F.lit(1), F.col("count").cast("int"))))
     approx = {(r.state, r.vaccine): r["count"] for r in approx_top_items(rows, "state", "vaccine", 1).collect()}
     assert approx[("BA", "B")] == 6 and approx[("XX", "A")] == 9 and approx[("RJ", "A")] == 4
+
+
+def test_column_by_keywords_cases():
+    from tallyrank.operators import column_by_keywords
+
+    assert column_by_keywords(["id", "Residence_UF", "clinic_uf"], ["uf"]) == "Residence_UF"
+    assert column_by_keywords(["id", "manufacturer", "state_uf"], ["uf"]) == "manufacturer"
+    assert column_by_keywords(["id", "residence_uf", "clinic_uf"], ["clinic", "uf"]) == "clinic_uf"
+    assert column_by_keywords(["id", "state_uf"], ["UF"]) == "state_uf"
+    assert column_by_keywords(["id", "x.uf"], ["uf"]) == "x.uf"
+    with pytest.raises(ValueError):
+        column_by_keywords(["id", "state"], ["uf"])
+    assert column_by_keywords(["id", "state"], ["uf"], fallback_first=True) == "id"
+
+
+def test_select_by_keywords_handles_dotted_names(spark):
+    from tallyrank.operators import select_by_keywords
+
+    df = spark.createDataFrame([("1", "sp", "ALFA")], "`id` string, `x.uf` string, `vacina_nome` string")
+    out = select_by_keywords(df, {"state": ["uf"], "label": ["vacina_nome"]})
+    assert out.columns == ["state", "label"] and tuple(out.first()) == ("sp", "ALFA")
+
+
+def test_top_items_presets(spark):
+    from tallyrank.plans.rankings import top_items
+
+    rows = [("SP", "COVID-19 ALFA - X"), ("SP", "COVID-19 ALFA"), ("SP", "BETA"), ("sp", "BETA")]
+    df = spark.createDataFrame(rows, "residence_uf string, vacina_nome string")
+    ranked = [tuple(r) for r in top_items(df, n=1).collect()]
+    assert ranked == [("SP", "BETA", 2, 1)]
+    exact = [tuple(r) for r in top_items(df, n=1, profile="delimiter", ties=False).collect()]
+    assert exact == [("SP", "ALFA", 2)]
+
+
+def test_format_measure(spark):
+    from tallyrank.functions import format_measure
+
+    df = spark.createDataFrame([(2.25,), (12.0,)], "s double")
+    assert [r[0] for r in df.select(format_measure(F.col("s"), "%.1fs")).collect()] == ["2.3s", "12.0s"]
