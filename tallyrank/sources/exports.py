@@ -27,6 +27,7 @@ count, built only by the jobs that report or key by line.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
 
@@ -198,18 +199,54 @@ def header_check(headers: DataFrame, file_order: str = FILE) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Layout:
+    """One header layout of an export: its column names in order, the files that
+    use it, and the smallest ``file_order`` value among those files."""
+
+    names: tuple[str, ...]
+    files: tuple[str, ...]
+    first_key: object
+
+
+def layouts(headers: DataFrame, file_order: str = FILE) -> list[Layout]:
+    """The distinct header layouts with their files, reference layout first.
+
+    One small job. Only per-layout file lists reach the driver: the same listing
+    Spark itself holds to plan a scan of the files.
+    """
+    rows = (
+        _name_lists(headers)
+        .groupBy("names")
+        .agg(F.min(col(file_order)).alias("first_key"), F.sort_array(F.collect_list(FILE)).alias("files"))
+        .collect()
+    )
+    found = [Layout(tuple(r["names"]), tuple(r["files"]), r["first_key"]) for r in rows]
+    return sorted(found, key=lambda lay: (lay.first_key is None, lay.first_key))
+
+
 def require_same_names(headers: DataFrame, file_order: str = FILE) -> list[str]:
     """The reference header names; raises when any file's names differ from them.
 
     A file whose header has other names cannot be aligned by name, so reading it
     would silently put values under the wrong columns.
     """
-    checked = header_check(headers, file_order)
-    bad = [r[FILE] for r in checked.where(~F.col("same_names")).select(FILE).limit(20).collect()]
-    if bad:
-        raise ValueError(f"export files whose header names differ from the first file's: {bad}")
-    first = _name_lists(headers).orderBy(col(file_order)).select("names").first()
-    return list(first["names"]) if first else []
+    found = _checked_layouts(headers, file_order)
+    return list(found[0].names) if found else []
+
+
+def _checked_layouts(headers: DataFrame, file_order: str = FILE) -> list[Layout]:
+    return check_layouts(layouts(headers, file_order))
+
+
+def check_layouts(found: list[Layout]) -> list[Layout]:
+    """``found`` unchanged; raises when a layout's names differ from the first's."""
+    if found:
+        reference = set(found[0].names)
+        bad = [f for lay in found[1:] if set(lay.names) != reference for f in lay.files][:20]
+        if bad:
+            raise ValueError(f"export files whose header names differ from the first file's: {bad}")
+    return found
 
 
 def bind_columns(
@@ -247,15 +284,25 @@ def require_bound(bindings: DataFrame) -> None:
         raise ValueError(f"no header column matches the keywords of: {[(r[0], r[1]) for r in missing]}")
 
 
+def bind_by_keywords(names: Sequence[str], roles: Mapping[str, Sequence[str]] = DEFAULT_ROLES) -> dict[str, str]:
+    """Role to the first name (in order) whose lower-case form contains every
+    lower-cased keyword of the role; raises when a role has no match."""
+    bound: dict[str, str] = {}
+    for role, words in roles.items():
+        match = next((n for n in names if all(w.lower() in n.lower() for w in words)), None)
+        if match is None:
+            raise ValueError(f"no header column matches the keywords of role {role!r}: {list(names)}")
+        bound[role] = match
+    return bound
+
+
 def bound_names(
     headers: DataFrame, roles: Mapping[str, Sequence[str]] = DEFAULT_ROLES, file_order: str = FILE
 ) -> dict[str, str]:
     """Role to column name, bound by keyword in the first file's header; raises
     when a role has no matching column."""
-    first = headers.select(FILE, col(file_order)).orderBy(col(file_order)).select(FILE).limit(1)
-    bindings = bind_columns(headers.join(first, FILE, "left_semi"), roles)
-    require_bound(bindings)
-    return {r["role"]: r["column_name"] for r in bindings.collect()}
+    found = layouts(headers, file_order)
+    return bind_by_keywords(found[0].names if found else (), roles)
 
 
 def positions_of(headers: DataFrame, names: Mapping[str, str]) -> DataFrame:
@@ -279,6 +326,7 @@ def read_columns(
     headers: DataFrame,
     columns: Sequence[str],
     file_order: str = FILE,
+    found: list[Layout] | None = None,
 ) -> DataFrame:
     """The named columns of every data record, bound by each file's own header.
 
@@ -286,26 +334,20 @@ def read_columns(
     read with Spark's CSV reader using its layout as schema, and the groups are
     unioned by name. Only the per-layout file lists reach the driver, the same
     listing Spark holds to plan the scan (``_metadata.file_path`` is URL-encoded,
-    so it is decoded back into a path there). Spark skips each file's header line and materialises only the
-    requested columns. Raises when a file's header names differ from the first
-    file's.
+    so it is decoded back into a path there). Spark skips each file's header line
+    and materialises only the requested columns. Raises when a file's header
+    names differ from the first file's.
     """
-    require_same_names(headers, file_order)
-    layouts = (
-        _name_lists(headers)
-        .groupBy("names")
-        .agg(F.sort_array(F.collect_list(FILE)).alias("files"))
-        .collect()
-    )
+    found = _checked_layouts(headers, file_order) if found is None else check_layouts(found)
     parts = []
-    for layout in layouts:
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in layout["names"]])
+    for layout in found:
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in layout.names])
         df = (
             spark.read.schema(schema)
             .options(**CSV_DIALECT)
             .option("header", "true")
             .option("enforceSchema", "true")
-            .csv([unquote(f) for f in layout["files"]])
+            .csv([unquote(f) for f in layout.files])
         )
         parts.append(df.select(*[col(c) for c in columns]))
     if not parts:
