@@ -66,8 +66,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Writes a Parquet table and returns a fresh read of it, cutting the lineage."""
-    writer = df.write.mode("overwrite")
+    """Writes a Parquet table and returns a fresh read of it, cutting the lineage.
+
+    Fails when ``path`` already exists: a caller's data is never replaced.
+    """
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

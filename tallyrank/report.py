@@ -8,7 +8,8 @@ largest) and the leaders' regional shares. Run it from the command line::
     python -m tallyrank.report EXPORTS_PATH [--out FOLDER] [--top N]
 
 It prints the first rows of each ranking and a per-stage timing summary; with
-``--out`` every section is also written as a Parquet table.
+``--out`` (a folder that must not exist yet) every section is also written as a
+Parquet table.
 """
 
 from __future__ import annotations
@@ -109,7 +110,7 @@ def run(
         t = time.perf_counter()
         df = sections[name]
         if out:
-            df.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{name}")
+            df.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/{name}")
             df = spark.read.parquet(f"{out.rstrip('/')}/{name}")
         results[name] = collect_result(df)
         times.seconds[name] = time.perf_counter() - t

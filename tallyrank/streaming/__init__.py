@@ -1,6 +1,7 @@
 """Structured Streaming jobs: rankings and daily series kept current as files land."""
 
 from tallyrank.streaming.counts import (
+    current_values,
     daily_counts,
     daily_from_table,
     pair_counts,
@@ -11,6 +12,7 @@ from tallyrank.streaming.counts import (
 from tallyrank.streaming.exports import ranked_from_batches, read_export_stream, realign, run_export_counts
 
 __all__ = [
+    "current_values",
     "daily_counts",
     "daily_from_table",
     "pair_counts",

@@ -2,13 +2,15 @@
 
 Dose records land as files in a folder (Parquet, in ingestion order, batches of
 any size). A stateful streaming aggregate keeps one count per key in Spark's
-state store; each micro-batch rewrites a small counts table from the complete
-aggregate, and rankings are read from that table with the batch operators.
+state store; each micro-batch appends the keys it changed, with their new
+counts, to an update log, and rankings read the latest count per key with the
+batch operators.
 
 Exactly once: the file source logs which files each micro-batch read and the
 state store versions its counts, both in the checkpoint folder. After a stop or
 a lost executor, a restarted query resumes from the last committed batch, so no
-file is lost or counted twice. A batch that re-runs rewrites the same table.
+file is lost or counted twice. A batch that re-runs rewrites only its own
+folder of the log, with the same rows.
 
 No watermark is set on purpose: a dose that lands months after its application
 day still counts, and the state holds only one row per (state, vaccine) or
@@ -31,6 +33,8 @@ from tallyrank.plans.series import daily_pairs
 # default (a week); a late delivery must still count.
 MAX_FILE_AGE = "36500d"
 
+BATCH = "batch_id"
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
@@ -53,17 +57,22 @@ def daily_counts(stream: DataFrame) -> DataFrame:
 
 
 def run_to_table(aggregate: DataFrame, table: str, checkpoint: str, name: str | None = None) -> StreamingQuery:
-    """Runs a streaming aggregate over everything available now, rewriting
-    ``table`` with the complete result after each micro-batch.
-
-    Call again with the same checkpoint to pick up files that landed since.
+    """Runs a streaming aggregate over everything available now, appending the
+    keys each micro-batch changed, with their new values, to
+    ``<table>/batch_id=<n>``.
+
+    The table is a log of updates: the current value of a key is the one from
+    its latest batch (see :func:`current_values`), so it grows with what changes
+    per batch, not with the whole aggregate per batch. A batch that re-runs
+    after a failure rewrites only its own folder. Call again with the same
+    checkpoint to pick up files that landed since.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        batch.write.mode("overwrite").parquet(f"{table}/{BATCH}={batch_id}")
 
     writer = (
-        aggregate.writeStream.outputMode("complete")
+        aggregate.writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -73,11 +82,17 @@ def run_to_table(aggregate: DataFrame, table: str, checkpoint: str, name: str |
     return writer.start()
 
 
+def current_values(spark: SparkSession, table: str, keys: list[str], value: str) -> DataFrame:
+    """The latest value of every key in an update log kept by :func:`run_to_table`."""
+    log = spark.read.parquet(table)
+    return log.groupBy(*keys).agg(F.max_by(F.col(value), F.col(BATCH)).alias(value))
+
+
 def ranked_from_table(spark: SparkSession, table: str, n: int = TOP_N) -> DataFrame:
-    """The flagship ranking over a counts table kept by :func:`run_to_table`."""
-    return ranked_top(spark.read.parquet(table), n)
+    """The flagship ranking over the pair counts kept by :func:`run_to_table`."""
+    return ranked_top(current_values(spark, table, [STATE, VACCINE], "count"), n)
 
 
 def daily_from_table(spark: SparkSession, table: str) -> DataFrame:
     """The daily series kept by :func:`run_to_table`."""
-    return spark.read.parquet(table).select(STATE, "applied_on", F.col("doses"))
+    return current_values(spark, table, [STATE, "applied_on"], "doses").select(STATE, "applied_on", "doses")
