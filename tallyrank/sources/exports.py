@@ -387,24 +387,35 @@ def aligned_records(
     cut inside quotes keeps its partial value. Each file's column positions come
     from a table with one row per file, broadcast after a size check.
     """
-    width = headers.agg(F.max("position")).first()[0]
-    width = 0 if width is None else width + 1
+    info = headers.agg(
+        F.max("position").alias("top"),
+        F.sort_array(F.collect_set(F.when(F.col("column_name").isin(*columns), F.col("position")))).alias("used"),
+    ).first()
+    width = 1 if info["top"] is None else info["top"] + 1
+    used = list(info["used"] or [])
     positions = headers.groupBy(FILE).agg(
         *[F.min(F.when(F.col("column_name") == F.lit(c), F.col("position"))).alias(f"_p{i}") for i, c in enumerate(columns)]
     )
     lines = numbered_lines(spark, path, index).where(F.col("line_no") > 0)
-    schema = ", ".join(f"c{i} STRING" for i in range(max(width, 1)))
+    schema = ", ".join(f"c{i} STRING" for i in range(width))
     parsed = lines.join(broadcast_if_small(positions), FILE, "left").withColumn(
         "_f", F.from_csv(F.col("line"), schema, CSV_DIALECT)
     )
-    fields = F.array(*[F.col("_f")[f"c{i}"] for i in range(max(width, 1))])
+    # Each line is parsed once; only the fields at positions some requested
+    # column occupies in some file are carried on.
+    fields = F.array(*[F.col("_f")[f"c{p}"] for p in used]) if used else F.array(F.lit(None).cast("string"))
+    slots = F.array(*[F.lit(p) for p in used]) if used else F.array(F.lit(-1))
+
+    def pick(pos: Column) -> Column:
+        return F.when(pos.isNotNull(), F.element_at(fields, F.array_position(slots, pos).cast("int")))
+
     extra = [c for c in lines.columns if c not in (FILE, "line_no", "line")]
     return parsed.select(
         FILE,
         *[col(c) for c in extra],
         "line_no",
         field_count(F.col("line")).alias("n_fields"),
-        *[F.try_element_at(fields, F.col(f"_p{i}") + 1).alias(c) for i, c in enumerate(columns)],
+        *[pick(F.col(f"_p{i}")).alias(c) for i, c in enumerate(columns)],
     )
 
 
