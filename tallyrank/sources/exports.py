@@ -29,7 +29,6 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -201,27 +200,28 @@ def header_check(headers: DataFrame, file_order: str = FILE) -> DataFrame:
 
 @dataclass(frozen=True)
 class Layout:
-    """One header layout of an export: its column names in order, the files that
-    use it, and the smallest ``file_order`` value among those files."""
+    """One header layout of an export: its column names in order, how many files
+    use it, and the smallest ``file_order`` value and file among them."""
 
     names: tuple[str, ...]
-    files: tuple[str, ...]
+    n_files: int
     first_key: object
+    first_file: str
 
 
 def layouts(headers: DataFrame, file_order: str = FILE) -> list[Layout]:
-    """The distinct header layouts with their files, reference layout first.
-
-    One small job. Only per-layout file lists reach the driver: the same listing
-    Spark itself holds to plan a scan of the files.
-    """
+    """The distinct header layouts, reference layout (that of the first file
+    under ``file_order``) first. One small job; no file list reaches the driver."""
     rows = (
         _name_lists(headers)
         .groupBy("names")
-        .agg(F.min(col(file_order)).alias("first_key"), F.sort_array(F.collect_list(FILE)).alias("files"))
+        .agg(
+            F.count(F.lit(1)).alias("n_files"),
+            F.min(F.struct(col(file_order), F.col(FILE))).alias("first"),
+        )
         .collect()
     )
-    found = [Layout(tuple(r["names"]), tuple(r["files"]), r["first_key"]) for r in rows]
+    found = [Layout(tuple(r["names"]), r["n_files"], r["first"][0], r["first"][1]) for r in rows]
     return sorted(found, key=lambda lay: (lay.first_key is None, lay.first_key))
 
 
@@ -243,9 +243,12 @@ def check_layouts(found: list[Layout]) -> list[Layout]:
     """``found`` unchanged; raises when a layout's names differ from the first's."""
     if found:
         reference = set(found[0].names)
-        bad = [f for lay in found[1:] if set(lay.names) != reference for f in lay.files][:20]
+        bad = [(lay.first_file, lay.n_files) for lay in found[1:] if set(lay.names) != reference]
         if bad:
-            raise ValueError(f"export files whose header names differ from the first file's: {bad}")
+            raise ValueError(
+                "export files whose header names differ from the first file's "
+                f"(one file and the count per layout): {bad[:20]}"
+            )
     return found
 
 
@@ -321,8 +324,34 @@ def positions_of(headers: DataFrame, names: Mapping[str, str]) -> DataFrame:
     )
 
 
+def _positions(headers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per file, the position of each named column (``_p0``, ``_p1``, ...)."""
+    return headers.groupBy(FILE).agg(
+        *[F.min(F.when(F.col("column_name") == F.lit(c), F.col("position"))).alias(f"_p{i}") for i, c in enumerate(columns)]
+    )
+
+
+def _used_positions(headers: DataFrame, columns: Sequence[str]) -> list[int]:
+    """Every position any of the named columns occupies in any file."""
+    used = headers.agg(
+        F.sort_array(F.collect_set(F.when(F.col("column_name").isin(*columns), F.col("position"))))
+    ).first()[0]
+    return list(used or [])
+
+
+def _pick(fields: Sequence[Column], slots: Sequence[int], pos: Column) -> Column:
+    """The field at position ``pos`` out of the fields kept for ``slots``."""
+    if not slots:
+        return F.lit(None).cast("string")
+    return F.when(
+        pos.isNotNull(),
+        F.element_at(F.array(*fields), F.array_position(F.array(*[F.lit(p) for p in slots]), pos).cast("int")),
+    )
+
+
 def read_columns(
     spark: SparkSession,
+    path: str | Sequence[str],
     headers: DataFrame,
     columns: Sequence[str],
     file_order: str = FILE,
@@ -330,29 +359,41 @@ def read_columns(
 ) -> DataFrame:
     """The named columns of every data record, bound by each file's own header.
 
-    Files are grouped by header layout (usually one or two layouts), each group is
-    read with Spark's CSV reader using its layout as schema, and the groups are
-    unioned by name. Only the per-layout file lists reach the driver, the same
-    listing Spark holds to plan the scan (``_metadata.file_path`` is URL-encoded,
-    so it is decoded back into a path there). Spark skips each file's header line
-    and materialises only the requested columns. Raises when a file's header
-    names differ from the first file's.
+    One scan of all files with Spark's CSV reader: the first file's header is the
+    schema, taken by position, and Spark skips each file's header line. Each
+    file's positions of the named columns come from a table with one row per
+    file, joined after a size check, and every value is taken from its file's own
+    position, so files listing their columns in another order read correctly. The
+    scan converts only the fields at positions the named columns occupy (exactly
+    those columns when all files share one layout). No file list passes through
+    the driver. Raises when a file's header names differ from the first file's,
+    and fails the job for a file missing from ``headers``.
     """
-    found = _checked_layouts(headers, file_order) if found is None else check_layouts(found)
-    parts = []
-    for layout in found:
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in layout.names])
-        df = (
-            spark.read.schema(schema)
-            .options(**CSV_DIALECT)
-            .option("header", "true")
-            .option("enforceSchema", "true")
-            .csv([unquote(f) for f in layout.files])
-        )
-        parts.append(df.select(*[col(c) for c in columns]))
-    if not parts:
+    found = check_layouts(layouts(headers, file_order) if found is None else found)
+    if not found:
         return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in columns]))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    reference = found[0].names
+    used = _used_positions(headers, columns)
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in reference])
+    paths = [path] if isinstance(path, str) else list(path)
+    rows = (
+        spark.read.schema(schema)
+        .options(**CSV_DIALECT)
+        .option("header", "true")
+        .option("enforceSchema", "true")
+        .csv(paths)
+        .select(*[col(reference[p]).alias(f"_c{p}") for p in used], F.col("_metadata.file_path").alias(FILE))
+    )
+    joined = rows.join(broadcast_if_small(_positions(headers, columns)), FILE, "left")
+    fields = [F.col(f"_c{p}") for p in used]
+    known = F.col("_p0").isNotNull() if columns else F.lit(True)
+    values = [
+        F.when(known, _pick(fields, used, F.col(f"_p{i}")))
+        .otherwise(F.raise_error(F.lit("an export file has no parsed header; files changed while reading")))
+        .alias(c)
+        for i, c in enumerate(columns)
+    ]
+    return joined.select(*values)
 
 
 def numbered_lines(spark: SparkSession, path: str | Sequence[str], index: DataFrame) -> DataFrame:
@@ -387,35 +428,21 @@ def aligned_records(
     cut inside quotes keeps its partial value. Each file's column positions come
     from a table with one row per file, broadcast after a size check.
     """
-    info = headers.agg(
-        F.max("position").alias("top"),
-        F.sort_array(F.collect_set(F.when(F.col("column_name").isin(*columns), F.col("position")))).alias("used"),
-    ).first()
-    width = 1 if info["top"] is None else info["top"] + 1
-    used = list(info["used"] or [])
-    positions = headers.groupBy(FILE).agg(
-        *[F.min(F.when(F.col("column_name") == F.lit(c), F.col("position"))).alias(f"_p{i}") for i, c in enumerate(columns)]
-    )
+    width = (headers.agg(F.max("position")).first()[0] or 0) + 1
+    used = _used_positions(headers, columns)
     lines = numbered_lines(spark, path, index).where(F.col("line_no") > 0)
     schema = ", ".join(f"c{i} STRING" for i in range(width))
-    parsed = lines.join(broadcast_if_small(positions), FILE, "left").withColumn(
+    parsed = lines.join(broadcast_if_small(_positions(headers, columns)), FILE, "left").withColumn(
         "_f", F.from_csv(F.col("line"), schema, CSV_DIALECT)
     )
-    # Each line is parsed once; only the fields at positions some requested
-    # column occupies in some file are carried on.
-    fields = F.array(*[F.col("_f")[f"c{p}"] for p in used]) if used else F.array(F.lit(None).cast("string"))
-    slots = F.array(*[F.lit(p) for p in used]) if used else F.array(F.lit(-1))
-
-    def pick(pos: Column) -> Column:
-        return F.when(pos.isNotNull(), F.element_at(fields, F.array_position(slots, pos).cast("int")))
-
+    fields = [F.col("_f")[f"c{p}"] for p in used]
     extra = [c for c in lines.columns if c not in (FILE, "line_no", "line")]
     return parsed.select(
         FILE,
         *[col(c) for c in extra],
         "line_no",
         field_count(F.col("line")).alias("n_fields"),
-        *[pick(F.col(f"_p{i}")).alias(c) for i, c in enumerate(columns)],
+        *[_pick(fields, used, F.col(f"_p{i}")).alias(c) for i, c in enumerate(columns)],
     )
 
 

@@ -105,7 +105,7 @@ def test_header_with_other_names_fails_the_scan(spark, scratch):
     with pytest.raises(ValueError, match="header names differ"):
         require_same_names(headers)
     with pytest.raises(ValueError):
-        read_columns(spark, headers, ["u"])
+        read_columns(spark, scratch, headers, ["u"])
 
 
 def test_keyword_binding(spark, scratch):
