@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyrank.operators.clean import col
-from tallyrank.operators.layout import broadcast_if_small, shared_dir
+from tallyrank.operators.layout import MAX_BROADCAST_ROWS, broadcast_if_small, shared_dir
 
 # Spark CSV options of the export dialect.
 CSV_DIALECT: dict[str, str] = {
@@ -331,12 +331,17 @@ def _positions(headers: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _used_positions(headers: DataFrame, columns: Sequence[str]) -> list[int]:
-    """Every position any of the named columns occupies in any file."""
-    used = headers.agg(
-        F.sort_array(F.collect_set(F.when(F.col("column_name").isin(*columns), F.col("position"))))
-    ).first()[0]
-    return list(used or [])
+def _used_positions(found: Sequence[Layout], columns: Sequence[str]) -> list[int]:
+    """Every position any of the named columns occupies in any layout."""
+    return sorted({lay.names.index(c) for lay in found for c in columns if c in lay.names})
+
+
+def _file_positions(headers: DataFrame, found: Sequence[Layout], columns: Sequence[str]) -> DataFrame:
+    """The per-file position table, marked for broadcast when the layouts count
+    at most ``MAX_BROADCAST_ROWS`` files (it has one row per file)."""
+    positions = _positions(headers, columns)
+    n_files = sum(lay.n_files for lay in found)
+    return F.broadcast(positions) if n_files <= MAX_BROADCAST_ROWS else positions
 
 
 def _pick(fields: Sequence[Column], slots: Sequence[int], pos: Column) -> Column:
@@ -373,7 +378,7 @@ def read_columns(
     if not found:
         return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in columns]))
     reference = found[0].names
-    used = _used_positions(headers, columns)
+    used = _used_positions(found, columns)
     schema = T.StructType([T.StructField(n, T.StringType()) for n in reference])
     paths = [path] if isinstance(path, str) else list(path)
     rows = (
@@ -384,7 +389,7 @@ def read_columns(
         .csv(paths)
         .select(*[col(reference[p]).alias(f"_c{p}") for p in used], F.col("_metadata.file_path").alias(FILE))
     )
-    joined = rows.join(broadcast_if_small(_positions(headers, columns)), FILE, "left")
+    joined = rows.join(_file_positions(headers, found, columns), FILE, "left")
     fields = [F.col(f"_c{p}") for p in used]
     known = F.col("_p0").isNotNull() if columns else F.lit(True)
     values = [
@@ -420,6 +425,7 @@ def aligned_records(
     index: DataFrame,
     headers: DataFrame,
     columns: Sequence[str],
+    found: list[Layout] | None = None,
 ) -> DataFrame:
     """Every data line (line_no > 0) with ``n_fields`` and the named columns,
     each taken from the field under that name in the line's own file header.
@@ -428,11 +434,12 @@ def aligned_records(
     cut inside quotes keeps its partial value. Each file's column positions come
     from a table with one row per file, broadcast after a size check.
     """
-    width = (headers.agg(F.max("position")).first()[0] or 0) + 1
-    used = _used_positions(headers, columns)
+    found = layouts(headers) if found is None else found
+    width = max((len(lay.names) for lay in found), default=1)
+    used = _used_positions(found, columns)
     lines = numbered_lines(spark, path, index).where(F.col("line_no") > 0)
     schema = ", ".join(f"c{i} STRING" for i in range(width))
-    parsed = lines.join(broadcast_if_small(_positions(headers, columns)), FILE, "left").withColumn(
+    parsed = lines.join(_file_positions(headers, found, columns), FILE, "left").withColumn(
         "_f", F.from_csv(F.col("line"), schema, CSV_DIALECT)
     )
     fields = [F.col("_f")[f"c{p}"] for p in used]
