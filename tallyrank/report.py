@@ -60,9 +60,15 @@ def build_report(
     }
 
 
+REPORT_SCHEMA = (
+    "section string, profile string, state string, vaccine string, region string, "
+    "count bigint, rank bigint, share_pct double, seconds double"
+)
+
+
 def report_rows(sections: dict[str, DataFrame]) -> DataFrame:
-    """All sections in one long table:
-    ``section, profile, state, vaccine, region, count, rank, share_pct``."""
+    """All data sections in one long table:
+    ``section, profile, state, vaccine, region, count, rank, share_pct, seconds``."""
     null = F.lit(None)
     ranking = sections["ranking"].select(
         F.lit("ranking").alias("section"),
@@ -73,6 +79,7 @@ def report_rows(sections: dict[str, DataFrame]) -> DataFrame:
         "count",
         "rank",
         null.cast("double").alias("share_pct"),
+        null.cast("double").alias("seconds"),
     )
     leaders = sections["leaders"].select(
         F.lit("leaders").alias("section"),
@@ -83,6 +90,7 @@ def report_rows(sections: dict[str, DataFrame]) -> DataFrame:
         "count",
         F.lit(1).cast("bigint").alias("rank"),
         null.cast("double").alias("share_pct"),
+        null.cast("double").alias("seconds"),
     )
     shares = sections["region_shares"].select(
         F.lit("region_shares").alias("section"),
@@ -93,10 +101,26 @@ def report_rows(sections: dict[str, DataFrame]) -> DataFrame:
         "count",
         null.cast("bigint").alias("rank"),
         "share_pct",
+        null.cast("double").alias("seconds"),
     )
     return ranking.unionByName(leaders).unionByName(shares)
 
 
+def report_table(spark: SparkSession, results: dict[str, object], times: StageTimes) -> DataFrame:
+    """A finished run as one long table: its sections plus a ``timing`` section
+    with the seconds of each stage (stage name in ``state``) and the total."""
+    rows = []
+    for rec in results["ranking"].itertuples(index=False):
+        rows.append(("ranking", rec.profile, rec.state, rec.vaccine, None, int(rec.count), int(rec.rank), None, None))
+    for rec in results["leaders"].itertuples(index=False):
+        rows.append(("leaders", "regex", rec.state, rec.vaccine, rec.region, int(rec.count), 1, None, None))
+    for rec in results["region_shares"].itertuples(index=False):
+        rows.append(("region_shares", "regex", None, None, rec.region, int(rec.count), None, float(rec.share_pct), None))
+    for stage, secs in list(times.seconds.items()) + [("total", times.total())]:
+        rows.append(("timing", None, stage, None, None, None, None, None, float(secs)))
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
 def run(
     spark: SparkSession, path: str | Sequence[str], out: str | None = None, n: int = TOP_N, file_order: str = FILE
 ) -> tuple[dict[str, object], StageTimes]:
