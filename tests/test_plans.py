@@ -54,3 +54,21 @@ def test_csv_ranking_reads_only_bound_columns(spark, scratch):
     plan = final_plan(df)
     assert "ReadSchema: struct<residence_uf:string,vacina_nome:string>" in plan
     assert [tuple(r) for r in df.collect()] == [("RJ", "BETA", 1, 1), ("SP", "ALFA ", 1, 1)]
+
+
+def test_dominant_facility_is_combined_before_the_shuffle(spark, sf001):
+    import re
+
+    plan = final_plan(jobs.top_facilities_by_state(spark, sf001))
+    # Plan text lists parents above children, so "below" means "runs before".
+    pair_shuffle = re.search(r"Exchange hashpartitioning\(state#\d+, facility_key#\d+", plan).start()
+    state_shuffle = re.search(r"Exchange hashpartitioning\(state#\d+, \d+\)", plan).start()
+    partial_limit = re.search(r"WindowGroupLimit .*Partial", plan).start()
+    assert plan.index("partial_count") > pair_shuffle
+    assert state_shuffle < partial_limit < pair_shuffle
+
+
+def test_record_versions_shuffle_once(spark, sf001):
+    plan = final_plan(jobs.duplicate_load_report(spark, sf001))
+    assert plan.count("Exchange hashpartitioning(source_system") == 2
+    assert plan.count("Exchange") == 2
