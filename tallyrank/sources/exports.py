@@ -10,9 +10,10 @@ is one quote, a separator inside quotes stays in the value, an empty field
 Two ways in:
 
 * :func:`read_columns` is the fast path for jobs that need a few named columns.
-  It groups files by header layout and reads each group with Spark's CSV reader
-  and that layout as schema, so values are bound by each file's own header names
-  and the scan materialises only the requested columns.
+  One scan with Spark's CSV reader takes fields by position, and each value is
+  picked from the position its name has in its own file's header, so files that
+  order their columns differently read correctly; the scan converts only the
+  positions the requested columns occupy.
 * :func:`numbered_lines` gives every line with its exact 0-based line number in
   its file, for validation jobs that report or key by line. Line numbers come
   from a small per-split index (lines per file split, checkpointed) plus each
@@ -30,6 +31,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -83,22 +85,34 @@ def split_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     A split is read by one task, in order, so counting consecutive rows per split
     inside the task is exact whatever other splits share the task. Spark's text
     reader exposes no line position, so this one step runs as an Arrow-batched
-    pandas function; the counter is defined here so that it travels with the task
-    and workers need nothing installed besides pandas.
+    pandas function (vectorised with numpy); the counter is defined here so that
+    it travels with the task and workers need nothing installed besides pandas.
     """
     rows = _split_rows(spark, path)
     schema = T.StructType(rows.schema.fields + [T.StructField("pos", T.LongType(), False)])
 
     def position_in_split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: dict[tuple[str, int], int] = {}
+        last_key: tuple | None = None
+        carried = 0
         for pdf in batches:
-            keys = pd.Series(list(zip(pdf["file_path"], pdf["block_start"])), index=pdf.index, dtype=object)
-            within = keys.groupby(keys, sort=False).cumcount()
-            base = keys.map(lambda k: seen.get(k, 0))
-            pdf["pos"] = (base + within).astype("int64")
-            for k, n in keys.value_counts(sort=False).items():
-                seen[k] = seen.get(k, 0) + int(n)
-            yield pdf
+            n = len(pdf)
+            if n == 0:
+                yield pdf.assign(pos=pd.Series(dtype="int64"))
+                continue
+            files = pdf["file_path"].to_numpy()
+            starts = pdf["block_start"].to_numpy()
+            # A split's rows are contiguous: a new run starts wherever the split changes.
+            change = np.ones(n, dtype=bool)
+            change[1:] = (files[1:] != files[:-1]) | (starts[1:] != starts[:-1])
+            run_starts = np.flatnonzero(change)
+            run = np.cumsum(change) - 1
+            pos = np.arange(n, dtype=np.int64) - run_starts[run]
+            first_len = run_starts[1] if len(run_starts) > 1 else n
+            if last_key == (files[0], starts[0]):
+                pos[:first_len] += carried
+            last_key = (files[-1], starts[-1])
+            carried = int(pos[-1]) + 1
+            yield pdf.assign(pos=pos)
 
     return rows.mapInPandas(position_in_split, schema)
 
@@ -108,7 +122,7 @@ def line_index(spark: SparkSession, path: str | Sequence[str], checkpoint: bool
     for the split at byte 0, the file's header line.
 
     The index has as many rows as the scan has splits, a number the driver
-    already holds to plan the scan, so it is safe to broadcast. It is
+    already holds to plan the scan, so it is normally broadcast. It is
     checkpointed to the shared checkpoint folder so later reads reuse it.
     """
     lines = split_lines(spark, path)

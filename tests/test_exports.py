@@ -124,7 +124,10 @@ def test_line_numbers_exact_across_splits(spark, scratch):
     for k in range(3):
         write(scratch, f"small{k}.csv", "\n".join(["id;text"] + [f"{i};s" for i in range(1, 6)]))
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    old_batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    # Small Arrow batches, so a split's lines also continue across batches.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
     try:
         index = line_index(spark, scratch)
         assert index.where(F.col("file_path").endswith("big.csv")).count() > 3
@@ -137,3 +140,4 @@ def test_line_numbers_exact_across_splits(spark, scratch):
         assert lines.count() == n + 1 + 3 * 6
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old_batch)
