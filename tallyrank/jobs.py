@@ -259,6 +259,16 @@ def late_doses_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.late_doses_by_month(_doses(spark, tables_dir))
 
 
+def manufacturer_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every manufacturer spelling with its folded maker name and rows."""
+    return quality.manufacturer_name_variants(_doses(spark, tables_dir))
+
+
+def top_makers_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top three makers (folded manufacturer names) per state, ties kept."""
+    return quality.top_makers_by_state(_doses(spark, tables_dir))
+
+
 def duplicate_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feeding system, repeated rows and re-sent record ids."""
     return quality.duplicate_load_report(_doses(spark, tables_dir))

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallyrank.functions.labels import label_regex
+from tallyrank.functions.makers import fold_maker
 from tallyrank.functions.tokens import NA_TOKENS, null_if_token
 from tallyrank.operators.aggregate import count_by
 from tallyrank.operators.clean import STATE, VACCINE, col
 from tallyrank.operators.dedup import latest_per_key
 from tallyrank.operators.lookup import is_mapped_state
 from tallyrank.operators.ranking import top_n_with_ties
-from tallyrank.plans.rankings import GROUP_COL, ITEM_COL, TOP_N
+from tallyrank.plans.rankings import GROUP_COL, ITEM_COL, TOP_N, ranked_top
 
 
 def null_tokens_in_keys(doses: DataFrame, cols: Sequence[str] = (GROUP_COL, ITEM_COL), key: str = "record_id") -> DataFrame:
@@ -134,3 +135,24 @@ def duplicate_load_report(doses: DataFrame, system: str = "source_system", key:
         (F.sum("_n") - F.sum("_versions")).cast("bigint").alias("n_exact_repeats"),
         F.count_if(F.col("_versions") > 1).cast("bigint").alias("n_resent_records"),
     )
+
+
+def manufacturer_name_variants(doses: DataFrame, name: str = "manufacturer_name") -> DataFrame:
+    """Every manufacturer spelling with the maker name it folds into and its rows.
+
+    Names are counted first, so the folding runs once per distinct spelling.
+    """
+    counts = count_by(doses.where(col(name).isNotNull()).select(col(name)), [name], out="n")
+    return counts.select(col(name), fold_maker(col(name)).alias("maker"), "n").orderBy("maker", F.col("n").desc(), name)
+
+
+def top_makers_by_state(doses: DataFrame, n: int = TOP_N, group: str = GROUP_COL, name: str = "manufacturer_name") -> DataFrame:
+    """The ``n`` makers (folded manufacturer names) with most doses per state, ties kept.
+
+    Rows are counted per raw (state, name) pair first; folding and upper-casing run
+    on that small table, and the counts are summed per (state, maker).
+    """
+    raw = count_by(doses.where(col(group).isNotNull() & col(name).isNotNull()), [group, name])
+    keyed = raw.select(F.upper(col(group)).alias(STATE), fold_maker(col(name)).alias("maker"), "count")
+    counts = keyed.groupBy(STATE, "maker").agg(F.sum("count").cast("bigint").alias("count"))
+    return ranked_top(counts, n, STATE, "maker")

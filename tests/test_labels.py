@@ -121,3 +121,18 @@ def test_clean_pairs_drop_rules(spark):
     assert ids("regex") == ["1", "4", "5", "6", "7", "8", "9"]
     assert ids("regex_trim") == ["1", "6", "7", "9"]
     assert ids("delimiter") == ["1", "4", "5", "7", "8"]
+
+
+def test_fold_maker(spark):
+    from tallyrank.functions.makers import fold_maker
+
+    names = [
+        ("Biotec Maré Alta S.A.", "BIOTEC MARE ALTA"),
+        ("LAB. VALE VERDE LTDA", "LABORATORIO VALE VERDE"),
+        ("INST. SERRA AZUL", "INSTITUTO SERRA AZUL"),
+        ("Farma  Kappa S/A", "FARMA KAPPA"),
+        ("Labcorp", "LABCORP"),
+        ("Sa Saúde", "SA SAUDE"),
+    ]
+    df = spark.createDataFrame([(n,) for n, _ in names], "name string")
+    assert [r[0] for r in df.select(fold_maker(F.col("name"))).collect()] == [want for _, want in names]

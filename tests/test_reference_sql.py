@@ -38,6 +38,8 @@ ODD = [
     "row_counts_by_stage",
     "late_doses_by_month",
     "duplicate_load_report",
+    "manufacturer_name_variants",
+    "top_makers_by_state",
 ]
 
 
