@@ -3,11 +3,18 @@
 A tables folder holds one Parquet table per name (``<folder>/<name>.parquet``):
 ``dose_records`` (one row per dose, as exported), ``run_timings`` (stage timings
 of ranking runs). Each job reads what it needs and returns a lazy DataFrame; the
-caller runs the action.
+caller runs the action. From the command line::
+
+    python -m tallyrank.jobs JOB TABLES_DIR [--out FOLDER] [--show N]
 """
 
 from __future__ import annotations
 
+import argparse
+import inspect
+import sys
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrank.operators.clean import clean_pairs
@@ -290,3 +297,34 @@ def stage_seconds_long(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_winner_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wins per stage and engine over compared runs."""
     return timings.run_winner_counts(stage_timing_comparison(spark, tables_dir))
+
+
+def available() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job of this module by name."""
+    module = sys.modules[__name__]
+    return {
+        name: fn
+        for name, fn in inspect.getmembers(module, inspect.isfunction)
+        if fn.__module__ == __name__ and not name.startswith("_") and name not in ("read_table", "available", "main")
+    }
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    jobs = available()
+    parser = argparse.ArgumentParser(description="Run one tallyrank job over a folder of Parquet tables.")
+    parser.add_argument("job", choices=sorted(jobs))
+    parser.add_argument("tables_dir", help="folder holding <name>.parquet tables")
+    parser.add_argument("--out", help="write the result here as Parquet (the folder must not exist)")
+    parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName(f"tallyrank-{args.job}").getOrCreate()
+    result = jobs[args.job](spark, args.tables_dir)
+    if args.out:
+        result.write.mode("errorifexists").parquet(args.out)
+    else:
+        result.show(args.show, truncate=False)
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

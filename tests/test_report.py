@@ -21,3 +21,14 @@ def test_report_runs_end_to_end(spark, scratch, capsys):
     assert table.where("section = 'timing' AND state = 'total'").count() == 1
     assert report.main([folder]) == 0
     assert "[ranking]" in capsys.readouterr().out
+
+
+def test_jobs_command_line(spark, sf0001, scratch, capsys):
+    from tallyrank import jobs
+
+    assert "top_vaccines_ranked" in jobs.available() and "main" not in jobs.available()
+    assert jobs.main(["state_dose_share", sf0001, "--show", "3"]) == 0
+    assert "share_pct" in capsys.readouterr().out
+    out = f"{scratch}/result"
+    assert jobs.main(["top_vaccines_ranked", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == jobs.top_vaccines_ranked(spark, sf0001).count()
