@@ -261,6 +261,11 @@ def daily_doses_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.daily_doses_by_state(_doses(spark, tables_dir))
 
 
+def monthly_doses_by_vaccine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Doses per application month and vaccine (profile regex)."""
+    return series.monthly_doses_by_vaccine(_doses(spark, tables_dir))
+
+
 def late_doses_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per application month, doses that landed more than 30 days late."""
     return series.late_doses_by_month(_doses(spark, tables_dir))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyrank.functions.dates import parse_day
 from tallyrank.operators.aggregate import count_by
-from tallyrank.operators.clean import STATE, col
+from tallyrank.functions.labels import label_regex
+from tallyrank.operators.clean import STATE, VACCINE, col
 from tallyrank.plans.rankings import GROUP_COL
 
 
@@ -40,3 +41,20 @@ def late_doses_by_month(doses: DataFrame, late_after_days: int = 30, day: str =
     return monthly.withColumn(
         "late_share_pct", F.col("late_doses").cast("double") * F.lit(100.0) / F.col("doses")
     ).orderBy("month")
+
+
+def monthly_doses_by_vaccine(doses: DataFrame, group: str = GROUP_COL, item: str = "vacina_nome") -> DataFrame:
+    """Doses per application month and vaccine under the regex profile; rows
+    without a parseable application day are left out.
+
+    Rows are counted per raw (label, day) first, so the label pattern and the
+    day parsing run once per distinct pair.
+    """
+    usable = doses.where(col(group).isNotNull() & col(item).isNotNull())
+    raw = count_by(usable, [item, "applied_date"])
+    keyed = raw.select(
+        F.trunc(parse_day(F.col("applied_date")), "month").alias("month"),
+        label_regex(col(item)).alias(VACCINE),
+        "count",
+    ).where(F.col("month").isNotNull())
+    return keyed.groupBy("month", VACCINE).agg(F.sum("count").cast("bigint").alias("doses")).orderBy("month", VACCINE)

@@ -40,6 +40,7 @@ ODD = [
     "duplicate_load_report",
     "manufacturer_name_variants",
     "top_makers_by_state",
+    "monthly_doses_by_vaccine",
 ]
 
 
