@@ -266,6 +266,11 @@ def monthly_doses_by_vaccine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.monthly_doses_by_vaccine(_doses(spark, tables_dir))
 
 
+def patient_dose_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per patient, doses and the gaps between consecutive doses."""
+    return series.patient_dose_intervals(_doses(spark, tables_dir))
+
+
 def late_doses_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per application month, doses that landed more than 30 days late."""
     return series.late_doses_by_month(_doses(spark, tables_dir))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrank.functions.dates import parse_day
 from tallyrank.operators.aggregate import count_by
 from tallyrank.functions.labels import label_regex
 from tallyrank.operators.clean import STATE, VACCINE, col
+from tallyrank.operators.dedup import latest_per_key
 from tallyrank.plans.rankings import GROUP_COL
 
 
@@ -58,3 +59,26 @@ def monthly_doses_by_vaccine(doses: DataFrame, group: str = GROUP_COL, item: str
         "count",
     ).where(F.col("month").isNotNull())
     return keyed.groupBy("month", VACCINE).agg(F.sum("count").cast("bigint").alias("doses")).orderBy("month", VACCINE)
+
+
+def patient_dose_intervals(doses: DataFrame, patient: str = "patient_key", day: str = "applied_date") -> DataFrame:
+    """Per patient: doses, first and last application day, and the shortest and
+    longest gap in days between consecutive doses (null with a single dose).
+
+    Counts the current version of each record (re-sent and repeated rows once)
+    with a parseable application day. The window and the final aggregate share
+    one partitioning by patient, and a patient holds only a few doses.
+    """
+    current = latest_per_key(doses, "record_id", "ingested_at")
+    dated = current.select(col(patient), "record_id", parse_day(col(day)).alias("applied_on")).where(
+        F.col("applied_on").isNotNull()
+    )
+    w = Window.partitionBy(col(patient)).orderBy("applied_on", "record_id")
+    gaps = dated.withColumn("_gap", F.datediff(F.col("applied_on"), F.lag("applied_on").over(w)))
+    return gaps.groupBy(col(patient)).agg(
+        F.count(F.lit(1)).alias("n_doses"),
+        F.min("applied_on").alias("first_applied"),
+        F.max("applied_on").alias("last_applied"),
+        F.min("_gap").alias("min_gap_days"),
+        F.max("_gap").alias("max_gap_days"),
+    )

@@ -41,6 +41,7 @@ ODD = [
     "manufacturer_name_variants",
     "top_makers_by_state",
     "monthly_doses_by_vaccine",
+    "patient_dose_intervals",
 ]
 
 
