@@ -271,6 +271,11 @@ def patient_dose_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.patient_dose_intervals(_doses(spark, tables_dir))
 
 
+def second_dose_share_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state of first dose, patients and the share with a second dose."""
+    return series.second_dose_share_by_state(_doses(spark, tables_dir))
+
+
 def late_doses_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per application month, doses that landed more than 30 days late."""
     return series.late_doses_by_month(_doses(spark, tables_dir))

@@ -82,3 +82,30 @@ def patient_dose_intervals(doses: DataFrame, patient: str = "patient_key", day:
         F.min("_gap").alias("min_gap_days"),
         F.max("_gap").alias("max_gap_days"),
     )
+
+
+def second_dose_share_by_state(
+    doses: DataFrame, patient: str = "patient_key", group: str = GROUP_COL, day: str = "applied_date"
+) -> DataFrame:
+    """Per state, patients and the percentage of them with at least two doses.
+
+    Counts the current version of each record with a parseable application day.
+    A patient belongs to the upper-cased residence state of their first dose
+    (earliest day, then smallest record id); null when that dose has no state.
+    Patients are aggregated per key, then states; no window is needed.
+    """
+    current = latest_per_key(doses, "record_id", "ingested_at")
+    dated = current.select(
+        col(patient), "record_id", F.upper(col(group)).alias(STATE), parse_day(col(day)).alias("applied_on")
+    ).where(F.col("applied_on").isNotNull())
+    per_patient = dated.groupBy(col(patient)).agg(
+        F.count(F.lit(1)).alias("n_doses"),
+        F.min_by(STATE, F.struct("applied_on", "record_id")).alias(STATE),
+    )
+    per_state = per_patient.groupBy(STATE).agg(
+        F.count(F.lit(1)).alias("patients"),
+        F.count_if(F.col("n_doses") >= 2).alias("patients_with_second"),
+    )
+    return per_state.withColumn(
+        "share_pct", F.col("patients_with_second").cast("double") * F.lit(100.0) / F.col("patients")
+    ).orderBy(STATE)

@@ -42,6 +42,7 @@ ODD = [
     "top_makers_by_state",
     "monthly_doses_by_vaccine",
     "patient_dose_intervals",
+    "second_dose_share_by_state",
 ]
 
 
