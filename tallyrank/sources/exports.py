@@ -174,12 +174,16 @@ def header_columns(files: DataFrame) -> DataFrame:
     :func:`first_lines` or :func:`files_of` give.
     """
     width = files.agg(F.max(field_count(F.col("header_line")))).first()[0] or 0
+    extra = [c for c in files.columns if c not in (FILE, "header_line")]
+    if width == 0:
+        return files.select(
+            FILE, *[col(c) for c in extra], F.lit(None).cast("int").alias("position"), F.lit(None).cast("string").alias("column_name")
+        ).limit(0)
     schema = ", ".join(f"c{i} STRING" for i in range(width))
     parsed = files.withColumn("_h", F.from_csv(F.col("header_line"), schema, CSV_DIALECT)).withColumn(
         "_n", field_count(F.col("header_line"))
     )
     names = F.array(*[F.col("_h")[f"c{i}"] for i in range(width)])
-    extra = [c for c in files.columns if c not in (FILE, "header_line")]
     return (
         parsed.select(FILE, *[col(c) for c in extra], "_n", F.posexplode(names).alias("position", "column_name"))
         .where(F.col("position") < F.col("_n"))

@@ -141,3 +141,11 @@ def test_line_numbers_exact_across_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old_batch)
+
+
+def test_empty_delivery_reads_as_no_records(spark, scratch):
+    os.makedirs(os.path.join(scratch, "none"))
+    exports = runs.Exports(spark, os.path.join(scratch, "none"))
+    assert exports.headers.count() == 0
+    assert exports.layouts == []
+    assert exports.columns(["residence_uf", "vacina_nome"]).count() == 0

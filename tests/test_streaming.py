@@ -73,3 +73,15 @@ def test_export_stream_realigns_and_counts_each_file_once(spark, scratch):
         export_streams.run_export_counts(stream, layout, "residence_uf", "vacina_nome", out, ck).awaitTermination()
     got = sorted(tuple(r) for r in export_streams.ranked_from_batches(spark, out).collect())
     assert got == [("RJ", "BETA", 1, 1), ("SP", "ALFA ", 1, 2), ("SP", "BETA", 2, 1)]
+
+
+def test_rerun_without_new_files_changes_nothing(spark, scratch):
+    first, second = arrivals()
+    landing, table, ck = f"{scratch}/landing", f"{scratch}/counts", f"{scratch}/ck"
+    batch(spark, first + second).write.parquet(landing)
+    schema = batch(spark, first).schema
+    for _ in range(2):
+        stream = streams.read_arrivals(spark, landing, schema)
+        streams.run_to_table(streams.pair_counts(stream), table, ck).awaitTermination()
+    got = streams.ranked_from_table(spark, table).toPandas()
+    assert rows_of(got) == rows_of(rankings.top_vaccines_ranked(batch(spark, first + second)).toPandas())
