@@ -149,3 +149,11 @@ def test_empty_delivery_reads_as_no_records(spark, scratch):
     assert exports.headers.count() == 0
     assert exports.layouts == []
     assert exports.columns(["residence_uf", "vacina_nome"]).count() == 0
+
+
+def test_header_manifest_skips_the_header_pass(spark, dirty):
+    manifest = first_lines(spark, dirty, checkpoint=False).select("file_path", "header_line")
+    given = runs.Exports(spark, dirty, header_lines=manifest)
+    found = runs.Exports(spark, dirty)
+    cols = ["id", "residence_uf", "vacina_nome"]
+    assert sorted(map(tuple, given.columns(cols).collect()), key=str) == sorted(map(tuple, found.columns(cols).collect()), key=str)
