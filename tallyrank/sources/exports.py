@@ -16,9 +16,9 @@ Two ways in:
   positions the requested columns occupy.
 * :func:`numbered_lines` gives every line with its exact 0-based line number in
   its file, for validation jobs that report or key by line. Line numbers come
-  from a small per-split index (lines per file split, checkpointed) plus each
-  line's position inside its split; no line passes through the driver and no
-  file is ever gathered into one task.
+  from a small per-split index (lines per file split, counted in the JVM and
+  checkpointed) plus each line's position inside its split; no line passes
+  through the driver and no file is ever gathered into one task.
 
 Headers come from :func:`first_lines` (one row per file, read in the JVM).
 Line numbers need :func:`line_index`, one row per file split with its line
@@ -118,18 +118,22 @@ def split_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
 
 
 def line_index(spark: SparkSession, path: str | Sequence[str], checkpoint: bool = True) -> DataFrame:
-    """One row per file split: its line count, the file's lines before it, and,
-    for the split at byte 0, the file's header line.
-
-    The index has as many rows as the scan has splits, a number the driver
-    already holds to plan the scan, so it is normally broadcast. It is
-    checkpointed to the shared checkpoint folder so later reads reuse it.
+    """One row per file split: its line count, the file's lines before it, and
+    its first line (the header for the split at byte 0).
+
+    Counting lines per split needs no line positions, so this runs in the JVM as
+    a hash aggregate with a map-side combine; the first line is the row with the
+    smallest ``monotonically_increasing_id`` of the split, compared within the
+    task that reads it. The index has as many rows as the scan has splits, a
+    number the driver already holds to plan the scan, so it is normally
+    broadcast. It is checkpointed to the shared checkpoint folder so later reads
+    reuse it.
     """
-    lines = split_lines(spark, path)
-    extra = [c for c in lines.columns if c not in (*_SPLIT_KEYS, "line", "pos")]
-    per_split = lines.groupBy(*_SPLIT_KEYS, *[col(c) for c in extra]).agg(
+    rows = _split_rows(spark, path).withColumn("_id", F.monotonically_increasing_id())
+    extra = [c for c in rows.columns if c not in (*_SPLIT_KEYS, "line", "_id")]
+    per_split = rows.groupBy(*_SPLIT_KEYS, *[col(c) for c in extra]).agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.max(F.when((F.col("block_start") == 0) & (F.col("pos") == 0), F.col("line"))).alias("header_line"),
+        F.min_by("line", "_id").alias("header_line"),
     )
     before = Window.partitionBy(FILE).orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     index = per_split.withColumn("line_offset", F.coalesce(F.sum("n_lines").over(before), F.lit(0)).cast("bigint"))
@@ -161,7 +165,8 @@ def first_lines(spark: SparkSession, path: str | Sequence[str], checkpoint: bool
 
 
 def files_of(index: DataFrame) -> DataFrame:
-    """One row per file with its header line and any partition columns."""
+    """One row per file with its header line (the first line of its split at
+    byte 0) and any partition columns."""
     extra = [c for c in index.columns if c not in (*_SPLIT_KEYS, "n_lines", "header_line", "line_offset")]
     return index.where(F.col("block_start") == 0).select(FILE, *[col(c) for c in extra], "header_line")
 
