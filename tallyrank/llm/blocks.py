@@ -17,8 +17,9 @@ import pyarrow as pa
 BLOCK_BYTES = 1 << 21
 MAX_ROWS = 1 << 12
 
-_IS_WORD = np.ones(256, dtype=bool)
-_IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
+#: Which bytes belong to words.
+IN_WORD = np.ones(256, dtype=bool)
+IN_WORD[[0x20, *range(0x09, 0x0E)]] = False
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -64,8 +65,8 @@ class RangeHash:
 class Block:
     """Consecutive rows of a batch: ``data`` holds their bytes, row i is ``data[offsets[i]:offsets[i + 1]]``."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, first_row: int):
-        self.data, self.offsets, self.first_row = data, offsets, first_row
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, first_row: int, in_word: np.ndarray = IN_WORD):
+        self.data, self.offsets, self.first_row, self.in_word = data, offsets, first_row, in_word
 
     @property
     def rows(self) -> int:
@@ -75,7 +76,7 @@ class Block:
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """Byte start and end of every word, in order; no word spans two rows."""
         inside = np.zeros(len(self.data) + 2, dtype=bool)
-        inside[1:-1] = _IS_WORD[self.data]
+        inside[1:-1] = self.in_word[self.data]
         starts, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
         cuts = self.offsets[1:-1]
         cuts = cuts[inside[cuts] & inside[cuts + 1]]
@@ -113,7 +114,7 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 0x41) & (data <= 0x5A), data | 0x20, data)
 
 
-def blocks(texts: pa.Array, limit: int = BLOCK_BYTES, lower: bool = False) -> Iterator[Block]:
+def blocks(texts: pa.Array, limit: int = BLOCK_BYTES, lower: bool = False, in_word: np.ndarray = IN_WORD) -> Iterator[Block]:
     """Cuts a string column into blocks of at most ``limit`` bytes and MAX_ROWS rows, or one longer row. Null reads as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -127,7 +128,7 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES, lower: bool = False) -> It
     while row < len(texts):
         last = min(max(row + 1, int(np.searchsorted(ends, ends[row] + limit, side="right")) - 1), row + MAX_ROWS)
         part = data[ends[row] : ends[last]]
-        yield Block(lower_ascii(part) if lower else part, ends[row : last + 1] - ends[row], row)
+        yield Block(lower_ascii(part) if lower else part, ends[row : last + 1] - ends[row], row, in_word)
         row = last
 
 

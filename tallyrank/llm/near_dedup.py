@@ -129,9 +129,12 @@ def _close(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     return both.where(100 * shared >= threshold * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
-def _across(buckets: DataFrame, most: int) -> DataFrame:
+def _across(buckets: DataFrame, most: int, nearest: bool) -> DataFrame:
     """Candidate pairs of documents in one bucket but different components.
 
+    ``nearest`` keeps each document's closest partner only; these links merge most components
+    before the remaining pairs are listed.
+
     ``buckets`` has (band, doc_id, component, odd, parts). A bucket of several parts is
     compared part against part, each pair of parts in its own group, so a group holds at most
     about two parts. Only pairs that the odd sketches leave possible are returned.
@@ -146,6 +149,8 @@ def _across(buckets: DataFrame, most: int) -> DataFrame:
         for i in np.flatnonzero(part == left):
             far = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1)
             hit = others[(far <= most) & (group[others] != group[i]) & ((ids[others] > ids[i]) | (left != right))]
+            if nearest and len(hit):
+                hit = hit[[far[np.searchsorted(others, hit)].argmin()]]
             out.append(np.column_stack([np.minimum(ids[hit], ids[i]), np.maximum(ids[hit], ids[i])]))
         return pd.DataFrame(np.concatenate(out) if out else np.empty((0, 2), np.int64), columns=["a", "b"])
 
@@ -181,15 +186,17 @@ def near_duplicates(docs: DataFrame, n: int = 2, threshold: int = 80) -> DataFra
 
     star = buckets.where("doc_id <> centre").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = keep(_close(star, sets, threshold), "links")
-    first = components(links)
-    grouped = buckets.join(first.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = grouped.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("n")).where("lo < hi")
-    mixed = mixed.select("band", F.ceil(F.col("n") / GROUP).alias("parts"))
+    found = components(links)
     odd = classes.select(F.col("r.doc_id").alias("doc_id"), F.col("r.odd").alias("odd"))
-    rest = _across(grouped.join(mixed, "band").join(odd, "doc_id").select("band", "doc_id", "component", "odd", "parts"), similarity_bits(threshold / 100))
-    more = _close(rest, sets, threshold)
+    for nearest in (True, True, False):
+        grouped = buckets.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        mixed = grouped.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("n")).where("lo < hi")
+        mixed = mixed.select("band", F.ceil(F.col("n") / GROUP).alias("parts"))
+        rest = grouped.join(mixed, "band").join(odd, "doc_id").select("band", "doc_id", "component", "odd", "parts")
+        more = _close(_across(rest, similarity_bits(threshold / 100), nearest), sets, threshold)
+        known = found.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        found = components(known.unionByName(more) if nearest else known.unionByName(more).unionByName(copies))
 
-    found = components(copies.unionByName(first.select(F.col("id").alias("a"), F.col("component").alias("b"))).unionByName(more))
     out = rows.select("doc_id", "n_shingles").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
