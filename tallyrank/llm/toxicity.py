@@ -112,12 +112,14 @@ def features(texts: pa.Array, restore: Restorer) -> Iterator[tuple[int, int, np.
         yield block.first_row, block.rows, np.concatenate(rows), np.concatenate(hashes)
 
 
-def train(labelled: DataFrame, model: np.ndarray, sample: int = 20_000, weight: float = 3.0, least: int = 3) -> tuple[np.ndarray, np.ndarray, float]:
+def train(labelled: DataFrame, model: np.ndarray, sample: int = 20_000, weight: float = 3.0, least: int = 3, share: float = 0.005, clean_cost: float = 5.0) -> tuple[np.ndarray, np.ndarray, float]:
     """Words and beginnings that mark toxic texts: sorted hashes, their probabilities, and that of a text without any.
 
     ``labelled`` has text and toxic. At most ``sample`` distinct texts are used, those of the
     smallest hashes. Features are taken greedily: the next one explains the most toxic texts
-    that none before it does, so words that merely stand beside a marker are left out.
+    that none before it does, so words that merely stand beside a marker are left out. It must
+    explain at least ``least`` texts and a ``share`` of all toxic ones, after ``clean_cost`` texts
+    are taken off for each clean text that holds it.
     """
     texts = labelled.where("text is not null and toxic is not null").groupBy("text").agg(F.max("toxic").alias("toxic"))
     texts = texts.withColumn("id", F.xxhash64("text")).orderBy("id").limit(sample)
@@ -137,11 +139,13 @@ def train(labelled: DataFrame, model: np.ndarray, sample: int = 20_000, weight:
     seen = write_table(texts.repartition(spark.sparkContext.defaultParallelism).mapInArrow(run, "feature long, id long, toxic int"), scratch_path(spark, "features"))
     counts = seen.groupBy("feature").agg(F.sum("toxic").alias("t"), F.count("*").alias("n")).where(F.col("t") >= least)
     counts = counts.withColumn("p", (F.col("t") + weight * base) / (F.col("n") + weight)).where("p >= 0.5")
-    pairs = seen.where("toxic = 1").join(counts, "feature").select("feature", "id", "p").toPandas()
+    pairs = seen.where("toxic = 1").join(counts, "feature").select("feature", "id", "p", (F.col("n") - F.col("t")).alias("clean")).toPandas()
     chosen: dict[int, float] = {}
+    least = max(least, share * texts.where("toxic = 1").count())
     while len(pairs):
-        gain = pairs.groupby("feature").agg(n=("id", "size"), p=("p", "first")).sort_values(["n", "p"], ascending=False, kind="stable")
-        if gain.n.iloc[0] < least:
+        gain = pairs.groupby("feature").agg(n=("id", "size"), p=("p", "first"), clean=("clean", "first"))
+        gain = gain.assign(worth=gain.n - clean_cost * gain.clean).sort_values(["worth", "p"], ascending=False, kind="stable")
+        if gain.worth.iloc[0] < least:
             break
         best = gain.index[0]
         chosen[best] = gain.p.iloc[0]
