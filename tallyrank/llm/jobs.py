@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.llm import decontaminate, mixing, near_dedup, token_store, toxicity
+from tallyrank.llm import bwt_dedup, decontaminate, fm_dedup, mixing, near_dedup, perplexity, personal_data, token_store, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -47,3 +47,23 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
     scores = toxicity.score(docs, docs.join(labels, "doc_id"))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts of every document, and whether its perplexity fits its language."""
+    return perplexity.judge(table(spark, tables_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of personal data in every document."""
+    return personal_data.find_personal_data(table(spark, tables_dir, "documents"))
+
+
+def repeated_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 100-byte strings that also start earlier in the corpus."""
+    return bwt_dedup.remove_repeated_strings(table(spark, tables_dir, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 50-word passages that an earlier document holds."""
+    return fm_dedup.remove_repeated_passages(table(spark, tables_dir, "documents"))
