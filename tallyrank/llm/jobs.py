@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.llm import bwt_dedup, decontaminate, fm_dedup, mixing, near_dedup, perplexity, personal_data, token_store, toxicity
+from tallyrank.llm import bwt_dedup, decontaminate, fm_dedup, mixing, near_dedup, perplexity, personal_data, token_store, toxicity, wrappers
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,8 @@ def repeated_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the 50-word passages that an earlier document holds."""
     return fm_dedup.remove_repeated_passages(table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return wrappers.main_text(table(spark, tables_dir, "pages"))
