@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tallyrank.llm.blocks import _BYTE_CODES, Block, RangeHash, blocks
+from tallyrank.llm.blocks import Block, RangeHash, blocks, mix
 from tallyrank.operators.layout import scratch_path, write_table
 
 #: Segments that one call of ``match`` gets, about.
@@ -87,8 +87,8 @@ _COLUMNS = ["doc_id", "mark", "start", "n"]
 def _occurrences(docs: DataFrame, w: Windows) -> DataFrame:
     """Segments of (doc_id, mark, text), ``seen`` if an earlier one of the same batch equals it.
 
-    Those need no further comparison, so a passage in every document reaches the shuffle
-    about once for each batch.
+    Those need no further comparison. They get an anchor of their own, which spreads them, so
+    a passage in every document meets its equals about once for each batch.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,6 +105,7 @@ def _occurrences(docs: DataFrame, w: Windows) -> DataFrame:
                 seen[order] = doc[order] > doc[first]
                 if w.within:
                     seen[order] |= (doc[order] == doc[first]) & ((mark[order] != mark[first]) | (start[order] > start[first]))
+                anchor[seen] = mix(seg[seen] + mix(start[seen].astype(np.uint64) + mark[seen].view(np.uint64)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor.view(np.int64)), pa.array(seg.view(np.int64)), pa.array(doc), pa.array(mark), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(seen)],
                     ["anchor", "seg", *_COLUMNS, "seen"])
