@@ -20,6 +20,7 @@ from tallyrank.llm.blocks import blocks
 from tallyrank.llm.passages import Windows, covered, intervals, marked, repeated, with_repeats
 
 LENGTH = 100
+STRINGS = Windows("byte", LENGTH, 32, within=True)
 #: Transforms that one merge takes in.
 PARTS = 2
 
@@ -28,7 +29,7 @@ def transform(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Suffix order and Burrows-Wheeler transform of texts that end in a zero each; bytes count from 1."""
     symbols = np.frombuffer(b"\0".join([*texts, b""]), dtype=np.uint8)
     ends = np.cumsum([len(t) + 1 for t in texts]) - 1
-    symbols = symbols.astype(np.uint16) + 1
+    symbols = symbols + np.uint8(1)  # UTF-8 never holds the byte 255
     symbols[ends] = 0
     rank, done = symbols.astype(np.int64), 1
     rank[ends] = np.arange(len(ends))  # every end is a symbol of its own
@@ -49,7 +50,7 @@ def merge(columns: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray
     """Interleaving of the shards' rows by their first ``depth`` symbols, and the group of equal ones that each row is in."""
     source = np.repeat(np.arange(len(columns), dtype=np.uint8), [len(c) for c in columns])
     group = np.zeros(len(source), dtype=np.int32)
-    last = np.empty(len(source), dtype=np.uint16)
+    last = np.empty(len(source), dtype=np.uint8)
     for _ in range(depth):
         for k, column in enumerate(columns):
             last[source == k] = column
@@ -77,13 +78,7 @@ def match(shard: pd.DataFrame) -> pd.DataFrame:
     text, offset, group = text[whole], offset[whole], group[whole]
     doc, mark, start = (shard[c].to_numpy()[text] for c in ("doc_id", "mark", "start"))
     start = start + offset
-    order = np.lexsort((start, mark, doc, group))
-    again = order[1:][group[order][1:] == group[order][:-1]]
-    first = np.flatnonzero(np.diff(group[order], prepend=-1))
-    lead = order[first[np.searchsorted(first, np.arange(len(order)), side="right") - 1]]
-    same = np.zeros(len(order), dtype=bool)  # one place may lie in two segments
-    same[order] = (doc[order] == doc[lead]) & (mark[order] == mark[lead]) & (start[order] == start[lead])
-    again = again[~same[again]]
+    again = STRINGS.later(group, doc, mark, start)  # one place may lie in two segments
     return intervals(doc[again], mark[again], start[again])
 
 
@@ -95,7 +90,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     the remaining bytes. A null text is empty. Rows without a doc_id keep all their bytes and take
     none from others; of different texts with one id, the order of their hashes decides.
     """
-    found = repeated(marked(docs), Windows("byte", LENGTH, 16, within=True), match)
+    found = repeated(marked(docs), STRINGS, match)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

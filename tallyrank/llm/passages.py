@@ -45,6 +45,18 @@ class Windows:
             return block.bytes_hash, block.offsets
         return RangeHash(block.word_hashes), block.word_offsets
 
+    def later(self, key: np.ndarray, doc: np.ndarray, mark: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """Which of these places come after another one with the same key."""
+        order = np.lexsort((start, mark, doc, key))
+        new = np.ones(len(key), dtype=bool)
+        new[1:] = key[order][1:] != key[order][:-1]
+        first = order[np.flatnonzero(new)][np.cumsum(new) - 1] if len(key) else order
+        out = np.zeros(len(key), dtype=bool)
+        out[order] = doc[order] > doc[first]
+        if self.within:
+            out[order] |= (doc[order] == doc[first]) & ((mark[order] != mark[first]) | (start[order] > start[first]))
+        return out
+
     def content(self, block: Block, row: int, start: int, end: int) -> bytes:
         if self.unit == "byte":
             return block.data[block.offsets[row] + start : block.offsets[row] + end].tobytes()
@@ -97,14 +109,7 @@ def _occurrences(docs: DataFrame, w: Windows) -> DataFrame:
             for block in blocks(batch.column(2)):
                 anchor, seg, rows, start, n = segments(*w.units(block), w)
                 doc, mark = ids[block.first_row + rows], marks[block.first_row + rows]
-                order = np.lexsort((start, mark, doc, seg))
-                new = np.ones(len(seg), dtype=bool)
-                new[1:] = seg[order][1:] != seg[order][:-1]
-                first = order[np.flatnonzero(new)][np.cumsum(new) - 1] if len(seg) else order
-                seen = np.zeros(len(seg), dtype=bool)
-                seen[order] = doc[order] > doc[first]
-                if w.within:
-                    seen[order] |= (doc[order] == doc[first]) & ((mark[order] != mark[first]) | (start[order] > start[first]))
+                seen = w.later(seg, doc, mark, start)
                 anchor[seen] = mix(seg[seen] + mix(start[seen].astype(np.uint64) + mark[seen].view(np.uint64)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor.view(np.int64)), pa.array(seg.view(np.int64)), pa.array(doc), pa.array(mark), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(seen)],
@@ -114,28 +119,38 @@ def _occurrences(docs: DataFrame, w: Windows) -> DataFrame:
 
 
 def _contents(docs: DataFrame, wanted: DataFrame, w: Windows) -> DataFrame:
-    """Adds what the wanted segments hold: their content, or for crowded anchors the hash of each window."""
+    """Adds what the wanted segments hold: their content, or for crowded anchors the hash of each window.
+
+    Rows with neither are windows that an earlier one of the same batch settles.
+    """
     lists = wanted.groupBy("doc_id", "mark").agg(F.collect_list(F.struct("anchor", "start", "n", "crowded")).alias("want"))
     texts = docs.join(lists, ["doc_id", "mark"]).select("doc_id", "mark", "text", "want")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["anchor", *_COLUMNS, "content", "hash"]
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.int64()]
         for batch in batches:
-            ids, marks = batch.column(0), batch.column(1)
+            ids, marks = np.asarray(batch.column(0)), np.asarray(batch.column(1))
+            out: list[tuple] = []
+            single = [np.zeros((4, 0), dtype=np.int64)]
             for block in blocks(batch.column(2)):
                 hashes, offsets = w.units(block)
-                out: list[tuple] = []
                 for row in range(block.rows):
-                    at = block.first_row + row
-                    key = (ids[at].as_py(), marks[at].as_py())
-                    for x in batch.column(3)[at].as_py():
+                    doc, mark = ids[block.first_row + row], marks[block.first_row + row]
+                    for x in batch.column(3)[block.first_row + row].as_py():
+                        start, n = x["start"], x["n"]
                         if x["crowded"]:
-                            s = offsets[row] + x["start"] + np.arange(x["n"])
-                            out += [(x["anchor"], *key, x["start"] + i, 1, None, h) for i, h in enumerate(hashes.of(s, s + w.length).view(np.int64).tolist())]
+                            at = offsets[row] + start + np.arange(n)
+                            hash_ = hashes.of(at, at + w.length).view(np.int64)
+                            single.append(np.stack([hash_, np.full(n, doc), np.full(n, mark), start + np.arange(n)]))
                         else:
-                            out.append((x["anchor"], *key, x["start"], x["n"], w.content(block, row, x["start"], x["start"] + x["n"] + w.length - 1), None))
-                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.int64()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names) if out else pa.RecordBatch.from_arrays([pa.array([], k) for k in kinds], names)
+                            out.append((x["anchor"], doc, mark, start, n, w.content(block, row, start, start + n + w.length - 1), None))
+            hash_, doc, mark, start = np.concatenate(single, axis=1)
+            again = w.later(hash_, doc, mark, start)
+            runs = intervals(doc[again], mark[again], start[again])
+            out += [(None, *x, None, None) for x in runs.itertuples(index=False)]
+            out += [(None, *x, 1, None, h) for h, *x in np.stack([hash_, doc, mark, start])[:, ~again].T.tolist()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out) if out else [[]] * 7, kinds)], names)
 
     return texts.mapInArrow(run, f"anchor long, {PLACE}, content binary, hash long")
 
@@ -169,7 +184,8 @@ def repeated(docs: DataFrame, w: Windows, match: Callable[[pd.DataFrame], pd.Dat
     least = single.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
     hit = (place > F.col("first")) if w.within else (F.col("doc_id") > F.col("first.doc_id"))
     crowded = single.join(least, "hash").where(hit).select(*_COLUMNS)
-    return found.where("later").select(*_COLUMNS).unionByName(matched).unionByName(crowded)
+    settled = held.where("content is null and hash is null").select(*_COLUMNS)
+    return found.where("later").select(*_COLUMNS).unionByName(matched).unionByName(crowded).unionByName(settled)
 
 
 def marked(docs: DataFrame) -> DataFrame:
