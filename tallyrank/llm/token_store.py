@@ -34,6 +34,7 @@ END_OF_DOCUMENT = 2
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: No token spans the end of a word and the white space after it, so these pieces can be encoded one by one.
 _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_JOINS = re.compile(f"[{_SPACE}]+[^{_SPACE}]")
 
 
 class Encoder:
@@ -46,15 +47,29 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known, self.remember = Tokenizer.from_file(path), {}, remember
+        # Each character of a byte-level token stands for one byte.
+        self.bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
+
+    def _encode(self, pieces: list[str], together: int = 1 << 14) -> Iterator[tuple[str, bytes]]:
+        """The ids of new pieces. Those that start with white space are encoded as one text, which is faster, and cut apart by their bytes."""
+        joined = [p for p in pieces if _JOINS.match(p)]
+        alone = [p for p in pieces if not _JOINS.match(p)]
+        for i in range(0, len(joined), together):
+            part = joined[i : i + together]
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, dtype="<u4")
+            ends = np.searchsorted(np.cumsum(self.bytes[ids]), np.cumsum([len(p.encode()) for p in part])) + 1
+            data, start = ids.tobytes(), 0
+            for p, end in zip(part, (4 * ends).tolist()):
+                yield p, data[start:end]
+                start = end
+        for i in range(0, len(alone), together):
+            part = alone[i : i + together]
+            for p, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                yield p, np.array(e.ids, dtype="<u4").tobytes()
 
     def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
         pieces = [_PIECES.findall(t) if t else [] for t in texts]
-        new = list({p for own in pieces for p in own if p not in self.known})
-        fresh = {}
-        for i in range(0, len(new), 4096):
-            part = new[i : i + 4096]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            fresh.update((p, np.array(e.ids, dtype="<u4").tobytes()) for p, e in zip(part, found))
+        fresh = dict(self._encode(list({p for own in pieces for p in own if p not in self.known})))
         room = self.remember - len(self.known)
         if len(fresh) <= room:
             self.known.update(fresh)
@@ -190,8 +205,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, file_tokens: int
 
         end = np.array([END_OF_DOCUMENT], dtype=np.uint32)
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                piece = batch.slice(at, 512)
+            for at in range(0, batch.num_rows, 2048):
+                piece = batch.slice(at, 2048)
                 for key, own in zip(piece.column(0).to_pylist(), encode(piece.column(1).to_pylist())):
                     ids.append(np.concatenate([own, end]))
                     keys.append(key)
