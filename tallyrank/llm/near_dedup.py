@@ -27,6 +27,8 @@ SAMPLES = BANDS * ROWS
 BITS = 1024
 #: Candidates whose estimate lies this far below the threshold are dropped: over five standard deviations.
 MARGIN = 0.14
+#: Bits of the parity bitmap over a whole set.
+WHOLE = 2048
 #: Documents of one bucket are compared in groups of this size.
 GROUP = 2048
 
@@ -76,11 +78,18 @@ def similarity_bits(threshold: float) -> int:
     return int(BITS / 2 * (1 - np.exp(-2 * different / BITS)))
 
 
+def whole_sketches(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Parity bitmaps of whole sets. Two of them never differ in more bits than the sets differ in items."""
+    sets = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    flat = np.bincount(sets * WHOLE + (hashes % np.uint64(WHOLE)).astype(np.int64), minlength=(len(offsets) - 1) * WHOLE)
+    return np.packbits((flat & 1).astype(np.uint8).reshape(-1, WHOLE), axis=1)
+
+
 SKETCH = "doc_id long, n_shingles long, set1 long, set2 long, bands array<long>, odd binary"
 
 
 def sketch(docs: DataFrame, n: int = 2) -> DataFrame:
-    """Set size, set fingerprint, band hashes and odd sketch of each (doc_id, text)."""
+    """Set size, set fingerprint, band hashes and odd sketches (of the samples, then of the set) of each (doc_id, text)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,7 +106,8 @@ def sketch(docs: DataFrame, n: int = 2) -> DataFrame:
                     value = np.broadcast_to(np.arange(BANDS, dtype=np.uint64) + np.uint64(1), (len(full), BANDS))
                     for k in range(ROWS):
                         value = mix(value * np.uint64(0x9E3779B97F4A7C15) + low[:, k::ROWS])
-                    for row, own, bits in zip(full, value.view(np.int64), odd_sketches(low)):
+                    both = np.hstack([odd_sketches(low), whole_sketches(hashes, np.append(starts, len(hashes)))])
+                    for row, own, bits in zip(full, value.view(np.int64), both):
                         bands[row], odd[row] = own, bits.tobytes()
                     marks[0, full], marks[1, full] = np.add.reduceat(mix(hashes), starts), np.add.reduceat(mix(hashes + np.uint64(1 << 60)), starts)
                 yield pa.RecordBatch.from_arrays(
@@ -129,35 +139,44 @@ def _close(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     return both.where(100 * shared >= threshold * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
-def _across(buckets: DataFrame, most: int, nearest: bool) -> DataFrame:
+def _across(buckets: DataFrame, threshold: int, nearest: bool) -> DataFrame:
     """Candidate pairs of documents in one bucket but different components.
 
-    ``nearest`` keeps each document's closest partner only; these links merge most components
-    before the remaining pairs are listed.
-
-    ``buckets`` has (band, doc_id, component, odd, parts). A bucket of several parts is
-    compared part against part, each pair of parts in its own group, so a group holds at most
-    about two parts. Only pairs that the odd sketches leave possible are returned.
+    ``buckets`` has (band, doc_id, component, odd, n, parts). A bucket of several parts is compared
+    part against part, each pair of parts by itself, so a comparison holds at most about two
+    parts. Only pairs that both odd sketches leave possible are returned; ``nearest`` keeps each
+    document's closest partner, whose links merge most components before the rest is listed.
     """
+    most, share = similarity_bits(threshold / 100), (100 - threshold) / (100 + threshold)
+
+    def bucket(bits: np.ndarray, ids: np.ndarray, group: np.ndarray, n: np.ndarray, here: np.ndarray, there: np.ndarray) -> Iterator[np.ndarray]:
+        others = np.flatnonzero(there)
+        for i in np.flatnonzero(here):
+            rest = others[(group[others] != group[i]) & ((ids[others] > ids[i]) | ~here[others])]
+            far = np.bitwise_count(bits[rest] ^ bits[i])
+            whole = far[:, BITS // 64 :].sum(axis=1, dtype=np.int64)
+            fits = (far[:, : BITS // 64].sum(axis=1, dtype=np.int64) <= most) & (whole <= share * (n[rest] + n[i]))
+            hit = rest[fits]
+            if nearest and len(hit):
+                hit = hit[[whole[fits].argmin()]]
+            yield np.column_stack([np.minimum(ids[hit], ids[i]), np.maximum(ids[hit], ids[i])])
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["band", "left", "right"], ignore_index=True)
         bits = np.frombuffer(b"".join(pdf.odd), dtype=np.uint64).reshape(len(pdf), -1)
-        ids, group, part = pdf.doc_id.to_numpy(), pdf.component.to_numpy(), pdf.part.to_numpy()
-        left, right = pdf.left.iloc[0], pdf.right.iloc[0]
-        out = []
-        others = np.flatnonzero(part == right)
-        for i in np.flatnonzero(part == left):
-            far = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1)
-            hit = others[(far <= most) & (group[others] != group[i]) & ((ids[others] > ids[i]) | (left != right))]
-            if nearest and len(hit):
-                hit = hit[[far[np.searchsorted(others, hit)].argmin()]]
-            out.append(np.column_stack([np.minimum(ids[hit], ids[i]), np.maximum(ids[hit], ids[i])]))
-        return pd.DataFrame(np.concatenate(out) if out else np.empty((0, 2), np.int64), columns=["a", "b"])
+        ids, group, n, part, left, right, band = (pdf[c].to_numpy() for c in ("doc_id", "component", "n", "part", "left", "right", "band"))
+        cuts = np.flatnonzero((np.diff(band) != 0) | (np.diff(left) != 0) | (np.diff(right) != 0)) + 1
+        out = [np.empty((0, 2), np.int64)]
+        for a, b in zip([0, *cuts], [*cuts, len(pdf)]):
+            own = slice(a, b)
+            out += bucket(bits[own], ids[own], group[own], n[own], part[own] == left[a], part[own] == right[a])
+        return pd.DataFrame(np.unique(np.concatenate(out), axis=0), columns=["a", "b"])
 
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     dealt = buckets.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1)))
     dealt = dealt.withColumn("left", F.least("part", "other")).withColumn("right", F.greatest("part", "other"))
-    return dealt.groupBy("band", "left", "right").applyInPandas(compare, "a long, b long").distinct()
+    shards = max(1, buckets.count() // (4 * GROUP))
+    return dealt.groupBy(F.pmod(F.xxhash64("band", "left", "right"), F.lit(shards)).alias("shard")).applyInPandas(compare, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, n: int = 2, threshold: int = 80) -> DataFrame:
@@ -172,7 +191,7 @@ def near_duplicates(docs: DataFrame, n: int = 2, threshold: int = 80) -> DataFra
     keep = lambda df, name: write_table(df, scratch_path(spark, name))
     rows = keep(sketch(docs, n), "sketches")
     full = rows.where("n_shingles > 0 and doc_id is not null")
-    classes = full.groupBy("set1", "set2").agg(F.min(F.struct("doc_id", "bands", "odd")).alias("r"))
+    classes = full.groupBy("set1", "set2").agg(F.min(F.struct("doc_id", "bands", "odd", "n_shingles")).alias("r"))
     members = full.select("doc_id", "set1", "set2").join(classes.select("set1", "set2", F.col("r.doc_id").alias("b")), ["set1", "set2"])
     copies = members.where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
 
@@ -187,13 +206,13 @@ def near_duplicates(docs: DataFrame, n: int = 2, threshold: int = 80) -> DataFra
     star = buckets.where("doc_id <> centre").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = keep(_close(star, sets, threshold), "links")
     found = components(links)
-    odd = classes.select(F.col("r.doc_id").alias("doc_id"), F.col("r.odd").alias("odd"))
-    for nearest in (True, True, False):
+    odd = classes.select(F.col("r.doc_id").alias("doc_id"), F.col("r.odd").alias("odd"), F.col("r.n_shingles").alias("n"))
+    for nearest in (True, False):
         grouped = buckets.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        mixed = grouped.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("n")).where("lo < hi")
-        mixed = mixed.select("band", F.ceil(F.col("n") / GROUP).alias("parts"))
-        rest = grouped.join(mixed, "band").join(odd, "doc_id").select("band", "doc_id", "component", "odd", "parts")
-        more = _close(_across(rest, similarity_bits(threshold / 100), nearest), sets, threshold)
+        mixed = grouped.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("size")).where("lo < hi")
+        mixed = mixed.select("band", F.ceil(F.col("size") / GROUP).alias("parts"))
+        rest = keep(grouped.join(mixed, "band").join(odd, "doc_id").select("band", "doc_id", "component", "odd", "n", "parts"), "mixed")
+        more = _close(_across(rest, threshold, nearest), sets, threshold)
         known = found.select(F.col("id").alias("a"), F.col("component").alias("b"))
         found = components(known.unionByName(more) if nearest else known.unionByName(more).unionByName(copies))
 
