@@ -1,7 +1,7 @@
 """Column-level functions: label cleaning, missing-value tokens, dates, formats."""
 
 from tallyrank.functions.dates import parse_day
-from tallyrank.functions.formatting import format_measure, percent_label, seconds_label, stage_total
+from tallyrank.functions.formatting import format_measure, percent_label, stage_total
 from tallyrank.functions.labels import (
     LABEL_PREFIX,
     UNICODE_SPACE,
@@ -31,7 +31,6 @@ __all__ = [
     "null_if_token",
     "parse_day",
     "percent_label",
-    "seconds_label",
     "stage_total",
     "strip_quotes",
     "strip_whitespace",

@@ -20,11 +20,6 @@ def percent_label(c: Column, decimals: int = 1) -> Column:
     return F.format_string(f"%.{decimals}f%%", F.round(c, decimals))
 
 
-def seconds_label(c: Column, decimals: int = 1) -> Column:
-    """Seconds as text such as ``12.5s``."""
-    return F.format_string(f"%.{decimals}fs", F.round(c, decimals))
-
-
 def stage_total(cols: Sequence[Column]) -> Column:
     """Sum of stage seconds where an unrecorded (null) stage counts as zero."""
     total = F.lit(0.0)

@@ -11,13 +11,11 @@ from tallyrank.operators.aggregate import (
 from tallyrank.operators.clean import (
     PROFILES,
     clean_pairs,
-    column_by_keywords,
     drop_empty_keys,
     drop_null_keys,
     null_na_tokens,
     profile_pairs,
     project,
-    select_by_keywords,
 )
 from tallyrank.operators.dedup import latest_per_key
 from tallyrank.operators.layout import collect_result, materialize, rebalance, write_table
@@ -51,7 +49,6 @@ __all__ = [
     "approx_top_items",
     "attach_region",
     "clean_pairs",
-    "column_by_keywords",
     "collect_result",
     "count_by",
     "drop_empty_keys",
@@ -73,7 +70,6 @@ __all__ = [
     "region_of",
     "region_table",
     "row_count",
-    "select_by_keywords",
     "rows_at_group_max",
     "share_of_total",
     "sort_rows",

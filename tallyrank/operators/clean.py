@@ -46,32 +46,6 @@ def _all(conds: Iterable[Column]) -> Column:
     return reduce(lambda a, b: a & b, conds)
 
 
-def column_by_keywords(columns: Sequence[str], keywords: Sequence[str], fallback_first: bool = False) -> str:
-    """The first column whose lower-cased name, without surrounding double
-    quotes, contains every lower-cased keyword.
-
-    Raises when none does, unless ``fallback_first`` asks for the first column
-    (a plausible but usually wrong choice, kept only for old behaviour).
-    """
-    words = [w.lower() for w in keywords]
-    for c in columns:
-        name = c.strip('"').lower()
-        if all(w in name for w in words):
-            return c
-    if fallback_first and columns:
-        return columns[0]
-    raise ValueError(f"no column matches all of {list(keywords)}: {list(columns)}")
-
-
-def select_by_keywords(
-    df: DataFrame, roles: Mapping[str, Sequence[str]], fallback_first: bool = False
-) -> DataFrame:
-    """Selects one column per role, found by keyword, renamed to the role."""
-    return df.select(
-        *[col(column_by_keywords(df.columns, words, fallback_first)).alias(role) for role, words in roles.items()]
-    )
-
-
 def project(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Keeps only the named columns."""
     return df.select(*[col(c) for c in cols])

@@ -7,7 +7,6 @@ several reports share one small intermediate table.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 import pandas as pd
@@ -47,16 +46,11 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Intermediate tables, checkpoints and stream state go under it, never under a
-    machine-local temporary folder. Only a ``local[...]`` session, whose one
-    machine is the whole cluster, gets a fresh folder of its own when none is set.
+    machine-local temporary folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
-        path = tempfile.mkdtemp(prefix="tallyrank-")
-        spark.sparkContext.setCheckpointDir(path)
-        spark.conf.set("spark.checkpoint.dir", path)
+        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
     return path.rstrip("/")
 
 
@@ -65,6 +59,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tallyrank/{name}-{uuid.uuid4().hex}"
 
 
+def refuse_used_output(spark: SparkSession, out: str, checkpoint: str) -> None:
+    """Raises when a stream would start anew over the results of an earlier one.
+
+    Its input would be counted a second time on top of them.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    exists = lambda p: path(p).getFileSystem(conf).exists(path(p))
+    if exists(out) and not exists(f"{checkpoint}/offsets"):
+        raise ValueError(f"{out} has results already, but {checkpoint} holds no progress; use a new output folder")
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Writes a Parquet table and returns a fresh read of it, cutting the lineage.
 

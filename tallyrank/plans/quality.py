@@ -20,11 +20,6 @@ from tallyrank.operators.ranking import top_n_with_ties
 from tallyrank.plans.rankings import GROUP_COL, ITEM_COL, TOP_N, ranked_top
 
 
-def null_tokens_in_keys(doses: DataFrame, cols: Sequence[str] = (GROUP_COL, ITEM_COL), key: str = "record_id") -> DataFrame:
-    """The key columns with missing-value tokens turned into nulls, one row per input row."""
-    return doses.select(col(key), *[null_if_token(col(c)).alias(c) for c in cols])
-
-
 def na_token_counts(doses: DataFrame, tokens: Sequence[str] = NA_TOKENS) -> DataFrame:
     """How often each missing-value token occurs in each string column.
 

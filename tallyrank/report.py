@@ -66,46 +66,6 @@ REPORT_SCHEMA = (
 )
 
 
-def report_rows(sections: dict[str, DataFrame]) -> DataFrame:
-    """All data sections in one long table:
-    ``section, profile, state, vaccine, region, count, rank, share_pct, seconds``."""
-    null = F.lit(None)
-    ranking = sections["ranking"].select(
-        F.lit("ranking").alias("section"),
-        PROFILE,
-        STATE,
-        VACCINE,
-        null.cast("string").alias(REGION),
-        "count",
-        "rank",
-        null.cast("double").alias("share_pct"),
-        null.cast("double").alias("seconds"),
-    )
-    leaders = sections["leaders"].select(
-        F.lit("leaders").alias("section"),
-        F.lit("regex").alias(PROFILE),
-        STATE,
-        VACCINE,
-        REGION,
-        "count",
-        F.lit(1).cast("bigint").alias("rank"),
-        null.cast("double").alias("share_pct"),
-        null.cast("double").alias("seconds"),
-    )
-    shares = sections["region_shares"].select(
-        F.lit("region_shares").alias("section"),
-        F.lit("regex").alias(PROFILE),
-        null.cast("string").alias(STATE),
-        null.cast("string").alias(VACCINE),
-        REGION,
-        "count",
-        null.cast("bigint").alias("rank"),
-        "share_pct",
-        null.cast("double").alias("seconds"),
-    )
-    return ranking.unionByName(leaders).unionByName(shares)
-
-
 def report_table(spark: SparkSession, results: dict[str, object], times: StageTimes) -> DataFrame:
     """A finished run as one long table: its sections plus a ``timing`` section
     with the seconds of each stage (stage name in ``state``) and the total."""

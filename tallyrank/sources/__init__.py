@@ -16,7 +16,6 @@ from tallyrank.sources.exports import (
     positions_of,
     read_columns,
     record_width_report,
-    require_bound,
     require_same_names,
 )
 
@@ -36,6 +35,5 @@ __all__ = [
     "positions_of",
     "read_columns",
     "record_width_report",
-    "require_bound",
     "require_same_names",
 ]

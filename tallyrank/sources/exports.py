@@ -164,13 +164,6 @@ def first_lines(spark: SparkSession, path: str | Sequence[str], checkpoint: bool
     return files
 
 
-def files_of(index: DataFrame) -> DataFrame:
-    """One row per file with its header line (the first line of its split at
-    byte 0) and any partition columns."""
-    extra = [c for c in index.columns if c not in (*_SPLIT_KEYS, "n_lines", "header_line", "line_offset")]
-    return index.where(F.col("block_start") == 0).select(FILE, *[col(c) for c in extra], "header_line")
-
-
 def header_columns(files: DataFrame) -> DataFrame:
     """``(file_path, position, column_name, ...)``: each file's header fields,
     surrounding quotes removed, case and inner characters kept.
@@ -300,16 +293,6 @@ def bind_columns(
     )
 
 
-def require_bound(bindings: DataFrame) -> None:
-    """Raises when some file has a role without a matching column.
-
-    Falling back to some other column would give a plausible but wrong report.
-    """
-    missing = bindings.where(F.col("column_name").isNull()).select(FILE, "role").limit(20).collect()
-    if missing:
-        raise ValueError(f"no header column matches the keywords of: {[(r[0], r[1]) for r in missing]}")
-
-
 def bind_by_keywords(names: Sequence[str], roles: Mapping[str, Sequence[str]] = DEFAULT_ROLES) -> dict[str, str]:
     """Role to the first name (in order) whose lower-case form contains every
     lower-cased keyword of the role; raises when a role has no match."""

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyrank.operators.layout import refuse_used_output
 from tallyrank.operators.aggregate import count_by
 from tallyrank.operators.clean import STATE, VACCINE, clean_pairs
 from tallyrank.plans.rankings import GROUP_COL, ITEM_COL, TOP_N, ranked_top
@@ -68,6 +69,8 @@ def run_to_table(aggregate: DataFrame, table: str, checkpoint: str, name: str |
     checkpoint to pick up files that landed since.
     """
 
+    refuse_used_output(aggregate.sparkSession, table, checkpoint)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table}/{BATCH}={batch_id}")
 

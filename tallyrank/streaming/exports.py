@@ -24,9 +24,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyrank.operators.clean import STATE, VACCINE
-from tallyrank.operators.layout import broadcast_if_small
+from tallyrank.operators.layout import broadcast_if_small, refuse_used_output
 from tallyrank.plans.rankings import TOP_N, ranked_top, vaccine_counts
-from tallyrank.sources.exports import CSV_DIALECT, FILE, first_lines, header_columns
+from tallyrank.sources.exports import CSV_DIALECT, FILE, first_lines, header_columns, layouts
 from tallyrank.streaming.counts import MAX_FILE_AGE
 
 BATCH = "batch_id"
@@ -51,11 +51,17 @@ def read_export_stream(
 
 def realign(batch: DataFrame, layout: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The named columns of a batch read positionally with ``layout``, each taken
-    from the position its name has in the row's own file header."""
+    from the position its name has in the row's own file header.
+
+    Raises when a file's header has other names than ``layout``.
+    """
     files = [unquote(r[0]) for r in batch.select(FILE).distinct().collect()]
     if not files:
         return batch.select(*[F.lit(None).cast("string").alias(c) for c in columns]).limit(0)
     headers = header_columns(first_lines(batch.sparkSession, files, checkpoint=False))
+    other = [found.first_file for found in layouts(headers) if set(found.names) != set(layout)]
+    if other:
+        raise ValueError(f"export files whose header names differ from the stream's layout: {other[:20]}")
     positions = headers.groupBy(FILE).agg(
         *[F.min(F.when(F.col("column_name") == F.lit(c), F.col("position"))).alias(f"_p{i}") for i, c in enumerate(columns)]
     )
@@ -75,6 +81,8 @@ def run_export_counts(
 ) -> StreamingQuery:
     """Processes every file available now into per-batch pair counts under ``out``."""
 
+    refuse_used_output(stream.sparkSession, out, checkpoint)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = realign(batch, layout, [state_col, label_col])
         counts = vaccine_counts(rows, profile, state_col, label_col)

@@ -157,3 +157,18 @@ def test_header_manifest_skips_the_header_pass(spark, dirty):
     found = runs.Exports(spark, dirty)
     cols = ["id", "residence_uf", "vacina_nome"]
     assert sorted(map(tuple, given.columns(cols).collect()), key=str) == sorted(map(tuple, found.columns(cols).collect()), key=str)
+
+
+def test_delimited_ranking_of_a_small_file(spark, scratch):
+    # A made-up export file with a truncated last record.
+    lines = [
+        '"id";"residence_uf";"vacina_nome"',
+        *['"1";"sp";"COVID-19 LIRA-RNA - MAKER"'] * 3,
+        *['"2";"SP";"covid-19 ALFA"'] * 2,
+        '"3";"SP";"BETA - X - Y"', '"4";"SP";"AETA"', '"5";"SP";""', '"6";"RJ"',
+    ]
+    os.makedirs(scratch)
+    with open(f"{scratch}/a.csv", "w") as f:
+        f.write("\n".join(lines))
+    got = [tuple(r) for r in runs.top_vaccines_delimited(runs.Exports(spark, scratch)).collect()]
+    assert got == [("SP", "LIRA-RNA", 3), ("SP", "ALFA", 2), ("SP", "AETA", 1)]

@@ -146,27 +146,6 @@ def test_approx_top_items_exact_when_small(spark, counts):
     assert approx[("BA", "B")] == 6 and approx[("XX", "A")] == 9 and approx[("RJ", "A")] == 4
 
 
-def test_column_by_keywords_cases():
-    from tallyrank.operators import column_by_keywords
-
-    assert column_by_keywords(["id", "Residence_UF", "clinic_uf"], ["uf"]) == "Residence_UF"
-    assert column_by_keywords(["id", "manufacturer", "state_uf"], ["uf"]) == "manufacturer"
-    assert column_by_keywords(["id", "residence_uf", "clinic_uf"], ["clinic", "uf"]) == "clinic_uf"
-    assert column_by_keywords(["id", "state_uf"], ["UF"]) == "state_uf"
-    assert column_by_keywords(["id", "x.uf"], ["uf"]) == "x.uf"
-    with pytest.raises(ValueError):
-        column_by_keywords(["id", "state"], ["uf"])
-    assert column_by_keywords(["id", "state"], ["uf"], fallback_first=True) == "id"
-
-
-def test_select_by_keywords_handles_dotted_names(spark):
-    from tallyrank.operators import select_by_keywords
-
-    df = spark.createDataFrame([("1", "sp", "ALFA")], "`id` string, `x.uf` string, `vacina_nome` string")
-    out = select_by_keywords(df, {"state": ["uf"], "label": ["vacina_nome"]})
-    assert out.columns == ["state", "label"] and tuple(out.first()) == ("sp", "ALFA")
-
-
 def test_top_items_presets(spark):
     from tallyrank.plans.rankings import top_items
 

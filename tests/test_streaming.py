@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of
@@ -85,3 +86,24 @@ def test_rerun_without_new_files_changes_nothing(spark, scratch):
         streams.run_to_table(streams.pair_counts(stream), table, ck).awaitTermination()
     got = streams.ranked_from_table(spark, table).toPandas()
     assert rows_of(got) == rows_of(rankings.top_vaccines_ranked(batch(spark, first + second)).toPandas())
+
+
+def test_export_stream_refuses_other_headers_and_used_output(spark, scratch):
+    # Made-up export files.
+    landing, out = f"{scratch}/landing", f"{scratch}/counts"
+    os.makedirs(landing)
+    layout = ["residence_uf", "vacina_nome"]
+
+    def run(checkpoint):
+        stream = export_streams.read_export_stream(spark, landing, layout)
+        export_streams.run_export_counts(stream, layout, *layout, out, checkpoint).awaitTermination()
+
+    with open(f"{landing}/a.csv", "w") as f:
+        f.write('"residence_uf";"vacina_nome"\n"SP";"BETA"')
+    run(f"{scratch}/first")
+    with pytest.raises(ValueError, match="results already"):
+        run(f"{scratch}/second")
+    with open(f"{landing}/b.csv", "w") as f:
+        f.write('"residence_uf";"vaccine"\n"SP";"BETA"')
+    with pytest.raises(Exception, match="header names differ"):
+        run(f"{scratch}/first")
