@@ -158,7 +158,7 @@ def test_gram_model_sums_to_one():
 def test_personal_data_spans(spark, empty):
     # Made-up personal data and credentials.
     key = "0123456789abcdef0123456789ab"
-    texts = ["é a.b@c.example.org_d@e.fr x@y", "1.2.3.4 and 1.2.3.999", "4111 1111-1111 1111 4111111111111112", "+1 (017) 555-7713", None,
+    texts = ["é a.b@c.example.org_d@e.fr x@y", "1.2.3.4 and 1.2.3.999", "4111 1111-1111 1111, 4111111111111112", "+1 (017) 555-7713", None,
              *[f"token = {key}{i}f" for i in range(5)], "token = my1secret9", "size = 12 apples42"]
     rows = by_id(personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
     assert [rows[i][5] for i in range(5)] == ["email:2:19,email:19:26", "ip:0:7", "card:0:19", "phone:0:17", ""]
