@@ -22,3 +22,24 @@ def latest_per_key(df: DataFrame, key: str, version: str, tiebreak: Sequence[str
         tiebreak = [c for c in df.columns if c not in (key, version)]
     w = Window.partitionBy(col(key)).orderBy(col(version).desc(), *[col(c).asc_nulls_first() for c in tiebreak])
     return df.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") == 1).drop("_pos")
+
+
+def latest_values(df: DataFrame, key: str, version: str, columns: Sequence[str]) -> DataFrame:
+    """``key`` and ``columns`` of the rows that :func:`latest_per_key` keeps.
+
+    Only these columns are shuffled. Whole rows are compared for those keys alone
+    whose newest rows differ in ``columns``.
+    """
+    values = F.struct(*[col(c) for c in columns])
+    newest = (
+        df.select(col(key), col(version), values.alias("_values"))
+        .repartition(col(key))
+        .groupBy(col(key), col(version))
+        .agg(F.min("_values").alias("_least"), F.max("_values").alias("_most"))
+        .groupBy(col(key))
+        .agg(F.max(F.struct(col(version), "_least", "_most")).alias("_newest"))
+    )
+    agree = F.col("_newest._least").eqNullSafe(F.col("_newest._most"))
+    tied = newest.where(~agree).select(col(key).alias("_key"))
+    rest = latest_per_key(df.join(tied, col(key).eqNullSafe(F.col("_key")), "left_semi"), key, version)
+    return newest.where(agree).select(col(key), "_newest._least.*").unionByName(rest.select(col(key), *[col(c) for c in columns]))

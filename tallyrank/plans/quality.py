@@ -112,14 +112,17 @@ def duplicate_load_report(doses: DataFrame, system: str = "source_system", key:
     """Per feeding system: rows, rows that exactly repeat another row, and record
     ids sent in more than one version.
 
-    Rows are partitioned once by (system, record id); counting identical rows and
-    then versions per record both reuse that partitioning, so the table is
-    shuffled once and only a few rows per system and task follow.
+    A row goes into the shuffle as its system, record id and a 128-bit hash of all
+    its columns. Rows are partitioned once by (system, record id); counting
+    identical rows and then versions per record both reuse that partitioning.
     """
-    cols = [col(c) for c in doses.columns]
+    # Hashing skips nulls, so the null flags tell in which column a value stands.
+    values = [col(c) for c in doses.columns] + [col(c).isNull() for c in doses.columns]
+    digest = F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
     distinct_rows = (
-        doses.repartition(col(system), col(key))
-        .groupBy(*cols)
+        doses.select(col(system), col(key), digest.alias("_row"))
+        .repartition(col(system), col(key))
+        .groupBy(col(system), col(key), "_row")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     per_record = distinct_rows.groupBy(col(system), col(key)).agg(

@@ -9,7 +9,7 @@ from tallyrank.functions.dates import parse_day
 from tallyrank.operators.aggregate import count_by
 from tallyrank.functions.labels import label_regex
 from tallyrank.operators.clean import STATE, VACCINE, col
-from tallyrank.operators.dedup import latest_per_key
+from tallyrank.operators.dedup import latest_values
 from tallyrank.plans.rankings import GROUP_COL
 
 
@@ -69,7 +69,7 @@ def patient_dose_intervals(doses: DataFrame, patient: str = "patient_key", day:
     with a parseable application day. The window and the final aggregate share
     one partitioning by patient, and a patient holds only a few doses.
     """
-    current = latest_per_key(doses, "record_id", "ingested_at")
+    current = latest_values(doses, "record_id", "ingested_at", [patient, day])
     dated = current.select(col(patient), "record_id", parse_day(col(day)).alias("applied_on")).where(
         F.col("applied_on").isNotNull()
     )
@@ -94,7 +94,7 @@ def second_dose_share_by_state(
     (earliest day, then smallest record id); null when that dose has no state.
     Patients are aggregated per key, then states; no window is needed.
     """
-    current = latest_per_key(doses, "record_id", "ingested_at")
+    current = latest_values(doses, "record_id", "ingested_at", [patient, group, day])
     dated = current.select(
         col(patient), "record_id", F.upper(col(group)).alias(STATE), parse_day(col(day)).alias("applied_on")
     ).where(F.col("applied_on").isNotNull())

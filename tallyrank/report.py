@@ -2,8 +2,9 @@
 
 Binds the state and label columns by keyword, reads only those two columns,
 counts (state, vaccine) pairs under all three cleaning profiles in a single
-scan, and derives the three top-N rankings, each state's leader (the twenty
-largest) and the leaders' regional shares. Run it from the command line::
+scan, stores these counts, and derives from them the three top-N rankings, each
+state's leader (the twenty largest) and the leaders' regional shares. Run it from
+the command line::
 
     python -m tallyrank.report EXPORTS_PATH [--out FOLDER] [--top N]
 
@@ -23,14 +24,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.operators.clean import PROFILE, STATE, VACCINE
-from tallyrank.operators.layout import collect_result
+from tallyrank.operators.layout import scratch_path, write_table
 from tallyrank.plans.exports import Exports
 from tallyrank.plans.profiles import profile_top
 from tallyrank.plans.rankings import TOP_N, profile_counts
 from tallyrank.plans.reports import REGION, leader_share_by_region, state_leaders_top
 from tallyrank.sources.exports import FILE
 
-SECTIONS = ("ranking", "leaders", "region_shares")
+# The report's sections, and the columns that order each of them when printed.
+SECTIONS = {
+    "ranking": (PROFILE, STATE, "rank", VACCINE),
+    "leaders": ("-count", STATE),
+    "region_shares": ("-count", REGION),
+}
 
 
 @dataclass
@@ -43,14 +49,15 @@ class StageTimes:
         return sum(self.seconds.values())
 
 
-def build_report(
-    spark: SparkSession, path: str | Sequence[str], n: int = TOP_N, file_order: str = FILE
-) -> dict[str, DataFrame]:
-    """Every report section as a lazy DataFrame."""
-    exports = Exports(spark, path, file_order)
+def pair_counts(exports: Exports) -> DataFrame:
+    """Doses per (profile, state, vaccine) of every record, from one scan."""
     names = exports.names()
     rows = exports.columns([names["state"], names["label"]])
-    counts = profile_counts(rows, group=names["state"], item=names["label"])
+    return profile_counts(rows, group=names["state"], item=names["label"])
+
+
+def sections_of(counts: DataFrame, n: int = TOP_N) -> dict[str, DataFrame]:
+    """Every report section, derived from the counts of :func:`pair_counts`."""
     regex_counts = counts.where(F.col(PROFILE) == "regex").drop(PROFILE)
     ranking = profile_top(counts, n).select(PROFILE, STATE, VACCINE, "count", F.col("rank").cast("bigint"))
     return {
@@ -66,37 +73,39 @@ REPORT_SCHEMA = (
 )
 
 
-def report_table(spark: SparkSession, results: dict[str, object], times: StageTimes) -> DataFrame:
+def report_table(spark: SparkSession, results: dict[str, DataFrame], times: StageTimes) -> DataFrame:
     """A finished run as one long table: its sections plus a ``timing`` section
     with the seconds of each stage (stage name in ``state``) and the total."""
-    rows = []
-    for rec in results["ranking"].itertuples(index=False):
-        rows.append(("ranking", rec.profile, rec.state, rec.vaccine, None, int(rec.count), int(rec.rank), None, None))
-    for rec in results["leaders"].itertuples(index=False):
-        rows.append(("leaders", "regex", rec.state, rec.vaccine, rec.region, int(rec.count), 1, None, None))
-    for rec in results["region_shares"].itertuples(index=False):
-        rows.append(("region_shares", "regex", None, None, rec.region, int(rec.count), None, float(rec.share_pct), None))
-    for stage, secs in list(times.seconds.items()) + [("total", times.total())]:
-        rows.append(("timing", None, stage, None, None, None, None, None, float(secs)))
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+    stages = [*times.seconds.items(), ("total", times.total())]
+    table = spark.createDataFrame([("timing", stage, secs) for stage, secs in stages], "section string, state string, seconds double")
+    for name in SECTIONS:
+        rows = results[name].withColumn("section", F.lit(name))
+        if name != "ranking":
+            rows = rows.withColumn(PROFILE, F.lit("regex"))
+        if name == "leaders":
+            rows = rows.drop("label").withColumn("rank", F.lit(1))
+        table = table.unionByName(rows, allowMissingColumns=True)
+    columns = [c.strip().split() for c in REPORT_SCHEMA.split(",")]
+    return table.select(*[F.col(c).cast(kind) for c, kind in columns])
 
 
 def run(
     spark: SparkSession, path: str | Sequence[str], out: str | None = None, n: int = TOP_N, file_order: str = FILE
-) -> tuple[dict[str, object], StageTimes]:
-    """Runs the report, timing its stages; returns pandas sections and the times."""
+) -> tuple[dict[str, DataFrame], StageTimes]:
+    """Runs the report, timing its stages; returns the written sections and the times.
+
+    The text is read once for the counts (and once for the headers); sections are
+    written to ``out``, or to the shared checkpoint folder without it.
+    """
     times = StageTimes()
     t = time.perf_counter()
-    sections = build_report(spark, path, n, file_order)
+    counts = write_table(pair_counts(Exports(spark, path, file_order)), scratch_path(spark, "report-counts"))
     times.seconds["read"] = time.perf_counter() - t
-    results: dict[str, object] = {}
-    for name in SECTIONS:
+    folder = out.rstrip("/") if out else scratch_path(spark, "report")
+    results: dict[str, DataFrame] = {}
+    for name, section in sections_of(counts, n).items():
         t = time.perf_counter()
-        df = sections[name]
-        if out:
-            df.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/{name}")
-            df = spark.read.parquet(f"{out.rstrip('/')}/{name}")
-        results[name] = collect_result(df)
+        results[name] = write_table(section, f"{folder}/{name}")
         times.seconds[name] = time.perf_counter() - t
     return results, times
 
@@ -109,9 +118,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("vaccination-report").getOrCreate()
     results, times = run(spark, args.path, args.out, args.top)
-    for name in SECTIONS:
+    for name, order in SECTIONS.items():
+        keys = [F.desc(c[1:]) if c.startswith("-") else F.col(c) for c in order]
         print(f"\n[{name}]")
-        print(results[name].head(10).to_string(index=False))
+        print(results[name].orderBy(*keys).limit(10).toPandas().to_string(index=False))
     print("\nstage       seconds")
     for stage, secs in times.seconds.items():
         print(f"{stage:<12}{secs:8.2f}")

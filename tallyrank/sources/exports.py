@@ -470,28 +470,23 @@ def drop_truncated_records(records: DataFrame, bindings: DataFrame, roles: Seque
     return records.join(broadcast_if_small(need), FILE, "inner").where(F.col("n_fields") >= F.col("_need")).drop("_need")
 
 
-def record_width_report(records: DataFrame, headers: DataFrame, bindings: DataFrame) -> DataFrame:
+def record_width_report(spark: SparkSession, path: str | Sequence[str], headers: DataFrame, bindings: DataFrame) -> DataFrame:
     """Per file: header width and counts of records, short, long and unusable lines.
 
-    Unusable lines are those :func:`drop_truncated_records` skips. Records are
-    counted with a map-side combine, so only a few rows per file and task are
-    shuffled.
+    Unusable lines are those :func:`drop_truncated_records` skips. Lines are first
+    counted per file and number of fields, so only these counts are shuffled. The
+    header line is in none of the last three counts, as it is as wide as itself.
     """
     widths = headers.groupBy(FILE).agg(F.count(F.lit(1)).cast("int").alias("n_columns"))
     need = bindings.groupBy(FILE).agg((F.max("position") + 1).alias("_need"))
     extra = [c for c in headers.columns if c not in (FILE, "position", "column_name")]
     files = headers.select(FILE, *[col(c) for c in extra]).distinct().join(widths, FILE).join(need, FILE)
-    tagged = records.join(broadcast_if_small(files.select(FILE, "n_columns", "_need")), FILE)
-    counts = tagged.groupBy(FILE).agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.count_if(F.col("n_fields") < F.col("n_columns")).alias("n_short"),
-        F.count_if(F.col("n_fields") > F.col("n_columns")).alias("n_long"),
-        F.count_if(F.col("n_fields") < F.col("_need")).alias("n_unusable"),
-    )
-    out = files.join(counts, FILE, "left")
-    return out.select(
-        FILE,
-        *[col(c) for c in extra],
-        "n_columns",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_records", "n_short", "n_long", "n_unusable")],
+    lines = _split_rows(spark, path).select(FILE, field_count(F.col("line")).alias("n_fields"))
+    tagged = files.join(lines.groupBy(FILE, "n_fields").agg(F.count(F.lit(1)).alias("_n")), FILE)
+    lines_where = lambda test: F.sum(F.when(test, F.col("_n")).otherwise(0)).cast("bigint")
+    return tagged.groupBy(FILE, *[col(c) for c in extra], "n_columns").agg(
+        (F.sum("_n") - 1).cast("bigint").alias("n_records"),
+        lines_where(F.col("n_fields") < F.col("n_columns")).alias("n_short"),
+        lines_where(F.col("n_fields") > F.col("n_columns")).alias("n_long"),
+        lines_where(F.col("n_fields") < F.col("_need")).alias("n_unusable"),
     )

@@ -162,3 +162,22 @@ def test_format_measure(spark):
 
     df = spark.createDataFrame([(2.25,), (12.0,)], "s double")
     assert [r[0] for r in df.select(format_measure(F.col("s"), "%.1fs")).collect()] == ["2.3s", "12.0s"]
+
+
+def test_collect_result_refuses_large_tables(spark):
+    from tallyrank.operators.layout import collect_result
+
+    assert len(collect_result(spark.range(5), max_rows=5)) == 5
+    with pytest.raises(ValueError, match="more than 4 rows"):
+        collect_result(spark.range(5), max_rows=4)
+
+
+def test_latest_values_equal_those_of_the_latest_rows(spark):
+    from tallyrank.operators.dedup import latest_per_key, latest_values
+
+    rows = [("a", 1, "x", "p"), ("a", 2, "y", "q"), ("a", 2, "z", "o"), ("b", 1, None, "p"), ("b", None, "w", "p"), (None, 3, "v", "p"), (None, 3, "u", None), ("c", 1, "x", "p"), ("c", 1, "x", "p")]
+    df = spark.createDataFrame(rows, "k string, t int, v string, first string").select("k", "t", "first", "v")
+    want = latest_per_key(df, "k", "t").select("k", "v")
+    got = latest_values(df, "k", "t", ["v"])
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert ("a", "z") in map(tuple, got.collect()) and (None, "u") in map(tuple, got.collect())

@@ -56,6 +56,20 @@ def test_csv_ranking_reads_only_bound_columns(spark, scratch):
     assert [tuple(r) for r in df.collect()] == [("RJ", "BETA", 1, 1), ("SP", "ALFA ", 1, 1)]
 
 
+def test_width_report_stays_in_the_jvm(spark, scratch):
+    os.makedirs(scratch, exist_ok=True)
+    with open(os.path.join(scratch, "a.csv"), "w", encoding="utf-8") as f:
+        f.write("id;residence_uf;vacina_nome\n1;SP\n2;RJ;BETA;x\n3;RJ;BETA")
+    df = runs.width_report(runs.Exports(spark, scratch))
+    assert "InPandas" not in final_plan(df)
+    assert [tuple(r)[1:] for r in df.collect()] == [(3, 3, 1, 1, 1)]
+
+
+def test_patient_series_read_only_their_columns(spark, sf001):
+    plan = final_plan(jobs.patient_dose_intervals(spark, sf001))
+    assert "ReadSchema: struct<record_id:string,patient_key:string,applied_date:string,ingested_at:" in plan
+
+
 def test_dominant_facility_is_combined_before_the_shuffle(spark, sf001):
     import re
 
