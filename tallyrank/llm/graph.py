@@ -22,12 +22,17 @@ def components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
     def keep(df: DataFrame) -> DataFrame:
         return write_table(df.distinct(), scratch_path(spark, "edges"))
 
-    def size(df: DataFrame) -> tuple:
-        return tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+    def all_stars(df: DataFrame) -> bool:
+        """Whether each larger end has one edge and is no smaller end, so nothing is left to merge."""
+        ends = df.select(F.col("a").alias("n"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+        ends = ends.unionByName(df.select(F.col("b").alias("n"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+        mixed = ends.groupBy("n").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 and up > 0")
+        return mixed.isEmpty()
 
     now = keep(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
-    state = size(now)
     for _ in range(max_rounds):
+        if all_stars(now):
+            break
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy(F.col("a").alias("n")).agg(F.min("b").alias("m"))
         large = both.join(least, F.col("a") == F.col("n")).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
@@ -35,9 +40,6 @@ def components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
         least = large.groupBy(F.col("a").alias("n")).agg(F.min("b").alias("m"))
         small = large.join(least, F.col("a") == F.col("n")).where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         now = keep(small.unionByName(least.select(F.col("n").alias("a"), F.col("m").alias("b"))))
-        before, state = state, size(now)
-        if state == before:
-            break
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     stars = now.select(F.col("a").alias("id"), F.col("b").alias("component"))
