@@ -1,9 +1,9 @@
 """Repeated byte strings, found by merging Burrows-Wheeler transforms.
 
 Every shard of texts has a transform of its own. To merge them, an interleaving of their
-rows is refined: after k passes it orders all rows by their first k bytes, though no
-suffix is ever compared or sorted again. Rows that are still together after 100 passes have a
-common prefix of 100 bytes; such an interval is a string that occurs several times.
+rows is refined: after k passes it orders all rows by their first k * STEP bytes, though no
+suffix is ever compared or sorted again. Rows that are still together when 100 bytes are
+reached have that prefix in common; such an interval is a string that occurs several times.
 """
 
 from __future__ import annotations
@@ -23,10 +23,15 @@ LENGTH = 100
 STRINGS = Windows("byte", LENGTH, 32, within=True)
 #: Transforms that one merge takes in.
 PARTS = 2
+#: Bytes that one pass of a merge takes in; the transforms hold as many for each row. Divides LENGTH.
+STEP = 5
 
 
 def transform(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Suffix order and Burrows-Wheeler transform of texts that end in a zero each; bytes count from 1."""
+    """Suffix order and Burrows-Wheeler transform of texts that end in a zero each; bytes count from 1.
+
+    The transform holds the STEP symbols before each suffix, packed into one number.
+    """
     symbols = np.frombuffer(b"\0".join([*texts, b""]), dtype=np.uint8)
     ends = np.cumsum([len(t) + 1 for t in texts]) - 1
     symbols = symbols + np.uint8(1)  # UTF-8 never holds the byte 255
@@ -36,28 +41,42 @@ def transform(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     rank[symbols > 0] += len(ends)
     left = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(symbols))
     while True:
-        ahead = np.where(left >= done, rank[np.minimum(np.arange(len(rank)) + done, len(rank) - 1)], 0)
+        ahead = np.zeros_like(rank)
+        ahead[:-done] = rank[done:]
+        ahead[left < done] = 0
         keys = rank * (rank.max() + 1) + ahead
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         new = np.concatenate([[0], np.cumsum(np.diff(keys[order]) != 0)])
         rank[order] = new
         done *= 2
         if new[-1] == len(new) - 1:
-            return order, symbols[order - 1]
+            before = np.zeros(len(symbols), dtype=np.int64)
+            for k in range(STEP, 0, -1):
+                before = before << 8 | np.roll(symbols, k)
+            return order, before[order]
 
 
 def merge(columns: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleaving of the shards' rows by their first ``depth`` symbols, and the group of equal ones that each row is in."""
+    """Interleaving of the shards' rows by their first ``depth`` symbols, and the group of equal ones that each row is in.
+
+    ``depth`` is a multiple of STEP. Rows that reach past the end of their text have no meaningful group.
+    """
     source = np.repeat(np.arange(len(columns), dtype=np.uint8), [len(c) for c in columns])
+    steps, ranks, counts = np.unique(np.concatenate(columns), return_inverse=True, return_counts=True)
+    ranks = ranks.astype(np.uint16 if len(steps) <= 1 << 16 else np.int32)  # two bytes sort in linear time
+    columns = np.split(ranks, np.cumsum([len(c) for c in columns])[:-1])
+    starts = np.cumsum(counts) - counts
     group = np.zeros(len(source), dtype=np.int32)
-    last = np.empty(len(source), dtype=np.uint8)
-    for _ in range(depth):
+    last = np.empty_like(ranks)
+    new = np.empty(len(source), dtype=bool)
+    for _ in range(depth // STEP):
         for k, column in enumerate(columns):
             last[source == k] = column
         order = np.argsort(last, kind="stable")
-        symbol, old = last[order], group[order]
-        group[0] = 0
-        np.cumsum((symbol[1:] != symbol[:-1]) | (old[1:] != old[:-1]), out=group[1:])
+        old = group[order]
+        np.not_equal(old[1:], old[:-1], out=new[1:])
+        new[starts] = True
+        np.cumsum(new, out=group)
         source = source[order]
     return source, group
 

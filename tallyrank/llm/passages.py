@@ -25,7 +25,7 @@ from tallyrank.llm.blocks import Block, RangeHash, blocks, mix
 from tallyrank.operators.layout import scratch_path, write_table
 
 #: Segments that one call of ``match`` gets, about.
-SHARD = 4000
+SHARD = 1000
 #: Anchors with more different segments than this are settled by window hashes.
 CROWD = 1000
 
