@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyrank.operators.clean import clean_pairs
 from tallyrank.operators.clean import null_na_tokens as null_tokens_to_null
 from tallyrank.operators.layout import scratch_path, write_table
-from tallyrank.plans import profiles, quality, rankings, reports, series, timings
+from tallyrank.plans import history, profiles, quality, rankings, reports, series, timings
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -296,9 +296,34 @@ def duplicate_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_load_report(_doses(spark, tables_dir))
 
 
+def vaccinated_patients_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients and doses by state, age decade and sex, with every subtotal."""
+    return history.vaccinated_patients_by_group(_doses(spark, tables_dir))
+
+
+def vaccine_sequence_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders in which patients received vaccines, with the patients of each."""
+    return history.vaccine_sequence_counts(_doses(spark, tables_dir))
+
+
+def leader_changes_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each state's first leading vaccine and every later takeover."""
+    return history.leader_changes_by_state(_doses(spark, tables_dir))
+
+
+def record_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Old and new value of every column that a re-sent record changed."""
+    return history.record_corrections(_doses(spark, tables_dir))
+
+
 # Run timings ----------------------------------------------------------------
 
 
+def spark_speedup_by_input_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many times faster Spark is than each other engine, by input size."""
+    return timings.spark_speedup_by_input_size(_timings(spark, tables_dir))
+
+
 def stage_timing_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Engines side by side per run and stage, with each stage's winner."""
     return timings.stage_timing_comparison(_timings(spark, tables_dir))

@@ -16,6 +16,8 @@ ENGINES: tuple[str, ...] = ("spark", "pandas", "python")
 # Stage label and the timing column it reads, in report order.
 STAGES: tuple[tuple[str, str], ...] = (("Read", "read_s"), ("Transform", "transform_s"), ("Aggregate", "aggregate_s"))
 TOTAL = "Total"
+# Input sizes, in bytes, up to which an engine is recommended.
+SIZE_LIMITS: tuple[int, ...] = (2_684_354_560, 5_368_709_120, 10_737_418_240)
 
 
 def stage_seconds_long(timings: DataFrame) -> DataFrame:
@@ -69,3 +71,21 @@ def run_winner_counts(comparison: DataFrame, min_engines: int = 2) -> DataFrame:
     present = sum(F.col(e).isNotNull().cast("int") for e in ENGINES)
     compared = comparison.where(present >= F.lit(min_engines))
     return compared.groupBy("stage", "winner").agg(F.count(F.lit(1)).alias("wins")).orderBy("stage", "winner")
+
+
+def spark_speedup_by_input_size(timings: DataFrame) -> DataFrame:
+    """How many times faster Spark is than each other engine, by the input size's limit.
+
+    Only runs that both engines measured count. ``size_limit`` is null above the largest limit;
+    ``speedup`` is the median over the runs, below 1 where Spark is slower.
+    """
+    once = timings.groupBy("run_id", "engine").agg(*[F.max(c).alias(c) for _, c in STAGES], F.max("input_bytes").alias("input_bytes"))
+    totals = once.select("run_id", "engine", "input_bytes", stage_total([F.col(c) for _, c in STAGES]).alias("total"))
+    spark = totals.where((F.col("engine") == "spark") & (F.col("total") > 0)).select("run_id", "input_bytes", F.col("total").alias("spark_total"))
+    others = totals.where(F.col("engine").isin(*[e for e in ENGINES if e != "spark"])).select("run_id", "engine", "total")
+    limit = F.coalesce(*[F.when(F.col("input_bytes") <= size, F.lit(size)) for size in SIZE_LIMITS]).cast("bigint")
+    return others.join(spark, "run_id").groupBy("engine", limit.alias("size_limit")).agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(F.col("spark_total") < F.col("total")).alias("spark_wins"),
+        F.median(F.col("total") / F.col("spark_total")).alias("speedup"),
+    )
