@@ -109,7 +109,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     the remaining bytes. A null text is empty. Rows without a doc_id keep all their bytes and take
     none from others; of different texts with one id, the order of their hashes decides.
     """
-    found = repeated(marked(docs), STRINGS, match)
+    found = repeated(marked(docs), STRINGS, match, shard=1000)  # short arrays stay in cache while merging
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

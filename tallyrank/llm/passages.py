@@ -24,8 +24,6 @@ from pyspark.sql.window import Window
 from tallyrank.llm.blocks import Block, RangeHash, blocks, mix
 from tallyrank.operators.layout import scratch_path, write_table
 
-#: Segments that one call of ``match`` gets, about.
-SHARD = 1000
 #: Anchors with more different segments than this are settled by window hashes.
 CROWD = 1000
 
@@ -155,11 +153,11 @@ def _contents(docs: DataFrame, wanted: DataFrame, w: Windows) -> DataFrame:
     return texts.mapInArrow(run, f"anchor long, {PLACE}, content binary, hash long")
 
 
-def repeated(docs: DataFrame, w: Windows, match: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+def repeated(docs: DataFrame, w: Windows, match: Callable[[pd.DataFrame], pd.DataFrame], shard: int = 4000) -> DataFrame:
     """Windows that also start earlier in the corpus: (doc_id, mark, start, n), n windows in a row.
 
     ``docs`` has doc_id, mark and text; earlier means a smaller doc_id or, if ``w.within``, the same
-    and an earlier start. ``match`` gets segments as (doc_id, mark, start, n, content) and returns
+    and an earlier start. ``match`` gets about ``shard`` segments a call, as (doc_id, mark, start, n, content) and returns
     those of their windows that start earlier in another of them, as (doc_id, mark, start, n).
     """
     spark = docs.sparkSession
@@ -177,7 +175,7 @@ def repeated(docs: DataFrame, w: Windows, match: Callable[[pd.DataFrame], pd.Dat
     sizes = found.where("open").groupBy("anchor").agg(F.count("*").alias("size"))
     wanted = found.where("open").join(sizes, "anchor").withColumn("crowded", F.col("size") > CROWD)
     held = write_table(_contents(docs, wanted, w), scratch_path(spark, "contents"))
-    parts = max(1, held.where("content is not null").count() // SHARD)
+    parts = max(1, held.where("content is not null").count() // shard)
     matched = held.where("content is not null").withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(parts))).groupBy("shard").applyInPandas(match, PLACE)
 
     single = held.where("hash is not null")
