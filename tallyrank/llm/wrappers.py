@@ -98,10 +98,10 @@ def is_main(name: str) -> bool | None:
 
 
 def infer(streams: pd.DataFrame) -> pd.DataFrame:
-    """The wrapper of one host: for each distinct stream, the slot of each of its groups and whether it is main text.
+    """The wrapper of one host: for each distinct stream, the slot of each name in its groups and what the elements say of it.
 
-    A slot is (id, group). Each stream is aligned with the wrapper so far; groups on one side only
-    become optional slots of it.
+    A group in the wrapper is (slot of its first name, group). Each stream is aligned with the wrapper
+    so far; groups on one side only become optional slots of it.
     """
     wrapper: list[tuple[int, str]] = []
     new, out = 0, []
@@ -113,59 +113,67 @@ def infer(streams: pd.DataFrame) -> pd.DataFrame:
             if kind == "equal":
                 slots += [i for i, _ in wrapper[a:b]]
             else:
-                fresh = [(new + k, g) for k, g in enumerate(groups[c:d])]
-                new += len(fresh)
-                merged += fresh
-                slots += [i for i, _ in fresh]
+                for group in groups[c:d]:
+                    merged.append((new, group))
+                    slots.append(new)
+                    new += len(group.split(" "))
         wrapper = merged
-        main = [is_main(g.split(" ")[0]) for g in groups]
+        names = [(slot + k, name) for slot, group in zip(slots, groups) for k, name in enumerate(group.split(" "))]
+        main = [is_main(name) for _, name in names]
         if any(main):  # the page names its article, so nothing else is main text
             main = [bool(m) for m in main]
-        out.append((host, stream, slots, main))
+        out.append((host, stream, [slot for slot, _ in names], main))
     return pd.DataFrame(out, columns=["host", "stream", "slots", "main"])
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    """(page_id, url, host, stream, texts): the folded stream of each page and the texts of its groups."""
+    """(page_id, url, host, stream, texts, places): the folded stream of each page, its texts, and the place of each text among the names of the stream."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                streams, texts = [], []
+                streams, texts, places = [], [], []
                 for page in part.column(3).to_pylist():
                     blocks = page_blocks(page or "")
-                    groups, i, own = fold([n for n, _ in blocks]), 0, []
-                    for _, n in groups:
-                        own.append("\n".join(t for _, t in blocks[i : i + n]))
-                        i += n
+                    groups, first, own = fold([n for n, _ in blocks]), 0, []
+                    for group, n in groups:
+                        size = len(group.split(" "))
+                        own += [first + k % size for k in range(n)]
+                        first += size
                     streams.append("\n".join(g for g, _ in groups))
-                    texts.append(own)
-                yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(streams, pa.string()), pa.array(texts, pa.list_(pa.string()))], ["page_id", "url", "host", "stream", "texts"])
+                    texts.append([t for _, t in blocks])
+                    places.append(own)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:3], pa.array(streams, pa.string()), pa.array(texts, pa.list_(pa.string())), pa.array(places, pa.list_(pa.int32()))],
+                    ["page_id", "url", "host", "stream", "texts", "places"])
 
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/:?#]*)", 1)), F.lit(""))
-    return pages.select("page_id", "url", host.alias("host"), "html").mapInArrow(run, "page_id long, url string, host string, stream string, texts array<string>")
+    return pages.select("page_id", "url", host.alias("host"), "html").mapInArrow(run, "page_id long, url string, host string, stream string, texts array<string>, places array<int>")
 
 
 def main_text(pages: DataFrame, changing: float = 0.5) -> DataFrame:
     """Main text of each (page_id, url, html): page_id, url, ``text`` and ``n_chars``.
 
     Blocks stand in page order, one a line, with white space folded. Where a page marks no
-    article, a slot counts as main text if its most frequent text fills at most the share
-    ``changing`` of the host's pages that have it, or if only one page does. A null or empty page
-    has an empty text. Pages without a host share one wrapper.
+    article, a slot counts as main text if its most frequent text fills at most the share ``changing``
+    of its texts on the host, or if only one page has it. A text counts once a page, and pages that
+    differ only in menus, adverts and the like count once. A null or empty page has an empty text.
+    Pages without a host share one wrapper.
     """
     spark = pages.sparkSession
     parsed = _parsed(pages)
-    streams = parsed.select("host", "stream").distinct()
+    hashes = F.transform("texts", lambda t: F.xxhash64(t)).alias("hashes")
+    seen = write_table(parsed.select("host", "stream", "places", hashes), scratch_path(spark, "page-slots"))
+    streams = seen.select("host", "stream").distinct()
     wrappers = write_table(streams.groupBy("host").applyInPandas(infer, "host string, stream string, slots array<int>, main array<boolean>"), scratch_path(spark, "wrappers"))
-    unclear = wrappers.where(F.exists("main", F.isnull))
-    texts = parsed.join(unclear, ["host", "stream"]).select("host", F.explode(F.arrays_zip("slots", "main", "texts")).alias("s")).where("s.main is null")
-    same = texts.groupBy("host", "s.slots", F.xxhash64("s.texts").alias("t")).agg(F.count("*").alias("n")).groupBy("host", "slots").agg(F.max("n").alias("most"), F.sum("n").alias("n"))
-    fixed = same.where((F.col("n") > 1) & (F.col("most") > changing * F.col("n"))).groupBy("host").agg(F.collect_set("slots").alias("fixed"))
-    known = wrappers.join(fixed, "host", "left")
+    slot = lambda place, text: F.struct(F.get("slots", place).alias("slot"), F.get("main", place).alias("main"), text.alias("text"))
+    own = F.array_distinct(F.filter(F.zip_with("places", "hashes", slot), lambda s: s.main.isNull()))
+    texts = seen.join(wrappers, ["host", "stream"]).select("host", own.alias("own")).distinct().select("host", F.explode("own").alias("s")).select("host", "s.*")
+    same = texts.groupBy("host", "slot", "main", "text").agg(F.count("*").alias("n")).groupBy("host", "slot", "main").agg(F.max("n").alias("most"), F.sum("n").alias("n"))
+    fixed = same.where((F.col("n") > 1) & (F.col("most") > changing * F.col("n"))).groupBy("host").agg(F.collect_set("slot").alias("fixed"))
     keep = F.zip_with("slots", "main", lambda s, m: F.coalesce(m, ~F.coalesce(F.array_contains(F.col("fixed"), s), F.lit(False))))
-    known = known.select("host", "stream", keep.alias("keep"))
-    kept = F.filter(F.zip_with("texts", "keep", lambda t, k: F.when(k, t)), F.isnotnull)
+    known = wrappers.join(fixed, "host", "left").select("host", "stream", keep.alias("keep"))
+    kept = F.filter(F.zip_with("texts", "places", lambda t, place: F.when(F.get("keep", place), t)), F.isnotnull)
     out = parsed.join(known, ["host", "stream"], "left").select("page_id", "url", F.concat_ws("\n", kept).alias("text"))
     return out.withColumn("n_chars", F.char_length("text").cast("long"))

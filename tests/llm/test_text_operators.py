@@ -186,3 +186,12 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     got = by_id(wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")))
     assert got[1][1:] == ("A & B\none two\nthree", 19) and got[2][1:] == ("", 0) and got[3] == (None, "", 0)
     assert "Text 2" in got[12][1] and "We use" not in got[12][1]
+
+
+def test_main_text_judges_every_block_of_a_repeated_group(spark):
+    advert, text = "<div class='ad'>Buy {0}</div>", "<p>Text {0}</p>"
+    first = "<article>" + (advert + text) * 2 + "</article>"
+    last = "<article>" + (text + advert) * 2 + "</article>"
+    rows = [(i, "http://a.example/", page.format(i)) for i, page in enumerate([first, last])]
+    got = by_id(wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")))
+    assert [got[i][1] for i in range(2)] == ["Text 0\nText 0", "Text 1\nText 1"]
