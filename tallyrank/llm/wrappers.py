@@ -3,8 +3,9 @@
 A page is a stream of text blocks, each named by the elements around it. Aligning the
 streams of a host one after another gives a union-free regular expression: blocks that
 every page has, optional ones where streams disagree, and repeated groups. Its slots are
-the places where pages of the host put text. A slot is main text by the elements around
-it, or, where these say nothing, because its text changes from page to page.
+the places where pages of the host put text. A slot is main text because its text changes
+from page to page. The elements around it are evidence: an article is believed until many
+pages repeat its text, and menus or adverts are no main text although theirs may change.
 """
 
 from __future__ import annotations
@@ -119,10 +120,7 @@ def infer(streams: pd.DataFrame) -> pd.DataFrame:
                     new += len(group.split(" "))
         wrapper = merged
         names = [(slot + k, name) for slot, group in zip(slots, groups) for k, name in enumerate(group.split(" "))]
-        main = [is_main(name) for _, name in names]
-        if any(main):  # the page names its article, so nothing else is main text
-            main = [bool(m) for m in main]
-        out.append((host, stream, [slot for slot, _ in names], main))
+        out.append((host, stream, [slot for slot, _ in names], [is_main(name) for _, name in names]))
     return pd.DataFrame(out, columns=["host", "stream", "slots", "main"])
 
 
@@ -152,13 +150,14 @@ def _parsed(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", host.alias("host"), "html").mapInArrow(run, "page_id long, url string, host string, stream string, texts array<string>, places array<int>")
 
 
-def main_text(pages: DataFrame, changing: float = 0.5) -> DataFrame:
+def main_text(pages: DataFrame, changing: float = 0.5, trust: int = 10) -> DataFrame:
     """Main text of each (page_id, url, html): page_id, url, ``text`` and ``n_chars``.
 
-    Blocks stand in page order, one a line, with white space folded. Where a page marks no
-    article, a slot counts as main text if its most frequent text fills at most the share ``changing``
-    of its texts on the host, or if only one page has it. A text counts once a page, and pages that
-    differ only in menus, adverts and the like count once. A null or empty page has an empty text.
+    Blocks stand in page order, one a line, with white space folded. A slot counts as main text if
+    its most frequent text fills at most the share ``changing`` of its texts on the host, or if only
+    one page has it. A text counts once a page, and pages that differ only in menus, adverts and the
+    like count once. Inside an article, ``trust`` texts of its own are added to those of the slot, so
+    that a few copied articles are not taken for fixed text. A null or empty page has an empty text.
     Pages without a host share one wrapper.
     """
     spark = pages.sparkSession
@@ -168,11 +167,12 @@ def main_text(pages: DataFrame, changing: float = 0.5) -> DataFrame:
     streams = seen.select("host", "stream").distinct()
     wrappers = write_table(streams.groupBy("host").applyInPandas(infer, "host string, stream string, slots array<int>, main array<boolean>"), scratch_path(spark, "wrappers"))
     slot = lambda place, text: F.struct(F.get("slots", place).alias("slot"), F.get("main", place).alias("main"), text.alias("text"))
-    own = F.array_distinct(F.filter(F.zip_with("places", "hashes", slot), lambda s: s.main.isNull()))
+    own = F.array_distinct(F.filter(F.zip_with("places", "hashes", slot), lambda s: F.coalesce(s.main, F.lit(True))))
     texts = seen.join(wrappers, ["host", "stream"]).select("host", own.alias("own")).distinct().select("host", F.explode("own").alias("s")).select("host", "s.*")
     same = texts.groupBy("host", "slot", "main", "text").agg(F.count("*").alias("n")).groupBy("host", "slot", "main").agg(F.max("n").alias("most"), F.sum("n").alias("n"))
-    fixed = same.where((F.col("n") > 1) & (F.col("most") > changing * F.col("n"))).groupBy("host").agg(F.collect_set("slot").alias("fixed"))
-    keep = F.zip_with("slots", "main", lambda s, m: F.coalesce(m, ~F.coalesce(F.array_contains(F.col("fixed"), s), F.lit(False))))
+    believed = F.when(F.col("main"), trust).otherwise(0)
+    fixed = same.where((F.col("n") > 1) & (F.col("most") > changing * (F.col("n") + believed))).groupBy("host").agg(F.collect_set("slot").alias("fixed"))
+    keep = F.zip_with("slots", "main", lambda s, m: F.coalesce(m, F.lit(True)) & ~F.coalesce(F.array_contains(F.col("fixed"), s), F.lit(False)))
     known = wrappers.join(fixed, "host", "left").select("host", "stream", keep.alias("keep"))
     kept = F.filter(F.zip_with("texts", "places", lambda t, place: F.when(F.get("keep", place), t)), F.isnotnull)
     out = parsed.join(known, ["host", "stream"], "left").select("page_id", "url", F.concat_ws("\n", kept).alias("text"))

@@ -195,3 +195,12 @@ def test_main_text_judges_every_block_of_a_repeated_group(spark):
     rows = [(i, "http://a.example/", page.format(i)) for i, page in enumerate([first, last])]
     got = by_id(wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")))
     assert [got[i][1] for i in range(2)] == ["Text 0\nText 0", "Text 1\nText 1"]
+
+
+def test_main_text_follows_changing_text_beside_and_inside_articles(spark):
+    page = "<div><h2>Story {0}</h2><p>It tells of {0}</p></div><article><h3>Read our magazine</h3></article><article><p>Next: {0}</p></article>"
+    copied = "<nav>{0}</nav><article><h1>Copied</h1><p>Same words</p></article>"
+    rows = [(i, "http://a.example/", page.format(i)) for i in range(20)] + [(100 + i, "http://b.example/", copied.format(i)) for i in range(20)]
+    got = by_id(wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")))
+    assert got[7][1] == "Story 7\nIt tells of 7\nNext: 7"
+    assert got[107][1] == "Copied\nSame words"
