@@ -14,6 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,6 +116,24 @@ def leaks(words: np.ndarray, items: Items, threshold: float) -> list[tuple[int,
 LEAK = "doc_id long, item_id long, similarity double, first_word long, n_words long"
 
 
+def _passes(benchmark: DataFrame) -> Iterator[Broadcast[Items]]:
+    """The items of (item_id, text), in parts of at most about PASS_ITEMS."""
+    rows = benchmark.where("text is not null").select("item_id", "text").distinct()
+    passes = max(1, -(-rows.count() // (PASS_ITEMS * 3 // 4)))
+    for k in range(passes):
+        part = rows.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).orderBy("item_id", "text").collect()
+        yield benchmark.sparkSession.sparkContext.broadcast(Items([r.item_id for r in part], [r.text for r in part]))
+
+
+def _leaks_of(texts: pa.Array, items: Items, threshold: float) -> Iterator[tuple[int, list[tuple[int, float, int, int]]]]:
+    """The leaks of each text that may have some, with its row."""
+    for block in blocks(texts, lower=True) if items.ids else ():
+        hashes, offsets = block.word_hashes, block.word_offsets
+        hit = np.isin(shingles(hashes), items.all)
+        for row in np.unique(block.word_rows[: len(hit)][hit]):
+            yield block.first_row + int(row), leaks(hashes[offsets[row] : offsets[row + 1]], items, threshold)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Documents that hold a benchmark item, one row for each document and item.
 
@@ -124,26 +143,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) ->
     passed over, as are null texts. Repeated rows give repeated results. A benchmark of more
     than PASS_ITEMS items takes several passes over the documents.
     """
-    rows = benchmark.where("text is not null").select("item_id", "text").distinct()
-    count = rows.count()
-    passes = max(1, -(-count // (PASS_ITEMS * 3 // 4)))
     found = []
-    for k in range(passes):
-        part = rows.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).orderBy("item_id", "text").collect()
-        items = Items([r.item_id for r in part], [r.text for r in part])
-        shared = docs.sparkSession.sparkContext.broadcast(items)
+    for shared in _passes(benchmark):
 
         def run(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            items = shared.value
             for batch in batches:
-                out = []
-                for block in blocks(batch.column(1), lower=True) if items.ids else ():
-                    hashes, offsets = block.word_hashes, block.word_offsets
-                    hit = np.isin(shingles(hashes), items.all)
-                    rows = np.unique(block.word_rows[: len(hit)][hit])
-                    for row in rows:
-                        key = batch.column(0)[block.first_row + int(row)].as_py()
-                        out += [(key, *x) for x in leaks(hashes[offsets[row] : offsets[row + 1]], items, threshold)]
+                out = [(batch.column(0)[row].as_py(), *x) for row, own in _leaks_of(batch.column(1), shared.value, threshold) for x in own]
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array(c) if i != 0 else pa.array(c, pa.int64()) for i, c in enumerate(zip(*out))], ["doc_id", "item_id", "similarity", "first_word", "n_words"])
 
@@ -155,6 +160,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) ->
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    bad = find_leaks(docs, benchmark, threshold).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(bad, docs["doc_id"].eqNullSafe(F.col("_id")), "left_anti")
+    """The documents that hold no benchmark item, with all their columns.
+
+    Each row is judged by its own text, also where ids are null or repeated.
+    """
+    for shared in _passes(benchmark):
+
+        def run(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                clean = np.ones(batch.num_rows, dtype=bool)
+                for row, own in _leaks_of(batch.column("text"), shared.value, threshold):
+                    clean[row] = not own
+                yield batch.filter(pa.array(clean))
+
+        docs = docs.mapInArrow(run, docs.schema)
+    return docs

@@ -8,7 +8,7 @@ the plain word. A classifier over words and word beginnings scores the restored
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyrank.llm.blocks import blocks
 from tallyrank.operators.layout import scratch_path, write_table
@@ -155,12 +156,8 @@ def train(labelled: DataFrame, model: np.ndarray, sample: int = 20_000, weight:
     return keys[order], np.array([chosen[k] for k in sorted(chosen)])[order], min(base, 0.05)
 
 
-def score(docs: DataFrame, labelled: DataFrame, **options) -> DataFrame:
-    """Adds ``score`` to (doc_id, text): the probability, from 0 to 1, that a text is toxic.
-
-    ``labelled`` has text and toxic (0 or 1). A null or empty text gets the score of a text
-    without any marker; so does every text when no label is given.
-    """
+def _scored(docs: DataFrame, labelled: DataFrame, finish: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: StructType | str, **options) -> DataFrame:
+    """What ``finish`` makes of each batch of documents and the scores of its rows."""
     model = log_model(letter_counts(docs))
     keys, values, rest = train(labelled, model, **options)
 
@@ -168,18 +165,30 @@ def score(docs: DataFrame, labelled: DataFrame, **options) -> DataFrame:
         restore = Restorer(model)
         for batch in batches:
             clean = np.full(batch.num_rows, 1 - rest)
-            for first, _, rows, hashes in features(batch.column(1), restore) if len(keys) else ():
+            for first, _, rows, hashes in features(batch.column("text"), restore) if len(keys) else ():
                 at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
                 hit = keys[at] == hashes
                 pairs = np.unique(rows[hit] * len(keys) + at[hit])
                 np.multiply.at(clean, pairs // len(keys) + first, 1 - values[pairs % len(keys)])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 - clean)], ["doc_id", "score"])
+            yield finish(batch, 1 - clean)
+
+    return docs.mapInArrow(run, schema)
+
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+def score(docs: DataFrame, labelled: DataFrame, **options) -> DataFrame:
+    """Adds ``score`` to (doc_id, text): the probability, from 0 to 1, that a text is toxic.
+
+    ``labelled`` has text and toxic (0 or 1). A null or empty text gets the score of a text
+    without any marker; so does every text when no label is given.
+    """
+    finish = lambda batch, scores: pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+    return _scored(docs.select("doc_id", "text"), labelled, finish, "doc_id long, score double", **options)
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """The documents that score below the threshold, with all their columns. ``labels`` has doc_id and toxic."""
+    """The documents that score below the threshold, with all their columns. ``labels`` has doc_id and toxic.
+
+    Each row is judged by its own text, also where ids are null or repeated.
+    """
     labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    toxic = score(docs, labelled).where(F.col("score") >= threshold).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(toxic, docs["doc_id"].eqNullSafe(F.col("_id")), "left_anti")
+    return _scored(docs, labelled, lambda batch, scores: batch.filter(pa.array(scores < threshold)), docs.schema)

@@ -204,3 +204,20 @@ def test_main_text_follows_changing_text_beside_and_inside_articles(spark):
     got = by_id(wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")))
     assert got[7][1] == "Story 7\nIt tells of 7\nNext: 7"
     assert got[107][1] == "Copied\nSame words"
+
+
+def test_rejected_rows_leave_others_of_their_id(spark):
+    # Made-up insults in made-up sentences.
+    rng = random.Random(8)
+    plain = lambda: " ".join(rng.choices(["the", "river", "moves", "under", "old", "bridges", "every", "winter"], k=20))
+    item = " ".join(f"question{i}" for i in range(20))
+    known = [(i, f"{plain()} {'idiot ' * (i % 3 == 0)}{plain()}", "x") for i in range(60)]
+    clean = [(None, plain(), "x"), (None, plain(), None), (900, plain(), "x")]
+    schema = "doc_id long, text string, source string"
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(60)], "doc_id long, toxic int")
+    toxic = [(None, f"{plain()} idiot", "x"), (900, f"idiot {plain()}", "x")]
+    got = toxicity.without_toxic(spark.createDataFrame(known + clean + toxic, schema), labels)
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, clean + [r for r in known if r[0] % 3]))
+    leaking = [(None, f"{plain()} {item}", "x"), (900, item, "x")]
+    got = decontaminate.without_leaks(spark.createDataFrame(clean + leaking, schema), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, clean))
