@@ -1,7 +1,7 @@
 """Text quality: counts of repetition and symbols, and character 4-gram perplexity bands.
 
 Spark counts the 4-grams of every language. A modified Kneser-Ney model of each is kept
-as sorted arrays of gram hashes with their log probabilities. A document is rejected when
+as sorted arrays of gram codes with their log probabilities. A document is rejected when
 its perplexity leaves the band that its language's documents keep to: above it stands
 text unlike the language, below it text that says the same over and over.
 """
@@ -19,49 +19,60 @@ from tallyrank.llm.blocks import Block, RangeHash, blocks, mix
 from tallyrank.operators.layout import scratch_path, write_table
 
 ORDER = 4
-#: Characters fall into 32 classes, so a gram's hash is its 20-bit code and a model has at most 2^20 grams.
-CLASSES = 32
-_CLASS = np.full(256, 29, dtype=np.uint32)
-_CLASS[[0x20, *range(0x09, 0x0E)]] = 0
-_CLASS[np.arange(97, 123)] = _CLASS[np.arange(65, 91)] = np.arange(1, 27)
-_CLASS[np.arange(48, 58)] = 27
-_CLASS[[ord(c) for c in ".,;:'\"!?()-"]] = 28
-_CLASS[128:192], _CLASS[192:] = 30, 31
+#: Bits of a character in a gram's code: four fill 64 bits. Rare characters beyond U+FFFF share the codes of the private area.
+BITS = 16
+_PRIVATE, _PRIVATE_SIZE = 0xE000, 6400
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[[ord(c) for c in "#*$%&|<>"]] = True
 
 
+def characters(data: np.ndarray) -> np.ndarray:
+    """Code of every character of UTF-8 bytes. A-Z read as lower case, all ASCII white space as a space."""
+    x = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), dtype=np.uint32)
+    x = np.where((x >= 0x41) & (x <= 0x5A), x | 0x20, np.where((x >= 0x09) & (x <= 0x0D), 0x20, x))
+    return np.where(x > 0xFFFF, _PRIVATE + x % _PRIVATE_SIZE, x).astype(np.uint64)
+
+
 def grams(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Codes of all 4-grams that lie inside one row, and each row's number of them."""
-    x = _CLASS[block.data]
+    x = characters(block.data)
+    offsets = np.concatenate([[0], np.cumsum((block.data & 0xC0) != 0x80)])[block.offsets]
     n = max(0, len(x) - ORDER + 1)
-    code = np.zeros(n, dtype=np.uint32)
+    code = np.zeros(n, dtype=np.uint64)
     for k in range(ORDER):
-        code = code * np.uint32(CLASSES) + x[k : k + n]
+        code = (code << np.uint64(BITS)) | x[k : k + n]
     inside = np.ones(n, dtype=bool)
     for k in range(1, ORDER):
-        cuts = block.offsets[1:-1] - k
+        cuts = offsets[1:-1] - k
         inside[cuts[(cuts >= 0) & (cuts < n)]] = False
-    return code[inside], np.maximum(np.diff(block.offsets) - ORDER + 1, 0)
+    return code[inside], np.maximum(np.diff(offsets) - ORDER + 1, 0)
 
 
 def count_grams(docs: DataFrame) -> DataFrame:
-    """How often each 4-gram occurs in each language, over all of (lang, text): (lang, gram, n)."""
+    """How often each 4-gram occurs in each language of (lang, text): (lang, gram, n).
+
+    Texts with more than one symbol to ten words are left out, or their menus and symbol runs would
+    count as usual for the language.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
         for batch in batches:
             langs = np.array(batch.column(0).to_pylist(), dtype=object)
             for lang in set(langs):
-                total = totals.setdefault(lang, np.zeros(CLASSES**ORDER, dtype=np.int64))
                 for block in blocks(batch.column(1).filter(pa.array(langs == lang))):
-                    total += np.bincount(grams(block)[0], minlength=len(total))
-        for lang, total in totals.items():
-            seen = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen), pa.string()), pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["lang", "gram", "n"])
+                    codes, counts = grams(block)
+                    symbols = np.concatenate([[0], np.cumsum(_SYMBOL[block.data])])[block.offsets]
+                    plain = 10 * np.diff(symbols) <= np.diff(block.word_offsets)
+                    seen, n = np.unique(codes[np.repeat(plain, counts)], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen), pa.string()), pa.array(seen.view(np.int64)), pa.array(n)], ["lang", "gram", "n"])
+
+    return docs.select("lang", "text").mapInArrow(run, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+
 
-    return docs.select("lang", "text").mapInArrow(run, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+def _last(codes: np.ndarray, n: int) -> np.ndarray:
+    """The last n characters of each gram."""
+    return codes & np.uint64((1 << BITS * n) - 1)
 
 
 def _discounts(counts: np.ndarray) -> np.ndarray:
@@ -72,35 +83,33 @@ def _discounts(counts: np.ndarray) -> np.ndarray:
 
 
 class GramModel:
-    """Modified Kneser-Ney model: sorted gram hashes with log probabilities, and for unseen grams the shorter ones."""
+    """Modified Kneser-Ney model: sorted gram codes with log probabilities, and for unseen grams the shorter ones."""
 
     def __init__(self, codes: np.ndarray, counts: np.ndarray):
         self.levels = []
-        codes, counts = np.asarray(codes, np.int64), np.asarray(counts, float)
+        codes, counts = np.asarray(codes, np.uint64), np.asarray(counts, float)
         order = np.argsort(codes)
         stack = [(codes[order], counts[order])]
         for n in range(ORDER - 1, 0, -1):
-            stack.append(np.unique(stack[-1][0] % CLASSES**n, return_counts=True))
-        lower = np.full(1, 1 / CLASSES)
+            stack.append(np.unique(_last(stack[-1][0], n), return_counts=True))
         for keys, seen in reversed(stack):
-            context, where = np.unique(keys // CLASSES, return_inverse=True)
+            context, where = np.unique(keys >> np.uint64(BITS), return_inverse=True)
             total = np.bincount(where, seen)
             cut = _discounts(seen)[np.minimum(seen, 3).astype(int)]
             rest = np.bincount(where, cut) / total
-            shorter = np.log(lower[0]) if not self.levels else self._find(keys % CLASSES ** len(self.levels), len(self.levels))
+            shorter = self._find(_last(keys, len(self.levels)), len(self.levels))
             value = np.log((seen - cut) / total[where] + rest[where] * np.exp(shorter))
-            self.levels.append((keys.astype(np.int32), value.astype(np.float32), context.astype(np.int32), np.log(rest).astype(np.float32)))
+            self.levels.append((keys, value.astype(np.float32), context, np.log(rest).astype(np.float32)))
 
     def _find(self, codes: np.ndarray, n: int) -> np.ndarray:
         """Log probability of the last character of each n-gram after the others."""
         if n == 0:
-            return np.full(len(codes), -np.log(CLASSES), dtype=np.float32)
+            return np.full(len(codes), -np.log(1 << BITS), dtype=np.float32)
         keys, value, contexts, rest = self.levels[n - 1]
-        codes = codes.astype(np.int32)
         at = np.minimum(np.searchsorted(keys, codes), len(keys) - 1)
         out, new = value[at], np.flatnonzero(keys[at] != codes)
         if len(new):
-            shorter, context = self._find(codes[new] % CLASSES ** (n - 1), n - 1), codes[new] // CLASSES
+            shorter, context = self._find(_last(codes[new], n - 1), n - 1), codes[new] >> np.uint64(BITS)
             at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
             out[new] = shorter + np.where(contexts[at] == context, rest[at], 0)
         return out
@@ -140,7 +149,7 @@ MEASURES = "doc_id long, lang string, n_words long, word_chars long, n_symbols l
 
 
 def measure(docs: DataFrame, models: dict[str, GramModel]) -> DataFrame:
-    """The counts and the log perplexity of each (doc_id, lang, text); texts under four bytes have none."""
+    """The counts and the log perplexity of each (doc_id, lang, text); texts under four characters have none."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,7 +161,7 @@ def measure(docs: DataFrame, models: dict[str, GramModel]) -> DataFrame:
                 value = np.zeros(len(codes), dtype=np.float32)
                 for lang in set(own):
                     mine = np.repeat(own == lang, counts)
-                    value[mine] = models[lang].log_probability(codes[mine]) if mine.any() else 0
+                    value[mine] = models[lang].log_probability(codes[mine]) if lang in models else -np.log(1 << BITS)
                 sums = np.concatenate([[0], np.cumsum(value, dtype=np.float64)])
                 mean = -(sums[ends] - sums[ends - counts]) / np.maximum(counts, 1)
                 numbers = [pa.array(np.asarray(c, np.int64)) for c in text_counts(block)]
@@ -163,18 +172,20 @@ def measure(docs: DataFrame, models: dict[str, GramModel]) -> DataFrame:
     return docs.select("doc_id", "lang", "text").mapInArrow(run, MEASURES)
 
 
-def judge(docs: DataFrame, below: float = 3.0, above: float = 40.0) -> DataFrame:
+def judge(docs: DataFrame, below: float = 3.0, above: float = 3.0) -> DataFrame:
     """Quality counts and verdict of each (doc_id, lang, text).
 
     ``base_failed``: fewer than 50 words, or over half of the words in repeated windows. The
     band of a language runs from ``below`` interquartile ranges under the first quartile of log
-    perplexity to ``above`` of them over the third, for its documents that did not fail; it is wide
-    above, where texts that quote other languages lie. ``kept``: the document did not fail and lies in the band. A null text is empty; a null lang is a language.
+    perplexity to ``above`` of them over the third, for its documents that did not fail; three are the
+    usual fence for far outliers. ``kept``: the document did not fail and lies in the band. A null text
+    is empty; a null lang is a language. A language without plain texts has no model, so all its
+    documents are equally perplexing.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text")
     counts = count_grams(docs).toPandas()
-    models = {lang: GramModel(own.gram.to_numpy(), own.n.to_numpy()) for lang, own in counts.groupby("lang")}
+    models = {lang: GramModel(own.gram.to_numpy().view(np.uint64), own.n.to_numpy()) for lang, own in counts.groupby("lang")}
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = write_table(measure(docs, models).withColumn("base_failed", failed), scratch_path(spark, "measures"))
     low, high = (F.percentile_approx("log_perplexity", q, 10_000) for q in (0.25, 0.75))

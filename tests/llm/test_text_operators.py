@@ -149,10 +149,23 @@ def test_quality_counts(docs, empty):
 
 
 def test_gram_model_sums_to_one():
-    codes = np.random.default_rng(2).integers(0, 1 << 20, 4000)
+    letters = np.random.default_rng(2).integers(0, 32, (4000, 4), dtype=np.uint64) + np.uint64(0x430)
+    codes = (letters << np.array([48, 32, 16, 0], np.uint64)).sum(axis=1, dtype=np.uint64)
     model = perplexity.GramModel(*np.unique(codes, return_counts=True))
-    for context in (*codes[:3] // 32, 77):
-        assert np.exp(model.log_probability(context * 32 + np.arange(32))).sum() == pytest.approx(1, abs=1e-3)
+    for context in (*codes[:3] >> np.uint64(16), np.uint64(77)):
+        assert np.exp(model.log_probability((context << np.uint64(16)) + np.arange(1 << 16, dtype=np.uint64)), dtype=float).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_quality_rejects_texts_unlike_their_language(spark):
+    # Made-up documents: one in another script, one made of menu entries.
+    rng = random.Random(6)
+    made = lambda parts: ["".join(rng.choices(parts.split(), k=3)) for _ in range(400)]
+    words, other = made("ri ver mo ves un der old brid ges win ter"), made("ре ка те чёт под ста ры ми мос та")
+    texts = [" ".join(rng.choices(words, k=rng.randint(80, 200))) for _ in range(60)]
+    texts += [" ".join(rng.choices(other, k=100)), " | ".join(rng.choices(words, k=100))]
+    got = by_id(perplexity.judge(spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")))
+    assert not any(got[i][5] for i in (60, 61)) and [got[i][6] for i in (60, 61)] == [False, False]
+    assert all(got[i][6] for i in range(60))
 
 
 def test_personal_data_spans(spark, empty):
