@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.llm import bwt_dedup, decontaminate, fm_dedup, mixing, near_dedup, perplexity, personal_data, token_store, toxicity, wrappers
+from tallyrank.llm import bwt_dedup, decontaminate, filter_audit, fm_dedup, mixing, near_dedup, perplexity, personal_data, resampling, token_store, toxicity, wrappers
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -72,3 +72,13 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     return wrappers.main_text(table(spark, tables_dir, "pages"))
+
+
+def filter_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order in which they could run."""
+    return filter_audit.audit(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their word runs look like the benchmark's."""
+    return resampling.resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
