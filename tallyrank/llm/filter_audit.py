@@ -114,15 +114,17 @@ def audit(docs: DataFrame, labels: DataFrame) -> DataFrame:
     counts = filter_flags(docs).join(marked, "doc_id", "left").groupBy("part", "fails").agg(
         F.count("*").alias("n"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("quality", "toxic")])
     # Until here a row is a document; from here there are at most 32 rows a source.
-    steps = [(order, step, *_masks(order, step)) for order in map("".join, permutations(FILTERS)) for step in range(1, len(FILTERS) + 1)]
-    plan = docs.sparkSession.createDataFrame(steps, "filter_order string, step int, own int, before int")
-    fails, own, before = F.col("fails"), F.col("own"), F.col("before")
+    steps = counts.select("*", F.explode(F.lit(["".join(order) for order in permutations(FILTERS)])).alias("filter_order"))
+    steps = steps.select("*", F.explode(F.lit(list(range(1, len(FILTERS) + 1)))).alias("step"))
+    places = {1 << i: F.instr("filter_order", letter) for i, letter in enumerate(FILTERS)}
+    bits = lambda test: sum((F.when(test(place), bit).otherwise(0) for bit, place in places.items()), F.lit(0))
+    fails, own, before = F.col("fails"), bits(lambda place: place == F.col("step")), bits(lambda place: place < F.col("step"))
     hit, earlier = fails.bitwiseAND(own) != 0, fails.bitwiseAND(before) != 0
     total = lambda test, value="n": F.sum(F.when(test, F.col(value)).otherwise(0)).cast("long")
     orders = F.lit(factorial(len(FILTERS)))
     # A filter removes a document in those orders where it comes first among the filters that the document fails.
     first_in = F.when(hit, F.col("n") * (orders / F.bit_count(fails)).cast("long")).otherwise(0)
-    return counts.join(F.broadcast(plan)).groupBy("part", "filter_order", "step").agg(
+    return steps.groupBy("part", "filter_order", "step").agg(
         total(~hit & ~earlier).alias("kept"),
         total(hit & ~earlier).alias("removed"),
         total(hit & earlier).alias("redundant"),
@@ -132,8 +134,3 @@ def audit(docs: DataFrame, labels: DataFrame) -> DataFrame:
         F.sum(first_in).cast("long").alias("shapley"),
     )
 
-
-def _masks(order: str, step: int) -> tuple[int, int]:
-    """The bit of the filter at a step, and those of all filters before it."""
-    bits = [1 << FILTERS.index(letter) for letter in order]
-    return bits[step - 1], sum(bits[: step - 1])
