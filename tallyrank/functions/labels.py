@@ -6,8 +6,9 @@ three ways historically, and they disagree on edge cases:
 * ``regex``: upper-case the code; take group 1 of
   ``^(?:COVID-19\\s+)?([^-]+)`` with ASCII ``\\s``; no trimming; ``''`` when the
   pattern does not match.
-* ``regex_trim``: the same pattern with Unicode white space, the result stripped
-  of Unicode white space; no match gives null (the row is dropped).
+* ``regex_trim``: the same pattern with Unicode white space and the separators
+  U+001C to U+001F as white space, the result stripped of it; no match gives
+  null (the row is dropped).
 * ``delimiter``: strip double quotes, drop a case-insensitive ``COVID-19 ``
   prefix, cut at the first ``' - '`` and strip Unicode white space.
 
@@ -35,6 +36,10 @@ UNICODE_SPACE = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
+# The same with the information separators U+001C to U+001F, which the regex_trim
+# profile treats as white space too.
+WIDE_SPACE = UNICODE_SPACE[:-1] + r"\x{1C}-\x{1F}]"
+
 
 def label_pattern(prefix: str = LABEL_PREFIX, space: str = r"\s") -> str:
     """The label pattern: an optional prefix plus white space, then the text up to the first hyphen."""
@@ -51,9 +56,9 @@ def strip_quotes(c: Column) -> Column:
     return F.btrim(c, F.lit('"'))
 
 
-def strip_whitespace(c: Column) -> Column:
-    """Removes leading and trailing Unicode white space (``trim`` only removes spaces)."""
-    return F.regexp_replace(c, r"\A" + UNICODE_SPACE + r"+|" + UNICODE_SPACE + r"+\z", "")
+def strip_whitespace(c: Column, space: str = UNICODE_SPACE) -> Column:
+    """Removes leading and trailing white space, Unicode's by default (``trim`` only removes spaces)."""
+    return F.regexp_replace(c, r"\A" + space + r"+|" + space + r"+\z", "")
 
 
 def label_regex(c: Column, prefix: str = LABEL_PREFIX) -> Column:
@@ -67,8 +72,8 @@ def label_regex_trim(c: Column, prefix: str = LABEL_PREFIX) -> Column:
     Group 1 of the pattern is never empty when it matches, so an empty extract
     means no match. A match of only white space strips to ``''`` and is kept.
     """
-    raw = F.regexp_extract(c, label_pattern(prefix, UNICODE_SPACE), 1)
-    return F.when(raw != F.lit(""), strip_whitespace(raw))
+    raw = F.regexp_extract(c, label_pattern(prefix, WIDE_SPACE), 1)
+    return F.when(raw != F.lit(""), strip_whitespace(raw, WIDE_SPACE))
 
 
 def label_delimiter(c: Column, prefix: str = LABEL_PREFIX, sep: str = LABEL_SEPARATOR) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyrank.functions.labels import (
     LABEL_PREFIX,
-    UNICODE_SPACE,
+    WIDE_SPACE,
     label_delimiter,
     label_pattern,
     label_regex,
@@ -86,7 +86,7 @@ def profile_parts(
         # The label pattern fails to match exactly when the label is empty or
         # starts with a hyphen; those rows are dropped.
         cond = both & ~is_token(group) & ~is_token(item) & (item != F.lit("")) & ~item.startswith("-")
-        vaccine = strip_whitespace(F.regexp_extract(item, label_pattern(prefix, UNICODE_SPACE), 1))
+        vaccine = strip_whitespace(F.regexp_extract(item, label_pattern(prefix, WIDE_SPACE), 1), WIDE_SPACE)
         return cond, normalize_code(group), vaccine
     if profile == "delimiter":
         cond = both & (strip_quotes(group) != F.lit("")) & (strip_quotes(item) != F.lit(""))

@@ -20,19 +20,25 @@ Two ways in:
   checkpointed) plus each line's position inside its split; no line passes
   through the driver and no file is ever gathered into one task.
 
-Headers come from :func:`first_lines` (one row per file, read in the JVM).
+Headers come from :func:`first_lines`, which fetches only the first bytes of each file.
 Line numbers need :func:`line_index`, one row per file split with its line
 count, built only by the jobs that report or key by line.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from string import punctuation
+from typing import BinaryIO
+from urllib.parse import quote
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,6 +59,10 @@ CSV_DIALECT: dict[str, str] = {
 # Keyword roles the ranking jobs bind: the state code and the vaccine label.
 DEFAULT_ROLES: dict[str, tuple[str, ...]] = {"state": ("uf",), "label": ("vacina_nome",)}
 
+# Bytes fetched at a time until a file's first line ends.
+HEADER_CHUNK = 4096
+LINE_END = re.compile(rb"[\r\n]")
+
 FILE = "file_path"
 _SPLIT_KEYS = [FILE, "block_start", "block_length"]
 
@@ -143,8 +153,79 @@ def line_index(spark: SparkSession, path: str | Sequence[str], checkpoint: bool
     return index
 
 
+def read_first_line(stream: BinaryIO, chunk: int = HEADER_CHUNK) -> bytes | None:
+    """A file's first line without its end, read in pieces of ``chunk`` bytes; None for an empty file.
+
+    Lines end as they do for Spark's text reader: at a line feed, a carriage return or both. A
+    byte order mark is no part of the line.
+    """
+    line = b""
+    while part := stream.read(chunk):
+        end = LINE_END.search(part)
+        line += part[: end.start()] if end else part
+        if end:
+            break
+    else:
+        if not line:
+            return None
+    return line.removeprefix(b"\xef\xbb\xbf")
+
+
 def first_lines(spark: SparkSession, path: str | Sequence[str], checkpoint: bool = True) -> DataFrame:
-    """One row per file with its header line and any partition columns.
+    """One row per file with its header line and any partition columns; empty files have none.
+
+    Spark lists the files, and each task opens its share of them and fetches bytes up to the first
+    line break, so the cost depends on the number of files and not on their size. Files are opened
+    with pyarrow, which reads local paths, HDFS and the usual object stores. Where it can't open the
+    location, Spark reads the text instead (see :func:`first_lines_of_text`).
+    """
+    paths = [path] if isinstance(path, str) else list(path)
+    listed = spark.read.format("binaryFile").load(paths)
+    extra = [c for c in listed.columns if c not in ("path", "modificationTime", "length", "content")]
+    files = listed.where(F.col("length") > 0).select(F.col("_metadata.file_path").alias(FILE), *[col(c) for c in extra])
+    some = files.first()
+    if some is not None and not _opens(some[0]):
+        return first_lines_of_text(spark, path, checkpoint)
+    open_file, read = _open_file, read_first_line
+
+    def headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = []
+            for uri in batch.column(0).to_pylist():
+                with open_file(uri) as stream:
+                    lines.append((read(stream) or b"").decode("utf-8", "replace"))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lines, pa.string())], [*batch.schema.names, "header_line"])
+
+    found = files.repartition(_reading_tasks(spark, files)).mapInArrow(headers, T.StructType([*files.schema, T.StructField("header_line", T.StringType())]))
+    if checkpoint:
+        shared_dir(spark)
+        return found.checkpoint(eager=True)
+    return found
+
+
+def _reading_tasks(spark: SparkSession, files: DataFrame, files_per_task: int = 256) -> int:
+    """Tasks for opening files: one for every 256, and no more than the cluster runs at once if there are fewer."""
+    n = files.count()
+    return max(1, min(n, max(spark.sparkContext.defaultParallelism, n // files_per_task)))
+
+
+def _open_file(uri: str) -> pa.NativeFile:
+    """Opens a file by the address that Spark gives it; pyarrow wants other characters than ASCII escaped too."""
+    store, name = FileSystem.from_uri(quote(uri, safe=punctuation))
+    return store.open_input_stream(name, buffer_size=0)
+
+
+def _opens(uri: str) -> bool:
+    """Whether pyarrow can open the file."""
+    try:
+        with _open_file(uri):
+            return True
+    except (pa.ArrowException, OSError, ValueError):
+        return False
+
+
+def first_lines_of_text(spark: SparkSession, path: str | Sequence[str], checkpoint: bool = True) -> DataFrame:
+    """As :func:`first_lines`, from a read of all text.
 
     Only rows of each file's first split are kept, and the header is the row
     with the smallest ``monotonically_increasing_id`` there: a split is read by

@@ -6,6 +6,7 @@ cut-off last lines and files large enough to span several splits.
 
 from __future__ import annotations
 
+import io
 import os
 
 import pytest
@@ -17,10 +18,12 @@ from tallyrank.sources.exports import (
     bound_names,
     field_count,
     first_lines,
+    first_lines_of_text,
     header_columns,
     line_index,
     numbered_lines,
     read_columns,
+    read_first_line,
     require_same_names,
 )
 
@@ -172,3 +175,44 @@ def test_delimited_ranking_of_a_small_file(spark, scratch):
         f.write("\n".join(lines))
     got = [tuple(r) for r in runs.top_vaccines_delimited(runs.Exports(spark, scratch)).collect()]
     assert got == [("SP", "LIRA-RNA", 3), ("SP", "ALFA", 2), ("SP", "AETA", 1)]
+
+
+class Counted(io.BytesIO):
+    """A file that counts the bytes fetched from it."""
+
+    fetched = 0
+
+    def read(self, size=-1):
+        part = super().read(size)
+        self.fetched += len(part)
+        return part
+
+
+def test_header_read_fetches_few_bytes():
+    body = b"1;2\n" * 1_000_000
+    for header in (b"a;b", b"x" * 4095, b"x" * 4096, b"x" * 9000, b""):
+        for end in (b"\n", b"\r\n", b"\r"):
+            file = Counted(header + end + body)
+            assert read_first_line(file) == header
+            assert file.fetched <= len(header) + 4097
+    assert read_first_line(io.BytesIO(b"\xef\xbb\xbfa;b")) == b"a;b"
+    assert read_first_line(io.BytesIO(b"")) is None
+
+
+def test_headers_of_huge_files_come_at_once(spark, scratch):
+    # Two terabytes of nothing behind the headers: reading the bodies would take hours.
+    for k in range(4):
+        with open(write(scratch, f"part={k}/big é;{k}.csv", '"id";"ä uf"\n1;2\n'), "r+b") as f:
+            f.truncate(1 << 39)
+    got = sorted((r.part, r.header_line) for r in first_lines(spark, scratch).collect())
+    assert got == [(k, '"id";"ä uf"') for k in range(4)]
+
+
+def test_header_reads_agree(spark, dirty):
+    write(dirty, "b.csv", "\ufeffu;v\r\n1;2")
+    write(dirty, "empty.csv", "")
+    write(dirty, "sub=1%2F2/c.csv", "\nu;v")
+    for path in (dirty, [f"{dirty}/a.csv", f"{dirty}/b.csv"]):
+        first, text = first_lines(spark, path), first_lines_of_text(spark, path)
+        assert first.columns == text.columns
+        assert sorted(map(tuple, first.collect())) == sorted(map(tuple, text.collect()))

@@ -38,6 +38,8 @@ LABELS = [
     ('"OMEGA"', '"OMEGA"', '"OMEGA"', "OMEGA"),
     ("COVID-19  BETA - X", "BETA ", "BETA", "BETA"),
     ("COVID-19 GAMA - ", "GAMA ", "GAMA", "GAMA"),
+    *[(f"COVID-19{c}ALFA{c}", "COVID", "ALFA", f"COVID-19{c}ALFA{c}") for c in "\x1c\x1d\x1e\x1f"],
+    *[(f"{c}ALFA {c}- LAB", f"{c}ALFA {c}", "ALFA", f"{c}ALFA {c}- LAB") for c in "\x1c\x1d\x1e\x1f"],
     ("COVID-19  ZETA\u3000", "ZETA\u3000", "ZETA", "ZETA"),
 ]
 
