@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyrank.operators.clean import clean_pairs
 from tallyrank.operators.clean import null_na_tokens as null_tokens_to_null
 from tallyrank.operators.layout import scratch_path, write_table
-from tallyrank.plans import history, profiles, quality, rankings, reports, series, timings
+from tallyrank.plans import history, loads, profiles, quality, rankings, reports, series, timings
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -316,6 +316,25 @@ def record_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.record_corrections(_doses(spark, tables_dir))
 
 
+def patients_by_period(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Distinct patients per state by month, year and to date, from daily summaries written to ``out``
+    (a new folder under the shared checkpoint folder unless given)."""
+    sketches = series.daily_patient_sketches(_doses(spark, tables_dir))
+    return series.patients_by_period(write_table(sketches, out or scratch_path(spark, "daily-patients")))
+
+
+def merge_dose_loads(spark: SparkSession, tables_dir: str, store: str | None = None, bucket_rows: int = 4_000_000) -> DataFrame:
+    """Merges each month's load into a kept table of current records and returns the log of all loads.
+
+    The table lies in ``store`` (a new folder under the shared checkpoint folder unless given), in
+    buckets of about ``bucket_rows`` records. Run again with the same folder, the job goes on after
+    the last merged load.
+    """
+    doses = _doses(spark, tables_dir)
+    kept = loads.RecordStore(spark, store or scratch_path(spark, "current-records"), buckets=doses.count() // bucket_rows + 1)
+    return loads.merge_monthly_loads(kept, doses)
+
+
 # Run timings ----------------------------------------------------------------
 
 

@@ -59,15 +59,29 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tallyrank/{name}-{uuid.uuid4().hex}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    system, target = _file_system(spark, path)
+    return system.exists(target)
+
+
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that the caller itself wrote in this run."""
+    system, target = _file_system(spark, path)
+    system.delete(target, True)
+
+
 def refuse_used_output(spark: SparkSession, out: str, checkpoint: str) -> None:
     """Raises when a stream would start anew over the results of an earlier one.
 
     Its input would be counted a second time on top of them.
     """
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    exists = lambda p: path(p).getFileSystem(conf).exists(path(p))
-    if exists(out) and not exists(f"{checkpoint}/offsets"):
+    if path_exists(spark, out) and not path_exists(spark, f"{checkpoint}/offsets"):
         raise ValueError(f"{out} has results already, but {checkpoint} holds no progress; use a new output folder")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,10 +15,10 @@ from tallyrank.operators.dedup import latest_values
 from tallyrank.plans.rankings import GROUP_COL
 
 
-def daily_pairs(doses: DataFrame, group: str = GROUP_COL, day: str = "applied_date") -> DataFrame:
-    """``(state, applied_on)`` per dose with a state and a parseable application day."""
+def daily_pairs(doses: DataFrame, group: str = GROUP_COL, day: str = "applied_date", keep: Sequence[str] = ()) -> DataFrame:
+    """``(state, applied_on)`` per dose with a state and a parseable application day, and the columns to ``keep``."""
     keyed = doses.where(col(group).isNotNull()).select(
-        F.upper(col(group)).alias(STATE), parse_day(col(day)).alias("applied_on")
+        F.upper(col(group)).alias(STATE), parse_day(col(day)).alias("applied_on"), *[col(c) for c in keep]
     )
     return keyed.where(F.col("applied_on").isNotNull())
 
@@ -26,6 +28,34 @@ def daily_doses_by_state(doses: DataFrame) -> DataFrame:
     return count_by(daily_pairs(doses), [STATE, "applied_on"], out="doses")
 
 
+def daily_patient_sketches(doses: DataFrame, patient: str = "patient_key", precision: int = 14) -> DataFrame:
+    """``(state, applied_on, patients)``: a summary of each day's distinct patients, to be written and reused.
+
+    A summary is a HyperLogLog sketch of at most ``2 ** precision`` bytes, however many doses a day
+    has. Sketches of any days can be merged, and a patient in several of them still counts once. The
+    standard error is 0.8 percent at precision 14. Few patients are counted exactly.
+    """
+    daily = daily_pairs(doses, keep=[patient])
+    return daily.groupBy(STATE, "applied_on").agg(F.hll_sketch_agg(col(patient), F.lit(precision)).alias("patients"))
+
+
+def patients_by_period(sketches: DataFrame) -> DataFrame:
+    """Distinct patients per state in each month, in the twelve months that end with it, and to date.
+
+    Reads the summaries of :func:`daily_patient_sketches` alone. Months without doses have no row.
+    """
+    monthly = sketches.groupBy(STATE, F.trunc("applied_on", "month").alias("month")).agg(F.hll_union_agg("patients").alias("patients"))
+    months = Window.partitionBy(STATE).orderBy(F.year("month") * 12 + F.month("month"))
+    until = lambda first: F.hll_sketch_estimate(F.hll_union_agg("patients").over(months.rangeBetween(first, 0)))
+    return monthly.select(
+        STATE,
+        "month",
+        F.hll_sketch_estimate("patients").alias("patients_month"),
+        until(-11).alias("patients_year"),
+        until(Window.unboundedPreceding).alias("patients_to_date"),
+    )
+
+
 def late_doses_by_month(doses: DataFrame, late_after_days: int = 30, day: str = "applied_date") -> DataFrame:
     """Per application month: doses with a parseable day, those that landed more
     than ``late_after_days`` days after it, and their percentage.

@@ -64,7 +64,7 @@ HEADER_CHUNK = 4096
 LINE_END = re.compile(rb"[\r\n]")
 
 FILE = "file_path"
-_SPLIT_KEYS = [FILE, "block_start", "block_length"]
+SPLIT_KEYS = [FILE, "block_start", "block_length"]
 
 
 def field_count(line: Column, sep: str = ";") -> Column:
@@ -74,10 +74,10 @@ def field_count(line: Column, sep: str = ";") -> Column:
     return (F.regexp_count(unquoted, F.lit(sep)) + F.lit(1)).cast("int")
 
 
-def _split_rows(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+def split_rows(spark: SparkSession, path: str | Sequence[str], line_end: str | None = None) -> DataFrame:
     """Every line with its file, split coordinates and any partition columns."""
     paths = [path] if isinstance(path, str) else list(path)
-    text = spark.read.text(paths)
+    text = spark.read.text(paths, lineSep=line_end)
     extra = [c for c in text.columns if c != "value"]
     return text.select(
         F.col("_metadata.file_path").alias(FILE),
@@ -98,7 +98,7 @@ def split_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     pandas function (vectorised with numpy); the counter is defined here so that
     it travels with the task and workers need nothing installed besides pandas.
     """
-    rows = _split_rows(spark, path)
+    rows = split_rows(spark, path)
     schema = T.StructType(rows.schema.fields + [T.StructField("pos", T.LongType(), False)])
 
     def position_in_split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,9 +139,9 @@ def line_index(spark: SparkSession, path: str | Sequence[str], checkpoint: bool
     broadcast. It is checkpointed to the shared checkpoint folder so later reads
     reuse it.
     """
-    rows = _split_rows(spark, path).withColumn("_id", F.monotonically_increasing_id())
-    extra = [c for c in rows.columns if c not in (*_SPLIT_KEYS, "line", "_id")]
-    per_split = rows.groupBy(*_SPLIT_KEYS, *[col(c) for c in extra]).agg(
+    rows = split_rows(spark, path).withColumn("_id", F.monotonically_increasing_id())
+    extra = [c for c in rows.columns if c not in (*SPLIT_KEYS, "line", "_id")]
+    per_split = rows.groupBy(*SPLIT_KEYS, *[col(c) for c in extra]).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.min_by("line", "_id").alias("header_line"),
     )
@@ -186,14 +186,12 @@ def first_lines(spark: SparkSession, path: str | Sequence[str], checkpoint: bool
     some = files.first()
     if some is not None and not _opens(some[0]):
         return first_lines_of_text(spark, path, checkpoint)
-    open_file, read = _open_file, read_first_line
-
     def headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lines = []
             for uri in batch.column(0).to_pylist():
                 with open_file(uri) as stream:
-                    lines.append((read(stream) or b"").decode("utf-8", "replace"))
+                    lines.append((read_first_line(stream) or b"").decode("utf-8", "replace"))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lines, pa.string())], [*batch.schema.names, "header_line"])
 
     found = files.repartition(_reading_tasks(spark, files)).mapInArrow(headers, T.StructType([*files.schema, T.StructField("header_line", T.StringType())]))
@@ -209,16 +207,16 @@ def _reading_tasks(spark: SparkSession, files: DataFrame, files_per_task: int =
     return max(1, min(n, max(spark.sparkContext.defaultParallelism, n // files_per_task)))
 
 
-def _open_file(uri: str) -> pa.NativeFile:
+def open_file(uri: str, seek: bool = False) -> pa.NativeFile:
     """Opens a file by the address that Spark gives it; pyarrow wants other characters than ASCII escaped too."""
     store, name = FileSystem.from_uri(quote(uri, safe=punctuation))
-    return store.open_input_stream(name, buffer_size=0)
+    return store.open_input_file(name) if seek else store.open_input_stream(name, buffer_size=0)
 
 
 def _opens(uri: str) -> bool:
     """Whether pyarrow can open the file."""
     try:
-        with _open_file(uri):
+        with open_file(uri):
             return True
     except (pa.ArrowException, OSError, ValueError):
         return False
@@ -232,8 +230,8 @@ def first_lines_of_text(spark: SparkSession, path: str | Sequence[str], checkpoi
     one task in order, and the ids are only compared within that task. Runs in
     the JVM with a map-side combine (one row per file and task is shuffled).
     """
-    rows = _split_rows(spark, path).withColumn("_id", F.monotonically_increasing_id())
-    extra = [c for c in rows.columns if c not in (*_SPLIT_KEYS, "line", "_id")]
+    rows = split_rows(spark, path).withColumn("_id", F.monotonically_increasing_id())
+    extra = [c for c in rows.columns if c not in (*SPLIT_KEYS, "line", "_id")]
     files = (
         rows.where(F.col("block_start") == 0)
         .groupBy(FILE, *[col(c) for c in extra])
@@ -497,49 +495,51 @@ def numbered_lines(spark: SparkSession, path: str | Sequence[str], index: DataFr
     between), the job fails instead of numbering lines wrongly.
     """
     lines = split_lines(spark, path)
-    offsets = index.select(*_SPLIT_KEYS, "line_offset")
-    joined = lines.join(broadcast_if_small(offsets), _SPLIT_KEYS, "left")
+    offsets = index.select(*SPLIT_KEYS, "line_offset")
+    joined = lines.join(broadcast_if_small(offsets), SPLIT_KEYS, "left")
     line_no = F.when(
         F.col("line_offset").isNull(), F.raise_error(F.lit("file splits changed since the line index was built"))
     ).otherwise(F.col("line_offset") + F.col("pos"))
-    extra = [c for c in lines.columns if c not in (*_SPLIT_KEYS, "line", "pos")]
+    extra = [c for c in lines.columns if c not in (*SPLIT_KEYS, "line", "pos")]
     return joined.select(FILE, *[col(c) for c in extra], line_no.cast("bigint").alias("line_no"), "line")
 
 
-def aligned_records(
-    spark: SparkSession,
-    path: str | Sequence[str],
-    index: DataFrame,
-    headers: DataFrame,
-    columns: Sequence[str],
-    found: list[Layout] | None = None,
-) -> DataFrame:
-    """Every data line (line_no > 0) with ``n_fields`` and the named columns,
-    each taken from the field under that name in the line's own file header.
+def fields_by_name(lines: DataFrame, headers: DataFrame, columns: Sequence[str], found: Sequence[Layout]) -> DataFrame:
+    """Replaces ``line``, the text of one record, with ``n_fields`` and the named columns.
 
-    Missing trailing fields are null, extra fields are ignored, and a last line
-    cut inside quotes keeps its partial value. Each file's column positions come
-    from a table with one row per file, broadcast after a size check.
+    Each value is the field under that name in the header of the record's own file. Missing
+    trailing fields are null, extra fields are ignored, and a last record cut inside quotes keeps
+    its partial value. The table of each file's column positions is broadcast after a size check.
     """
-    found = layouts(headers) if found is None else found
     width = max((len(lay.names) for lay in found), default=1)
     used = _used_positions(found, columns)
-    lines = numbered_lines(spark, path, index).where(F.col("line_no") > 0)
     schema = ", ".join(f"c{i} STRING" for i in range(width))
     parsed = lines.join(_file_positions(headers, found, columns), FILE, "left").withColumn(
         "_f", F.from_csv(F.col("line"), schema, CSV_DIALECT)
     )
     fields = [F.col("_f")[f"c{p}"] for p in used]
-    extra = [c for c in lines.columns if c not in (FILE, "line_no", "line")]
     return parsed.select(
-        FILE,
-        *[col(c) for c in extra],
-        "line_no",
+        *[col(c) for c in lines.columns if c != "line"],
         field_count(F.col("line")).alias("n_fields"),
         *[_pick(fields, used, F.col(f"_p{i}")).alias(c) for i, c in enumerate(columns)],
     )
 
 
+def aligned_records(
+    spark: SparkSession,
+    path: str | Sequence[str],
+    index: DataFrame,
+    headers: DataFrame,
+    columns: Sequence[str],
+    found: list[Layout] | None = None,
+) -> DataFrame:
+    """Every data line (line_no > 0) with ``n_fields`` and the named columns, aligned
+    by name (see :func:`fields_by_name`)."""
+    found = layouts(headers) if found is None else found
+    lines = numbered_lines(spark, path, index).where(F.col("line_no") > 0)
+    return fields_by_name(lines, headers, columns, found)
+
+
 def drop_truncated_records(records: DataFrame, bindings: DataFrame, roles: Sequence[str] = ("state", "label")) -> DataFrame:
     """Keeps records with enough fields to hold every bound column of their file:
     ``n_fields >= 1 +`` the largest bound position. Other short or long records stay."""
@@ -562,7 +562,7 @@ def record_width_report(spark: SparkSession, path: str | Sequence[str], headers:
     need = bindings.groupBy(FILE).agg((F.max("position") + 1).alias("_need"))
     extra = [c for c in headers.columns if c not in (FILE, "position", "column_name")]
     files = headers.select(FILE, *[col(c) for c in extra]).distinct().join(widths, FILE).join(need, FILE)
-    lines = _split_rows(spark, path).select(FILE, field_count(F.col("line")).alias("n_fields"))
+    lines = split_rows(spark, path).select(FILE, field_count(F.col("line")).alias("n_fields"))
     tagged = files.join(lines.groupBy(FILE, "n_fields").agg(F.count(F.lit(1)).alias("_n")), FILE)
     lines_where = lambda test: F.sum(F.when(test, F.col("_n")).otherwise(0)).cast("bigint")
     return tagged.groupBy(FILE, *[col(c) for c in extra], "n_columns").agg(

@@ -216,3 +216,19 @@ def test_header_reads_agree(spark, dirty):
         first, text = first_lines(spark, path), first_lines_of_text(spark, path)
         assert first.columns == text.columns
         assert sorted(map(tuple, first.collect())) == sorted(map(tuple, text.collect()))
+
+
+def test_typed_doses_and_records_set_aside(spark, scratch):
+    # A made-up delivery of two files with different column orders.
+    names = ["record_id", "patient_key", "patient_age", "patient_sex", "residence_uf", "facility_key", "vacina_nome", "applied_date"]
+    good = ["1", "p", "61", "F", "sp", "f", "COVID-19 LIRA-RNA - X", "2021-02-03"]
+    rows = [good, good, [*good[:2], "x61", None, "XX", *good[5:7], "03/02/2021"], [*good[:4], "", *good[5:]], [*good[:7], "2021-02-30"], good[:6]]
+    line = lambda row, order: ";".join(row[i] or "" for i in order if i < len(row))
+    for name, order in (("a", range(8)), ("b", [7, 6, 5, 4, 3, 2, 1, 0])):
+        write(scratch, f"{name}.csv", "\n".join(line(r, order) for r in ([names, *rows] if name == "a" else [names, good])))
+    got = runs.typed_doses(runs.Exports(spark, scratch), f"{scratch}-typed")
+    typed = sorted((os.path.basename(r.file_path), *[str(v) for v in tuple(r)[1:]]) for r in got.collect())
+    first = ("1", "p", "61", "F", "SP", "Sudeste", "f", "LIRA-RNA", "2021-02-03")
+    assert typed == [("a.csv", "1", *first), ("a.csv", "2", *first), ("a.csv", "3", "1", "p", "None", "None", "XX", "None", "f", "LIRA-RNA", "2021-02-03"), ("b.csv", "1", *first)]
+    aside = spark.read.parquet(f"{scratch}-typed/status=set_aside").orderBy("line_no").select("line_no", "reason", "original.applied_date").collect()
+    assert [tuple(r) for r in aside] == [(4, "no state or vaccine", "2021-02-03"), (5, "no valid day", "2021-02-30"), (6, "no state or vaccine", None)]
