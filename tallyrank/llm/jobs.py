@@ -45,7 +45,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     labels = table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    scores = toxicity.score(docs, docs.join(labels, "doc_id"))
+    scores = toxicity.score(docs, labels)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 

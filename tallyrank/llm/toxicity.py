@@ -113,17 +113,30 @@ def features(texts: pa.Array, restore: Restorer) -> Iterator[tuple[int, int, np.
         yield block.first_row, block.rows, np.concatenate(rows), np.concatenate(hashes)
 
 
-def train(labelled: DataFrame, model: np.ndarray, sample: int = 20_000, weight: float = 3.0, least: int = 3, share: float = 0.005, clean_cost: float = 5.0) -> tuple[np.ndarray, np.ndarray, float]:
+def labelled_texts(docs: DataFrame, labels: DataFrame, sample: int) -> DataFrame:
+    """(id, toxic, text) of at most ``sample`` distinct labelled texts, those of the smallest hashes.
+
+    The choice is made on hashes, so only chosen texts are shuffled. A text is toxic if any of its labels says so.
+    """
+    docs = docs.where("text is not null").withColumn("id", F.xxhash64("text"))
+    known = docs.select("doc_id", "id").join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id")
+    known = write_table(known.groupBy("id").agg(F.max("toxic").alias("toxic")), scratch_path(docs.sparkSession, "labels"))
+    # Hashes are spread evenly: of a large table, the part below this bound holds the sample with near certainty.
+    place = F.col("id") / float(1 << 64) + 0.5
+    chosen = known.where(place <= 1.2 * sample / max(known.count(), 1)).orderBy("id").limit(sample)
+    return docs.join(F.broadcast(chosen), "id").groupBy("id").agg(F.max("toxic").alias("toxic"), F.min("text").alias("text"))
+
+
+def train(docs: DataFrame, labels: DataFrame, model: np.ndarray, sample: int = 20_000, weight: float = 3.0, least: int = 3, share: float = 0.005, clean_cost: float = 5.0, lengths: int = 6) -> tuple[np.ndarray, np.ndarray, float]:
     """Words and beginnings that mark toxic texts: sorted hashes, their probabilities, and that of a text without any.
 
-    ``labelled`` has text and toxic. At most ``sample`` distinct texts are used, those of the
-    smallest hashes. Features are taken greedily: the next one explains the most toxic texts
-    that none before it does, so words that merely stand beside a marker are left out. It must
-    explain at least ``least`` texts and a ``share`` of all toxic ones, after ``clean_cost`` texts
-    are taken off for each clean text that holds it.
+    At most ``sample`` distinct texts are used. Features are taken greedily: the next one explains the
+    most toxic texts that none before it does, so words that merely stand beside a marker are left out.
+    It must explain at least ``least`` texts and a ``share`` of all toxic ones, after ``clean_cost`` texts
+    are taken off for each clean text that holds it. Features that hardly any clean text holds are markers
+    in any case, if toxic texts of ``lengths`` clearly different lengths hold them: near copies of one
+    text don't count as evidence for each of its words.
     """
-    texts = labelled.where("text is not null and toxic is not null").groupBy("text").agg(F.max("toxic").alias("toxic"))
-    texts = texts.withColumn("id", F.xxhash64("text")).orderBy("id").limit(sample)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restore = Restorer(model)
@@ -132,14 +145,17 @@ def train(labelled: DataFrame, model: np.ndarray, sample: int = 20_000, weight:
             for first, _, rows, hashes in features(batch.column(2), restore):
                 pairs = np.unique(np.rec.fromarrays([hashes, rows]))
                 at = pairs.f1 + first
-                yield pa.RecordBatch.from_arrays([pa.array(pairs.f0.view(np.int64)), pa.array(ids[at]), pa.array(toxic[at].astype(np.int32))], ["feature", "id", "toxic"])
+                length = np.log(np.bincount(pairs.f1) + 1)[pairs.f1] * 10
+                yield pa.RecordBatch.from_arrays([pa.array(pairs.f0.view(np.int64)), pa.array(ids[at]), pa.array(toxic[at].astype(np.int32)), pa.array(length.astype(np.int32))], ["feature", "id", "toxic", "length"])
 
-    spark = labelled.sparkSession
-    texts = write_table(texts.select("id", "toxic", "text"), scratch_path(spark, "labelled"))
+    spark = docs.sparkSession
+    texts = write_table(labelled_texts(docs, labels, sample), scratch_path(spark, "labelled"))
     base = texts.agg(F.avg("toxic")).first()[0] or 0.0
-    seen = write_table(texts.repartition(spark.sparkContext.defaultParallelism).mapInArrow(run, "feature long, id long, toxic int"), scratch_path(spark, "features"))
-    counts = seen.groupBy("feature").agg(F.sum("toxic").alias("t"), F.count("*").alias("n")).where(F.col("t") >= least)
+    seen = write_table(texts.repartition(spark.sparkContext.defaultParallelism).mapInArrow(run, "feature long, id long, toxic int, length int"), scratch_path(spark, "features"))
+    counts = seen.groupBy("feature").agg(F.sum("toxic").alias("t"), F.count("*").alias("n"), F.count_distinct(F.when(F.col("toxic") == 1, F.col("length"))).alias("lengths")).where(F.col("t") >= least)
     counts = counts.withColumn("p", (F.col("t") + weight * base) / (F.col("n") + weight)).where("p >= 0.5")
+    counts = write_table(counts, scratch_path(spark, "markers"))
+    certain = counts.where((F.col("lengths") >= lengths) & (F.col("n") - F.col("t") <= 0.02 * F.col("t"))).select("feature", "p").collect()
     pairs = seen.where("toxic = 1").join(counts, "feature").select("feature", "id", "p", (F.col("n") - F.col("t")).alias("clean")).toPandas()
     chosen: dict[int, float] = {}
     least = max(least, share * texts.where("toxic = 1").count())
@@ -151,15 +167,16 @@ def train(labelled: DataFrame, model: np.ndarray, sample: int = 20_000, weight:
         best = gain.index[0]
         chosen[best] = gain.p.iloc[0]
         pairs = pairs[~pairs.id.isin(pairs.id[pairs.feature == best])]
+    chosen = dict(certain) | chosen
     keys = np.array(sorted(chosen), dtype=np.int64).view(np.uint64)
     order = np.argsort(keys)
     return keys[order], np.array([chosen[k] for k in sorted(chosen)])[order], min(base, 0.05)
 
 
-def _scored(docs: DataFrame, labelled: DataFrame, finish: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: StructType | str, **options) -> DataFrame:
+def _scored(docs: DataFrame, labels: DataFrame, finish: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: StructType | str, **options) -> DataFrame:
     """What ``finish`` makes of each batch of documents and the scores of its rows."""
     model = log_model(letter_counts(docs))
-    keys, values, rest = train(labelled, model, **options)
+    keys, values, rest = train(docs, labels, model, **options)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restore = Restorer(model)
@@ -175,14 +192,14 @@ def _scored(docs: DataFrame, labelled: DataFrame, finish: Callable[[pa.RecordBat
     return docs.mapInArrow(run, schema)
 
 
-def score(docs: DataFrame, labelled: DataFrame, **options) -> DataFrame:
+def score(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     """Adds ``score`` to (doc_id, text): the probability, from 0 to 1, that a text is toxic.
 
-    ``labelled`` has text and toxic (0 or 1). A null or empty text gets the score of a text
+    ``labels`` has doc_id and toxic (0 or 1) of the documents to learn from. A null or empty text gets the score of a text
     without any marker; so does every text when no label is given.
     """
     finish = lambda batch, scores: pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
-    return _scored(docs.select("doc_id", "text"), labelled, finish, "doc_id long, score double", **options)
+    return _scored(docs.select("doc_id", "text"), labels, finish, "doc_id long, score double", **options)
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -190,5 +207,4 @@ def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) ->
 
     Each row is judged by its own text, also where ids are null or repeated.
     """
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    return _scored(docs, labelled, lambda batch, scores: batch.filter(pa.array(scores < threshold)), docs.schema)
+    return _scored(docs, labels, lambda batch, scores: batch.filter(pa.array(scores < threshold)), docs.schema)

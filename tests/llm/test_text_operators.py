@@ -186,8 +186,8 @@ def test_toxicity_reads_through_disguises(spark, empty):
     plain = lambda: " ".join(rng.choices(["the", "river", "moves", "under", "old", "bridges", "every", "winter"], k=12))
     known = [(f"{plain()} {'idiot ' * (i % 3 == 0)}{plain()}", int(i % 3 == 0)) for i in range(120)]
     docs = spark.createDataFrame([(0, f"{plain()} 1d10t"), (1, plain()), (2, f"you i d i o t {plain()}"), (3, None), (4, "")], "doc_id long, text string")
-    labelled = spark.createDataFrame(known, "text string, toxic int")
-    got = by_id(toxicity.score(docs.unionByName(labelled.selectExpr("100L as doc_id", "text")), labelled))
+    labelled = spark.createDataFrame([(100 + i, *row) for i, row in enumerate(known)], "doc_id long, text string, toxic int")
+    got = by_id(toxicity.score(docs.unionByName(labelled.select("doc_id", "text")), labelled))
     assert [got[i][0] >= 0.7 for i in range(5)] == [True, False, True, False, False]
     assert toxicity.score(empty, labelled).count() == 0 and toxicity.score(docs, labelled.limit(0)).count() == 5
 
