@@ -20,7 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyrank.operators.clean import clean_pairs
 from tallyrank.operators.clean import null_na_tokens as null_tokens_to_null
 from tallyrank.operators.layout import scratch_path, write_table
-from tallyrank.plans import history, loads, profiles, quality, rankings, reports, series, timings
+from tallyrank.plans import history, loads, misspellings, profiles, quality, rankings, reports, series, timings
+from tallyrank.sources.exports import select_by_keywords as select_columns
+
+# Words in the names of the columns that hold each role.
+DOSE_ROLES = {"state": ("uf",), "label": ("nome", "vacina"), "site_state": ("uf", "facility"), "document": ("documento",)}
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -174,6 +178,11 @@ def state_dose_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Cleaning and quality -------------------------------------------------------
 
 
+def select_by_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State, label, facility state and document id of every record, found by words in the column names."""
+    return select_columns(_doses(spark, tables_dir), DOSE_ROLES, fallback_first=["document"])
+
+
 def null_na_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """State and label with missing-value tokens as null, one row per record."""
     doses = _doses(spark, tables_dir).select("record_id", "residence_uf", "vacina_nome")
@@ -236,6 +245,11 @@ def dose_quarantine(spark: SparkSession, tables_dir: str, out: str | None = None
     return written.where(F.col("status") == "quarantined").select("record_id", "reason")
 
 
+def misspelt_vaccine_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vaccines of the delimiter profile at most two edits from a more frequent one."""
+    return misspellings.misspelt_labels(clean_pairs(_doses(spark, tables_dir), profile="delimiter"))
+
+
 def profile_label_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct raw label with what the three profiles make of it."""
     return profiles.profile_label_comparison(_doses(spark, tables_dir))
@@ -338,6 +352,11 @@ def merge_dose_loads(spark: SparkSession, tables_dir: str, store: str | None = N
 # Run timings ----------------------------------------------------------------
 
 
+def engine_speed_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host, whether one engine is really faster than another."""
+    return timings.engine_speed_verdicts(_timings(spark, tables_dir))
+
+
 def spark_speedup_by_input_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many times faster Spark is than each other engine, by input size."""
     return timings.spark_speedup_by_input_size(_timings(spark, tables_dir))

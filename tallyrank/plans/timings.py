@@ -7,7 +7,10 @@ an unrecorded stage counts as zero seconds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from math import exp, lgamma, log, sqrt
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrank.functions.formatting import stage_total
@@ -89,3 +92,44 @@ def spark_speedup_by_input_size(timings: DataFrame) -> DataFrame:
         F.count_if(F.col("spark_total") < F.col("total")).alias("spark_wins"),
         F.median(F.col("total") / F.col("spark_total")).alias("speedup"),
     )
+
+
+def median_bounds(n: int, error: float = 0.05) -> int:
+    """k, so that the k-th smallest and the k-th largest of ``n`` values enclose the true median with
+    probability ``1 - error``; 0 if no two do.
+
+    Each value lies below the median like a coin toss, so k is the largest number for which ``n``
+    tosses give fewer than k heads with a probability of at most half the error.
+    """
+    # Further than ten standard deviations from the middle, nothing counts.
+    k, below = max(0, int(n / 2 - 5 * sqrt(n))), 0.0
+    while True:
+        below += exp(lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1) - n * log(2))
+        if below > error / 2:
+            return k
+        k += 1
+
+
+def engine_speed_verdicts(timings: DataFrame) -> DataFrame:
+    """Per host and pair of engines, how many times faster the first is, and whether that may be chance.
+
+    ``speedup`` is the median ratio of the total times over all runs that both measured on the host.
+    ``low`` and ``high`` enclose the true median with 95 percent confidence, whatever the distribution;
+    ``faster`` names an engine only if both lie on one side of 1.
+    """
+    once = timings.groupBy("host", "run_id", "engine").agg(*[F.max(c).alias(c) for _, c in STAGES])
+    totals = once.groupBy("host", "run_id").agg(*[F.max(F.when(F.col("engine") == e, stage_total([F.col(c) for _, c in STAGES]))).alias(e) for e in ENGINES])
+    pairs = [(e, r) for i, e in enumerate(ENGINES) for r in ENGINES[i + 1 :]]
+    ratios = F.array(*[F.when(F.col(e) > 0, F.struct(F.lit(e).alias("engine"), F.lit(r).alias("rival"), (F.col(r) / F.col(e)).alias("ratio"))) for e, r in pairs])
+    rows = totals.select("host", F.inline(F.array_compact(ratios))).where(F.col("ratio").isNotNull())
+    group = ["host", "engine", "rival"]
+
+    @F.pandas_udf("long")
+    def bounds(runs: pd.Series) -> pd.Series:
+        return runs.map(median_bounds)
+
+    groups = rows.groupBy(*group).agg(F.count("*").alias("runs"), F.median("ratio").alias("speedup")).withColumn("k", bounds("runs"))
+    placed = rows.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy("ratio"))).join(groups, group)
+    at = lambda place: F.max(F.when(F.col("place") == place, F.col("ratio")))
+    found = placed.groupBy(*group, "runs", "speedup").agg(at(F.col("k")).alias("low"), at(F.when(F.col("k") > 0, F.col("runs") + 1 - F.col("k"))).alias("high"))
+    return found.withColumn("faster", F.when(F.col("low") > 1, F.col("engine")).when(F.col("high") < 1, F.col("rival")))

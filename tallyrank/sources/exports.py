@@ -372,18 +372,28 @@ def bind_columns(
     )
 
 
-def bind_by_keywords(names: Sequence[str], roles: Mapping[str, Sequence[str]] = DEFAULT_ROLES) -> dict[str, str]:
+def bind_by_keywords(
+    names: Sequence[str], roles: Mapping[str, Sequence[str]] = DEFAULT_ROLES, fallback_first: Sequence[str] = ()
+) -> dict[str, str]:
     """Role to the first name (in order) whose lower-case form contains every
-    lower-cased keyword of the role; raises when a role has no match."""
+    lower-cased keyword of the role. Without a match, a role in ``fallback_first``
+    takes the first name, and any other raises."""
     bound: dict[str, str] = {}
     for role, words in roles.items():
         match = next((n for n in names if all(w.lower() in n.lower() for w in words)), None)
+        if match is None and role in fallback_first and names:
+            match = names[0]
         if match is None:
             raise ValueError(f"no header column matches the keywords of role {role!r}: {list(names)}")
         bound[role] = match
     return bound
 
 
+def select_by_keywords(df: DataFrame, roles: Mapping[str, Sequence[str]] = DEFAULT_ROLES, fallback_first: Sequence[str] = ()) -> DataFrame:
+    """The columns that :func:`bind_by_keywords` finds among those of any table, under their role names."""
+    return df.select(*[col(name).alias(role) for role, name in bind_by_keywords(df.columns, roles, fallback_first).items()])
+
+
 def bound_names(
     headers: DataFrame, roles: Mapping[str, Sequence[str]] = DEFAULT_ROLES, file_order: str = FILE
 ) -> dict[str, str]:
