@@ -24,7 +24,7 @@ _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: A word, a colon or equals sign, and the value behind it.
-_KEYED = re.compile(r"(?<!\w)([^\W\d_][\w.-]{1,40})[\"']?[ \t]{0,2}([:=])[ \t]{0,2}[\"']?([^\s\"'|,;<>]{6,200})")
+_KEYED = re.compile(r"(?<![\w.-])[\d_.-]*+(?<!\w)([^\W\d_][\w.-]++)[\"']?[ \t]{0,2}([:=])[ \t]{0,2}[\"']?([^\s\"'|,;<>]{6,})")
 #: Values that are identifiers wherever they stand: 24 or more hexadecimal digits with both letters and digits.
 _HEX = re.compile(r"(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{24,}", re.I)
 

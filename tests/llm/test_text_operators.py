@@ -219,6 +219,23 @@ def test_main_text_follows_changing_text_beside_and_inside_articles(spark):
     assert got[107][1] == "Copied\nSame words"
 
 
+def test_main_text_keeps_whole_articles(spark):
+    recipe = """<nav>Home</nav><article><h1>Recipe {0}</h1><h2>Ingredients</h2><p>{0} eggs</p><h2>Method</h2>
+        <section class="notice-board"><p>Boil all day</p></section><div class="cookie-notice">We use {0} cookies</div><p class="x>Stir {0} times</p></article>"""
+    rows = [(i, "http://a.example/", recipe.format(i)) for i in range(40)]
+    got = by_id(wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")))
+    assert all(got[i][1] == f"Recipe {i}\nIngredients\n{i} eggs\nMethod\nBoil all day\nStir {i} times" for i in range(40))
+
+
+def test_long_values_are_marked_to_their_end(spark):
+    # Made-up credentials; the values and one key are longer than any usual one.
+    token = "0a1b2c3d4e" * 40
+    texts = [f"token = {token}{i}f" for i in range(6)] + [f"{'very-long-' * 9}token = {token}7f", f"--token = {token}9f."]
+    rows = by_id(personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [rows[i][5] for i in range(6)] == ["id:8:410"] * 6
+    assert rows[7][5].startswith("id:10:41")
+
+
 def test_rejected_rows_leave_others_of_their_id(spark):
     # Made-up insults in made-up sentences.
     rng = random.Random(8)
