@@ -149,6 +149,6 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5.0, 2.0, 1.0),
     for the id, so ids should be unique.
     """
     counts = mix(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), weights, cap)
-    counts = counts.groupBy("doc_id").agg(F.max("copies").alias("_copies")).withColumnRenamed("doc_id", "_id").where("_copies > 0")
-    taken = docs.join(counts, docs["doc_id"].eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[docs[c] for c in docs.columns])
+    counts = counts.groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies")).where("copies > 0")
+    taken = docs.select(F.struct("*").alias("row")).join(counts, F.col("row.doc_id").eqNullSafe(F.col("id")))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -223,5 +223,6 @@ def near_duplicates(docs: DataFrame, n: int = 2, threshold: int = 80) -> DataFra
 
 def without_near_duplicates(docs: DataFrame, n: int = 5, threshold: int = 80) -> DataFrame:
     """One document of each group of near-duplicates, with all its columns; of rows that share a kept id and are exact repeats, one."""
-    kept = near_duplicates(docs, n, threshold).where("kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_id")), "left_semi").distinct()
+    kept_id = "kept_" + max(docs.columns, key=len)  # longer than any column, so no column has it
+    kept = near_duplicates(docs, n, threshold).where("kept").select(F.col("doc_id").alias(kept_id)).distinct()
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept[kept_id]), "left_semi").distinct()

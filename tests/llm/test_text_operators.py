@@ -227,6 +227,20 @@ def test_main_text_keeps_whole_articles(spark):
     assert all(got[i][1] == f"Recipe {i}\nIngredients\n{i} eggs\nMethod\nBoil all day\nStir {i} times" for i in range(40))
 
 
+def test_stages_keep_rows_and_columns_of_any_name(docs, empty):
+    odd = docs.withColumnsRenamed({"lang": "_id", "extra": "kept_id"}).selectExpr("*", "1 as copies", "2 as `_copy`", "'r' as id", "'x' as row")
+    for stage in (near_dedup.without_near_duplicates, mixing.mixed_documents):
+        assert stage(odd).columns == odd.columns
+        assert stage(empty).count() == 0
+    groups = by_id(near_dedup.near_duplicates(docs, n=5))
+    kept = near_dedup.without_near_duplicates(odd).collect()
+    assert sorted(str(r.doc_id) for r in kept) == sorted(str(i) for i, g in groups.items() if g[2])
+    mixed = mixing.mixed_documents(odd.where("doc_id is not null").dropDuplicates(["doc_id"]))
+    taken = {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
+    plan = mixing.mix(docs.where("doc_id is not null").dropDuplicates(["doc_id"]).select("doc_id", "source", mixing.word_count(docs.text).alias("size")))
+    assert taken == {r.doc_id: r["copies"] for r in plan.collect() if r["copies"]}
+
+
 def test_long_values_are_marked_to_their_end(spark):
     # Made-up credentials; the values and one key are longer than any usual one.
     token = "0a1b2c3d4e" * 40
