@@ -325,6 +325,11 @@ def leader_changes_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.leader_changes_by_state(_doses(spark, tables_dir))
 
 
+def doses_by_reign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Doses of each state while one vaccine led it, and the leader's share of them."""
+    return history.doses_by_reign(_doses(spark, tables_dir))
+
+
 def record_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Old and new value of every column that a re-sent record changed."""
     return history.record_corrections(_doses(spark, tables_dir))

@@ -13,6 +13,8 @@ from tallyrank.functions.labels import label_delimiter, label_regex
 from tallyrank.operators.aggregate import count_by
 from tallyrank.operators.clean import STATE, VACCINE
 from tallyrank.operators.dedup import latest_values
+from tallyrank.operators.layout import scratch_path, write_table
+from tallyrank.operators.periods import attach_valid
 
 
 def decade(age: Column) -> Column:
@@ -58,18 +60,26 @@ def vaccine_sequence_counts(doses: DataFrame) -> DataFrame:
     )
 
 
+def _daily_counts(doses: DataFrame) -> DataFrame:
+    """Doses ``n`` of each state, vaccine (regex profile) and valid day."""
+    usable = doses.where(F.col("residence_uf").isNotNull() & F.col("vacina_nome").isNotNull())
+    raw = count_by(usable, ["residence_uf", "vacina_nome", "applied_date"], out="n")
+    keyed = raw.select(
+        F.upper("residence_uf").alias(STATE), label_regex(F.col("vacina_nome")).alias(VACCINE), parse_day(F.col("applied_date")).alias("applied_on"), "n"
+    ).where(F.col("applied_on").isNotNull())
+    return keyed.groupBy(STATE, VACCINE, "applied_on").agg(F.sum("n").alias("n"))
+
+
 def leader_changes_by_state(doses: DataFrame) -> DataFrame:
     """Each state's first leading vaccine and every later takeover, by doses applied to date.
 
     A tie goes to the smaller vaccine. Running totals only grow, so the leader of a day holds the
     largest total that any vaccine of the state has reached by then; no day-by-vaccine grid is needed.
     """
-    usable = doses.where(F.col("residence_uf").isNotNull() & F.col("vacina_nome").isNotNull())
-    raw = count_by(usable, ["residence_uf", "vacina_nome", "applied_date"], out="n")
-    keyed = raw.select(
-        F.upper("residence_uf").alias(STATE), label_regex(F.col("vacina_nome")).alias(VACCINE), parse_day(F.col("applied_date")).alias("applied_on"), "n"
-    ).where(F.col("applied_on").isNotNull())
-    daily = keyed.groupBy(STATE, VACCINE, "applied_on").agg(F.sum("n").alias("n"))
+    return _leader_changes(_daily_counts(doses))
+
+
+def _leader_changes(daily: DataFrame) -> DataFrame:
     total = F.sum("n").over(Window.partitionBy(STATE, VACCINE).orderBy("applied_on"))
     best = daily.withColumn("total", total).groupBy(STATE, "applied_on").agg(F.min(F.struct((-F.col("total")).alias("minus"), VACCINE)).alias("best"))
     days = Window.partitionBy(STATE).orderBy("applied_on")
@@ -79,6 +89,28 @@ def leader_changes_by_state(doses: DataFrame) -> DataFrame:
     )
 
 
+def doses_by_reign(doses: DataFrame) -> DataFrame:
+    """How each state's doses split while one vaccine led it: did the leader earn its place then, or live on earlier doses?
+
+    A reign lasts from the day a vaccine takes the lead, by doses applied to date, to the next takeover. One row
+    per reign: ``doses`` applied in it, ``leader_doses`` of the leader among them, and the latter's percentage.
+    """
+    daily = write_table(_daily_counts(doses), scratch_path(doses.sparkSession, "daily-counts"))
+    reigns = _leader_changes(daily).select(
+        STATE,
+        F.col("applied_on").alias("leads_from"),
+        F.lead("applied_on").over(Window.partitionBy(STATE).orderBy("applied_on")).alias("leads_to"),
+        F.struct(F.col(VACCINE).alias("leader"), F.col("applied_on").alias("since")).alias("reign"),
+    )
+    placed = attach_valid(daily, reigns, STATE, "applied_on", "leads_from", "leads_to")
+    of_leader = F.sum(F.when(F.col(VACCINE) == F.col("reign.leader"), F.col("n")).otherwise(0))
+    return (
+        placed.groupBy(STATE, "reign")
+        .agg(F.sum("n").alias("doses"), of_leader.alias("leader_doses"))
+        .select(STATE, "reign.since", "reign.leader", "doses", "leader_doses", (100 * F.col("leader_doses") / F.col("doses")).alias("leader_percent"))
+    )
+
+
 def record_corrections(doses: DataFrame, key: str = "record_id", version: str = "ingested_at") -> DataFrame:
     """What each later version of a record changed: one row per column, with the old and new value.
 

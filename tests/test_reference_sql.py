@@ -43,6 +43,7 @@ ODD = [
     "monthly_doses_by_vaccine",
     "patient_dose_intervals",
     "second_dose_share_by_state",
+    "doses_by_reign",
 ]
 
 
