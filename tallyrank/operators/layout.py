@@ -7,6 +7,7 @@ several reports share one small intermediate table.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 import pandas as pd
@@ -107,3 +108,20 @@ def collect_result(df: DataFrame, max_rows: int = 100_000) -> pd.DataFrame:
     if len(pdf) > max_rows:
         raise ValueError(f"result has more than {max_rows} rows; write it as a table instead")
     return pdf
+
+
+def child_numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """The numbers ``n`` of all entries ``<prefix><n>`` directly in a folder; none when it is missing."""
+    system, target = _file_system(spark, path)
+    if not system.exists(target):
+        return []
+    entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(target))
+    # Joined in the JVM, as reading the names one by one takes two calls each.
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(entries).mkString("\n")
+    return sorted(map(int, re.findall(rf"/{re.escape(prefix)}([0-9]+)$", paths, re.M)))
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Creates an empty file; fails when it exists."""
+    system, target = _file_system(spark, path)
+    system.create(target, False).close()

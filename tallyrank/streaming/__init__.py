@@ -1,6 +1,7 @@
 """Structured Streaming jobs: rankings and daily series kept current as files land."""
 
 from tallyrank.streaming.counts import (
+    compact,
     current_values,
     daily_counts,
     daily_from_table,
@@ -12,6 +13,7 @@ from tallyrank.streaming.counts import (
 from tallyrank.streaming.exports import ranked_from_batches, read_export_stream, realign, run_export_counts
 
 __all__ = [
+    "compact",
     "current_values",
     "daily_counts",
     "daily_from_table",

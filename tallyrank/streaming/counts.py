@@ -19,12 +19,14 @@ day still counts, and the state holds only one row per (state, vaccine) or
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyrank.operators.layout import refuse_used_output
+from tallyrank.operators.layout import child_numbers, create_marker, refuse_used_output
 from tallyrank.operators.aggregate import count_by
 from tallyrank.operators.clean import STATE, VACCINE, clean_pairs
 from tallyrank.plans.rankings import GROUP_COL, ITEM_COL, TOP_N, ranked_top
@@ -85,10 +87,54 @@ def run_to_table(aggregate: DataFrame, table: str, checkpoint: str, name: str |
     return writer.start()
 
 
+def _snapshots(table: str) -> str:
+    return f"{table}/_snapshots"  # Spark skips names with a leading underscore when it reads the log
+
+
+def _latest_snapshot(spark: SparkSession, table: str) -> tuple[int, str | None]:
+    """The last batch that a complete snapshot covers, and its folder; (-1, None) without one."""
+    covered = child_numbers(spark, _snapshots(table), "complete-")
+    return (covered[-1], f"{_snapshots(table)}/upto-{covered[-1]}") if covered else (-1, None)
+
+
+def _updates(spark: SparkSession, table: str, batches: list[int]) -> DataFrame:
+    folders = [f"{table}/{BATCH}={n}" for n in batches]
+    return spark.read.option("basePath", table).parquet(*folders).withColumn(BATCH, F.col(BATCH).cast("bigint"))
+
+
+def _latest_updates(spark: SparkSession, table: str, keys: list[str], value: str, last: int | None = None) -> DataFrame:
+    """The latest value of each key and its batch, from the newest snapshot and the batches after it."""
+    covered, snapshot = _latest_snapshot(spark, table)
+    later = [n for n in child_numbers(spark, table, f"{BATCH}=") if n > covered and (last is None or n <= last)]
+    parts = [spark.read.parquet(snapshot)] if snapshot else []
+    if later or not parts:
+        parts.append(_updates(spark, table, later))
+    log = reduce(DataFrame.unionByName, [p.select(*keys, value, BATCH) for p in parts])
+    return log.groupBy(*keys).agg(F.max_by(F.col(value), F.col(BATCH)).alias(value), F.max(BATCH).alias(BATCH))
+
+
+def compact(spark: SparkSession, table: str, checkpoint: str, keys: list[str], value: str) -> int:
+    """Writes a snapshot of an update log's current values; returns the last batch it covers, -1 for none.
+
+    Readers take the newest snapshot and the batches after it, so reads cost the same however many batches
+    there were. Only batches that ``checkpoint`` lists as committed are covered: they never change again. A
+    snapshot counts from the moment its marker file exists, which is written last; one that was cut short is
+    ignored and written again. Nothing is deleted: the owner of the table may remove covered batches and all
+    snapshots but the newest. Run one compaction of a table at a time.
+    """
+    committed = child_numbers(spark, f"{checkpoint}/commits", "")
+    covered, _ = _latest_snapshot(spark, table)
+    if not committed or committed[-1] <= covered:
+        return covered
+    last = committed[-1]
+    _latest_updates(spark, table, keys, value, last).write.mode("overwrite").parquet(f"{_snapshots(table)}/upto-{last}")
+    create_marker(spark, f"{_snapshots(table)}/complete-{last}")
+    return last
+
+
 def current_values(spark: SparkSession, table: str, keys: list[str], value: str) -> DataFrame:
     """The latest value of every key in an update log kept by :func:`run_to_table`."""
-    log = spark.read.parquet(table)
-    return log.groupBy(*keys).agg(F.max_by(F.col(value), F.col(BATCH)).alias(value))
+    return _latest_updates(spark, table, keys, value).select(*keys, value)
 
 
 def ranked_from_table(spark: SparkSession, table: str, n: int = TOP_N) -> DataFrame:

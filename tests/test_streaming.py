@@ -107,3 +107,32 @@ def test_export_stream_refuses_other_headers_and_used_output(spark, scratch):
         f.write('"residence_uf";"vaccine"\n"SP";"BETA"')
     with pytest.raises(Exception, match="header names differ"):
         run(f"{scratch}/first")
+
+
+def test_compaction_keeps_values_and_survives_a_stop(spark, scratch):
+    first, second = arrivals()
+    landing, table, ck = f"{scratch}/landing", f"{scratch}/counts", f"{scratch}/ck"
+    schema, keys = batch(spark, first).schema, ["state", "vaccine"]
+
+    def land(rows):
+        batch(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        streams.run_to_table(streams.pair_counts(streams.read_arrivals(spark, landing, schema)), table, ck).awaitTermination()
+
+    def values():
+        return sorted(map(tuple, streams.current_values(spark, table, keys, "count").collect()))
+
+    assert streams.compact(spark, table, ck, keys, "count") == -1
+    land(first)
+    assert streams.compact(spark, table, ck, keys, "count") == 0
+    land(second)
+    want = [("RJ", "BETA", 2), ("SP", "ALFA ", 3), ("SP", "GAMA", 1)]
+    assert values() == want
+    # A snapshot that was cut short has files but no marker.
+    spark.createDataFrame([("SP", "ALFA ", 99, 1)], "state string, vaccine string, count long, batch_id long").write.parquet(f"{table}/_snapshots/upto-1")
+    assert values() == want
+    assert streams.compact(spark, table, ck, keys, "count") == streams.compact(spark, table, ck, keys, "count") == 1
+    assert values() == want
+    files = streams.current_values(spark, table, keys, "count").inputFiles()
+    assert files and all("_snapshots/upto-1/" in f for f in files)
+    land(first)
+    assert values() == [("RJ", "BETA", 3), ("SP", "ALFA ", 5), ("SP", "GAMA", 1)]
