@@ -28,6 +28,7 @@ from tallyrank.operators.lookup import (
     region_of,
     region_table,
 )
+from tallyrank.operators.periods import attach_valid
 from tallyrank.operators.ranking import (
     leader_per_group,
     position_in_group,
@@ -48,6 +49,7 @@ __all__ = [
     "STATE_REGIONS",
     "approx_top_items",
     "attach_region",
+    "attach_valid",
     "clean_pairs",
     "collect_result",
     "count_by",
