@@ -342,7 +342,7 @@ def patients_by_period(spark: SparkSession, tables_dir: str, out: str | None = N
     return series.patients_by_period(write_table(sketches, out or scratch_path(spark, "daily-patients")))
 
 
-def merge_dose_loads(spark: SparkSession, tables_dir: str, store: str | None = None, bucket_rows: int = 4_000_000) -> DataFrame:
+def merge_dose_loads(spark: SparkSession, tables_dir: str, store: str | None = None, bucket_rows: int = 250_000) -> DataFrame:
     """Merges each month's load into a kept table of current records and returns the log of all loads.
 
     The table lies in ``store`` (a new folder under the shared checkpoint folder unless given), in

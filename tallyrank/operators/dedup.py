@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 from tallyrank.operators.clean import col
 
 
-def latest_per_key(df: DataFrame, key: str, version: str, tiebreak: Sequence[str] | None = None) -> DataFrame:
-    """One row per ``key``: the greatest ``version``.
+def latest_per_key(df: DataFrame, key: str | Sequence[str], version: str, tiebreak: Sequence[str] | None = None) -> DataFrame:
+    """One row per ``key`` (a column or several): the greatest ``version``.
 
     Rows tied on key and version resolve to the smallest by ``tiebreak`` (default:
     every other column in table order), ascending with nulls first, so the result
     never depends on row order. The shuffle is on the key, which is spread evenly;
     Spark trims each partition to one row per key before shuffling.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     if tiebreak is None:
-        tiebreak = [c for c in df.columns if c not in (key, version)]
-    w = Window.partitionBy(col(key)).orderBy(col(version).desc(), *[col(c).asc_nulls_first() for c in tiebreak])
+        tiebreak = [c for c in df.columns if c not in (*keys, version)]
+    w = Window.partitionBy(*[col(k) for k in keys]).orderBy(col(version).desc(), *[col(c).asc_nulls_first() for c in tiebreak])
     return df.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") == 1).drop("_pos")
 
 

@@ -49,6 +49,22 @@ def test_every_load_leaves_the_latest_records(spark, table, scratch):
     assert rows_of(store.log()) == log and rows_of(store.current()) == before
 
 
+def test_waiting_loads_are_merged_in_one_pass(spark, table, scratch):
+    store = RecordStore(spark, scratch, buckets=3)
+    merge_monthly_loads(store, table.where("month(ingested_at) = 1"))
+    merge_monthly_loads(store, table)
+    assert store.log().select("version").distinct().count() == 2
+    for month in (2, 4):
+        want = latest_per_key(table.where(f"month(ingested_at) <= {month}"), "record_id", "ingested_at")
+        assert rows_of(store.current(after=date(2021, month, 1))) == rows_of(want)
+    apart = RecordStore(spark, f"{scratch}-apart", buckets=3)
+    for month in (1, 2, 4):
+        apart.merge(date(2021, month, 1), table.where(f"month(ingested_at) = {month}"))
+    columns = [c for c in store.log().columns if c != "version"]
+    assert rows_of(store.log().select(columns)) == rows_of(apart.log().select(columns))
+    assert rows_of(store.current()) == rows_of(apart.current())
+
+
 def test_stop_before_the_log_entry_changes_nothing(spark, table, scratch, monkeypatch):
     store = RecordStore(spark, scratch, buckets=2)
     store.merge(date(2021, 1, 1), table.where("month(ingested_at) = 1"))
