@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrank.operators.clean import col
+from tallyrank.operators.layout import scratch_path, write_table
+
+# Hashes of repeated keys that are broadcast at most: some 200 MB in memory.
+MAX_REPEATED = 4_000_000
 
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], version: str, tiebreak: Sequence[str] | None = None) -> DataFrame:
@@ -25,9 +29,36 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], version: str, tiebre
     return df.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") == 1).drop("_pos")
 
 
+def split_repeated(df: DataFrame, keys: Sequence[str], max_repeated: int = MAX_REPEATED) -> tuple[DataFrame | None, DataFrame]:
+    """The rows whose ``keys`` stand in no other row, and all others.
+
+    Where most keys are unique, most rows then need no shuffle to be compared: only a hash of each key is
+    shuffled to find the repeated ones. Those hashes are written under the shared checkpoint folder. With
+    more than ``max_repeated`` of them, all rows count as others and the first part is None. Rows whose
+    keys merely share a hash are among the others too.
+    """
+    place = F.xxhash64(*[col(k) for k in keys])
+    hashes = df.groupBy(place.alias("_hash")).agg(F.count("*").alias("_n")).where(F.col("_n") > 1).select("_hash")
+    repeated = write_table(hashes, scratch_path(df.sparkSession, "repeated-keys"))
+    if repeated.count() > max_repeated:
+        return None, df
+    same = place == F.col("_hash")
+    return df.join(F.broadcast(repeated), same, "left_anti"), df.join(F.broadcast(repeated), same, "left_semi")
+
+
 def latest_values(df: DataFrame, key: str, version: str, columns: Sequence[str]) -> DataFrame:
     """``key`` and ``columns`` of the rows that :func:`latest_per_key` keeps.
 
+    Rows whose key is unique are kept where they are; only the others are shuffled and compared.
+    """
+    once, others = split_repeated(df, [key])
+    latest = _latest_of_repeated(others, key, version, columns)
+    return latest if once is None else once.select(col(key), *[col(c) for c in columns]).unionByName(latest)
+
+
+def _latest_of_repeated(df: DataFrame, key: str, version: str, columns: Sequence[str]) -> DataFrame:
+    """As :func:`latest_values`, for keys with several rows.
+
     Only these columns are shuffled. Whole rows are compared for those keys alone
     whose newest rows differ in ``columns``.
     """

@@ -181,3 +181,14 @@ def test_latest_values_equal_those_of_the_latest_rows(spark):
     got = latest_values(df, "k", "t", ["v"])
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert ("a", "z") in map(tuple, got.collect()) and (None, "u") in map(tuple, got.collect())
+
+
+def test_only_rows_with_repeated_keys_are_compared(spark):
+    from tallyrank.operators.dedup import split_repeated
+
+    df = spark.createDataFrame([("a", 1), ("b", 1), ("b", 2), (None, 1), (None, 1), ("c", 1)], "k string, v int")
+    once, others = split_repeated(df, ["k"])
+    assert sorted(map(tuple, once.collect())) == [("a", 1), ("c", 1)]
+    assert sorted(map(tuple, others.collect()), key=str) == [("b", 1), ("b", 2), (None, 1), (None, 1)]
+    once, others = split_repeated(df, ["k"], max_repeated=1)
+    assert once is None and others.count() == 6
