@@ -26,19 +26,30 @@ def vaccinated_patients_by_group(doses: DataFrame) -> DataFrame:
     """Patients and doses by state, age decade and sex, with every subtotal.
 
     ``all_states``, ``all_ages`` and ``all_sexes`` tell a column that is taken together from a
-    null value. Doses are counted per patient first, so the eight levels are built from one row
-    per patient and group.
+    null value. Doses are counted per patient first. Of a patient's rows that fall together on a
+    level, only the first counts as a patient there, so no patient key is shuffled again.
     """
     current = latest_values(doses, "record_id", "ingested_at", ["patient_key", "residence_uf", "patient_age", "patient_sex"])
     groups = [F.upper("residence_uf").alias(STATE), decade(F.col("patient_age")).alias("age_from"), F.col("patient_sex").alias("sex")]
-    patients = count_by(current.select("patient_key", *groups), ["patient_key", STATE, "age_from", "sex"], out="n")
-    levels = patients.cube(STATE, "age_from", "sex").agg(
-        *[F.grouping(c).alias(f"_{c}") for c in (STATE, "age_from", "sex")],
-        F.count_distinct("patient_key").alias("patients"),
+    placed = current.select("patient_key", *groups).repartition("patient_key")
+    patients = count_by(placed, ["patient_key", STATE, "age_from", "sex"], out="n")
+    columns = (STATE, "age_from", "sex")
+    first = {frozenset(columns): F.lit(True)}
+    # Three sort orders serve all levels: each begins with the columns of its levels.
+    for order, depths in ((columns, (0, 1, 2)), (("age_from", "sex", STATE), (1, 2)), (("sex", STATE, "age_from"), (1, 2))):
+        for n in depths:
+            first[frozenset(order[:n])] = F.row_number().over(Window.partitionBy("patient_key", *order[:n]).orderBy(*order[n:])) == 1
+    # The grouping id has a bit for each column, the first one highest, set where it is taken together.
+    split_by = [frozenset(c for i, c in enumerate(columns) if not level >> (2 - i) & 1) for level in range(8)]
+    levels = patients.select("*", *[first[s].alias(f"_first{i}") for i, s in enumerate(split_by)]).cube(*columns).agg(
+        F.grouping_id().cast("int").alias("_level"),
+        *[F.grouping(c).alias(f"_{c}") for c in columns],
+        *[F.count_if(f"_first{i}").alias(f"_patients{i}") for i in range(8)],
         F.sum("n").alias("doses"),
     )
     together = [(F.col(f"_{c}") == 1).alias(name) for c, name in ((STATE, "all_states"), ("age_from", "all_ages"), ("sex", "all_sexes"))]
-    return levels.select(*together, STATE, "age_from", "sex", "patients", "doses")
+    counted = F.get(F.array(*[f"_patients{i}" for i in range(8)]), F.col("_level"))
+    return levels.select(*together, STATE, "age_from", "sex", counted.alias("patients"), "doses")
 
 
 def vaccine_sequence_counts(doses: DataFrame) -> DataFrame:

@@ -86,3 +86,9 @@ def test_record_versions_shuffle_once(spark, sf001):
     plan = final_plan(jobs.duplicate_load_report(spark, sf001))
     assert plan.count("Exchange hashpartitioning(source_system") == 2
     assert plan.count("Exchange") == 2
+
+
+def test_patient_keys_are_shuffled_once(spark, sf001):
+    plan = final_plan(jobs.vaccinated_patients_by_group(spark, sf001))
+    shuffles = [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert len([keys for keys in shuffles if "patient_key" in keys.split("), ")[0]]) == 1
