@@ -19,6 +19,8 @@ from tallyrank.operators.lookup import is_mapped_state
 from tallyrank.operators.ranking import top_n_with_ties
 from tallyrank.plans.rankings import GROUP_COL, ITEM_COL, TOP_N, ranked_top
 
+PARTITION_ROWS = 200_000
+
 
 def na_token_counts(doses: DataFrame, tokens: Sequence[str] = NA_TOKENS) -> DataFrame:
     """How often each missing-value token occurs in each string column.
@@ -114,14 +116,16 @@ def duplicate_load_report(doses: DataFrame, system: str = "source_system", key:
 
     A row goes into the shuffle as its system, record id and a 128-bit hash of all
     its columns. Rows are partitioned once by (system, record id); counting
-    identical rows and then versions per record both reuse that partitioning.
+    identical rows and then versions per record both reuse that partitioning. There is
+    at least a partition for every ``PARTITION_ROWS`` rows, so a task's memory doesn't grow with the table.
     """
     # Hashing skips nulls, so the null flags tell in which column a value stands.
     values = [col(c) for c in doses.columns] + [col(c).isNull() for c in doses.columns]
     digest = F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
+    tasks = doses.sparkSession.sparkContext.defaultParallelism
     distinct_rows = (
         doses.select(col(system), col(key), digest.alias("_row"))
-        .repartition(col(system), col(key))
+        .repartition(max(tasks, doses.count() // PARTITION_ROWS + 1), col(system), col(key))
         .groupBy(col(system), col(key), "_row")
         .agg(F.count(F.lit(1)).alias("_n"))
     )

@@ -88,6 +88,15 @@ def test_record_versions_shuffle_once(spark, sf001):
     assert plan.count("Exchange") == 2
 
 
+def test_tasks_of_the_load_report_hold_a_bounded_number_of_rows(spark, sf001, monkeypatch):
+    from tallyrank.plans import quality
+
+    monkeypatch.setattr(quality, "PARTITION_ROWS", 100)
+    rows = jobs.read_table(spark, sf001, "dose_records").count()
+    plan = final_plan(jobs.duplicate_load_report(spark, sf001))
+    assert f", {rows // 100 + 1}), REPARTITION_BY_NUM" in plan
+
+
 def test_patient_keys_are_shuffled_once(spark, sf001):
     plan = final_plan(jobs.vaccinated_patients_by_group(spark, sf001))
     shuffles = [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
