@@ -18,6 +18,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -52,8 +53,9 @@ class Encoder:
 
     def _encode(self, pieces: list[str], together: int = 1 << 14) -> Iterator[tuple[str, bytes]]:
         """The ids of new pieces. Those that start with white space are encoded as one text, which is faster, and cut apart by their bytes."""
-        joined = [p for p in pieces if _JOINS.match(p)]
-        alone = [p for p in pieces if not _JOINS.match(p)]
+        joined, alone = [], []
+        for p in pieces:
+            (joined if _JOINS.match(p) else alone).append(p)
         for i in range(0, len(joined), together):
             part = joined[i : i + together]
             ids = np.array(self.tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, dtype="<u4")
@@ -69,17 +71,13 @@ class Encoder:
 
     def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
         pieces = [_PIECES.findall(t) if t else [] for t in texts]
-        fresh = dict(self._encode(list({p for own in pieces for p in own if p not in self.known})))
-        room = self.remember - len(self.known)
-        if len(fresh) <= room:
-            self.known.update(fresh)
-            get = self.known.__getitem__
-        else:
-            known, get = self.known, lambda p: known.get(p) or fresh[p]
-        out = [np.frombuffer(b"".join(map(get, own)), dtype="<u4") for own in pieces]
-        if 0 < room < len(fresh):
-            self.known.update(list(fresh.items())[:room])
-        return out
+        # The pieces of these texts alone make a small dictionary, which is faster to look up than all known ones.
+        own = set(chain.from_iterable(pieces))
+        found = dict(zip(own, map(self.known.get, own)))
+        fresh = dict(self._encode([p for p, ids in found.items() if ids is None]))
+        found.update(fresh)
+        self.known.update(islice(fresh.items(), max(0, self.remember - len(self.known))))
+        return [np.frombuffer(b"".join(map(found.__getitem__, text)), dtype="<u4") for text in pieces]
 
 
 _encoders: dict[str, Encoder] = {}
