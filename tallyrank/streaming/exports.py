@@ -16,7 +16,6 @@ and restart neither loses nor recounts a file.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyrank.operators.clean import STATE, VACCINE
 from tallyrank.operators.layout import broadcast_if_small, refuse_used_output
 from tallyrank.plans.rankings import TOP_N, ranked_top, vaccine_counts
-from tallyrank.sources.exports import CSV_DIALECT, FILE, first_lines, header_columns, layouts
+from tallyrank.sources.exports import CSV_DIALECT, FILE, first_lines_of_files, header_columns, layouts
 from tallyrank.streaming.counts import MAX_FILE_AGE
 
 BATCH = "batch_id"
@@ -55,10 +54,10 @@ def realign(batch: DataFrame, layout: Sequence[str], columns: Sequence[str]) ->
 
     Raises when a file's header has other names than ``layout``.
     """
-    files = [unquote(r[0]) for r in batch.select(FILE).distinct().collect()]
+    files = [r[0] for r in batch.select(FILE).distinct().collect()]
     if not files:
         return batch.select(*[F.lit(None).cast("string").alias(c) for c in columns]).limit(0)
-    headers = header_columns(first_lines(batch.sparkSession, files, checkpoint=False))
+    headers = header_columns(first_lines_of_files(batch.sparkSession, files))
     other = [found.first_file for found in layouts(headers) if set(found.names) != set(layout)]
     if other:
         raise ValueError(f"export files whose header names differ from the stream's layout: {other[:20]}")

@@ -76,6 +76,21 @@ def test_export_stream_realigns_and_counts_each_file_once(spark, scratch):
     assert got == [("RJ", "BETA", 1, 1), ("SP", "ALFA ", 1, 2), ("SP", "BETA", 2, 1)]
 
 
+def test_headers_of_a_batch_are_read_once(spark, scratch):
+    # A made-up export file whose header changes after the batch was aligned.
+    os.makedirs(scratch, exist_ok=True)
+    path = f"{scratch}/é 1.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("vacina_nome;residence_uf\nBETA;SP")
+    layout = ["residence_uf", "vacina_nome"]
+    rows = spark.read.csv(path, sep=";", header=True, schema="residence_uf string, vacina_nome string").select("*", "_metadata.file_path")
+    batch = spark.createDataFrame(rows.collect(), rows.schema)
+    aligned = export_streams.realign(batch, layout, layout)
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("residence_uf;vacina_nome\nSP;BETA")
+    assert [tuple(r) for r in aligned.collect()] == [("SP", "BETA")]
+
+
 def test_rerun_without_new_files_changes_nothing(spark, scratch):
     first, second = arrivals()
     landing, table, ck = f"{scratch}/landing", f"{scratch}/counts", f"{scratch}/ck"
