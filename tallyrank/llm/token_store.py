@@ -13,15 +13,14 @@ lowest first, padded to 64 bits) and uint32 ranks, one before each 64 bits.
 
 from __future__ import annotations
 
-import re
 import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,52 +31,94 @@ MAGIC = b"TDAC"
 END_OF_DOCUMENT = 2
 
 #: White space as Unicode defines it, which the tokenizers' pre-splitting follows.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: No token spans the end of a word and the white space after it, so these pieces can be encoded one by one.
-_PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_JOINS = re.compile(f"[{_SPACE}]+[^{_SPACE}]")
+_SPACE = [chr(c) for c in (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
+_SHORT_SPACE = np.isin(np.arange(256), [ord(c) for c in _SPACE if c.isascii()])
+_WIDE_SPACE = {n: [int.from_bytes(b) for c in _SPACE if len(b := c.encode()) == n] for n in (2, 3)}
+_WIDE_START = np.isin(np.arange(256), [c.encode()[0] for c in _SPACE if not c.isascii()])
+
+
+def _is_space(data: np.ndarray) -> np.ndarray:
+    """Whether each byte of a UTF-8 text belongs to white space."""
+    space = _SHORT_SPACE[data]
+    starts = np.flatnonzero(_WIDE_START[data])
+    for n, codes in _WIDE_SPACE.items():
+        starts = starts[starts <= len(data) - n]
+        code = np.zeros(len(starts), dtype=np.int64)
+        for i in range(n):
+            code = code << 8 | data[starts + i]
+        found = starts[np.isin(code, codes)]
+        for i in range(n):
+            space[found + i] = True
+    return space
+
+
+def _binary(data: np.ndarray, ends: np.ndarray) -> pa.LargeBinaryArray:
+    """The parts of ``data`` that end at these bytes."""
+    offsets = np.concatenate([[0], ends]).astype(np.int64)
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _parts(array: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of an array without nulls, and the places where its values begin and end in them."""
+    _, offsets, data = array.buffers()
+    places = np.frombuffer(offsets, np.int64)[array.offset : array.offset + len(array) + 1] if len(array) else np.zeros(1, np.int64)
+    return np.frombuffer(data or b"", np.uint8)[places[0] : places[-1]], places - places[0]
 
 
 class Encoder:
     """Encodes whole texts piece by piece and remembers frequent pieces, up to ``remember`` of them.
 
-    Exact for tokenizers that split at the start of white space, as byte-level BPE does.
+    A piece is a word with the white space before it, or the white space at the end of a text. No token
+    spans the end of a word and the white space after it where a tokenizer splits at the start of white
+    space, as byte-level BPE does. Each different piece is encoded once for all texts given together.
     """
 
     def __init__(self, path: str, remember: int = 400_000):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known, self.remember = Tokenizer.from_file(path), {}, remember
+        self.tokenizer, self.remember = Tokenizer.from_file(path), remember
+        self.known = self.known_ids = pa.array([], pa.large_binary())
         # Each character of a byte-level token stands for one byte.
         self.bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
 
-    def _encode(self, pieces: list[str], together: int = 1 << 14) -> Iterator[tuple[str, bytes]]:
-        """The ids of new pieces. Those that start with white space are encoded as one text, which is faster, and cut apart by their bytes."""
-        joined, alone = [], []
-        for p in pieces:
-            (joined if _JOINS.match(p) else alone).append(p)
-        for i in range(0, len(joined), together):
-            part = joined[i : i + together]
-            ids = np.array(self.tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, dtype="<u4")
-            ends = np.searchsorted(np.cumsum(self.bytes[ids]), np.cumsum([len(p.encode()) for p in part])) + 1
-            data, start = ids.tobytes(), 0
-            for p, end in zip(part, (4 * ends).tolist()):
-                yield p, data[start:end]
-                start = end
-        for i in range(0, len(alone), together):
-            part = alone[i : i + together]
-            for p, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                yield p, np.array(e.ids, dtype="<u4").tobytes()
-
-    def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
-        pieces = [_PIECES.findall(t) if t else [] for t in texts]
-        # The pieces of these texts alone make a small dictionary, which is faster to look up than all known ones.
-        own = set(chain.from_iterable(pieces))
-        found = dict(zip(own, map(self.known.get, own)))
-        fresh = dict(self._encode([p for p, ids in found.items() if ids is None]))
-        found.update(fresh)
-        self.known.update(islice(fresh.items(), max(0, self.remember - len(self.known))))
-        return [np.frombuffer(b"".join(map(found.__getitem__, text)), dtype="<u4") for text in pieces]
+    def _encode(self, pieces: pa.LargeBinaryArray, together: int = 1 << 14) -> pa.LargeBinaryArray:
+        """The ids of pieces that start with white space and end with a word. They are encoded as one text, which is faster, and cut apart by their bytes."""
+        data, places = _parts(pieces)
+        ids, ends, before = [], [], 0
+        for i in range(0, len(pieces), together):
+            cuts = places[i : i + together + 1]
+            own = np.array(self.tokenizer.encode_batch_fast([data[cuts[0] : cuts[-1]].tobytes().decode()], add_special_tokens=False)[0].ids, dtype="<u4")
+            ids.append(own)
+            ends.append(before + np.searchsorted(np.cumsum(self.bytes[own]), cuts[1:] - cuts[0]) + 1)
+            before += len(own)
+        return _binary(np.concatenate(ids), 4 * np.concatenate(ends)) if ids else pieces
+
+    def _encode_alone(self, pieces: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        found = self.tokenizer.encode_batch_fast(pieces.cast(pa.large_string()).to_pylist(), add_special_tokens=False)
+        return pa.array([np.array(e.ids, dtype="<u4").tobytes() for e in found], pa.large_binary())
+
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        data, places = _parts(pc.fill_null(texts, "").cast(pa.large_binary()))
+        space = _is_space(data)
+        starts = np.zeros(len(data) + 1, dtype=bool)
+        starts[1:-1] = space[1:] & ~space[:-1]
+        starts[places] = True
+        cuts = np.flatnonzero(starts)
+        pieces = _binary(data, cuts[1:]).dictionary_encode()
+        own = pieces.dictionary
+        place = pc.index_in(own, value_set=self.known)
+        fresh = own.filter(place.is_null())
+        chars, ends = _parts(fresh)
+        blank = _is_space(chars)
+        joins = pa.array(blank[ends[:-1]] & ~blank[ends[1:] - 1])
+        joined, alone = fresh.filter(joins), fresh.filter(pc.invert(joins))
+        known = pa.concat_arrays([self.known, joined, alone])
+        ids = pa.concat_arrays([self.known_ids, self._encode(joined), self._encode_alone(alone)])
+        tokens, ends = _parts(ids.take(pc.index_in(own, value_set=known).take(pieces.indices)))
+        if len(self.known) < self.remember:
+            self.known, self.known_ids = known[: self.remember], ids[: self.remember]
+        # The texts' own places among the pieces give their places among the ids.
+        return np.split(tokens.view("<u4"), ends[np.searchsorted(cuts, places[1:-1])] // 4) if len(texts) else []
 
 
 _encoders: dict[str, Encoder] = {}
@@ -205,7 +246,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, file_tokens: int
         for batch in batches:
             for at in range(0, batch.num_rows, 2048):
                 piece = batch.slice(at, 2048)
-                for key, own in zip(piece.column(0).to_pylist(), encode(piece.column(1).to_pylist())):
+                for key, own in zip(piece.column(0).to_pylist(), encode(piece.column(1))):
                     ids.append(np.concatenate([own, end]))
                     keys.append(key)
                     held += len(own) + 1

@@ -9,6 +9,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyrank.llm import bwt_dedup, decontaminate, fm_dedup, jobs, mixing, near_dedup, perplexity, personal_data, token_store, toxicity, wrappers
@@ -105,6 +106,19 @@ def test_token_files_round_trip(spark, docs, empty):
     assert token_store.token_digests(spark, empty, jobs.tokenizer_file()).count() == 0
 
 
+def test_columns_of_texts_are_encoded_as_each_text_by_itself():
+    # Made-up texts with every kind of white space, at their starts and ends too.
+    rng = random.Random(4)
+    parts = [*token_store._SPACE, " ", "\n", "  ", "a", "Ab's", "é", "Ã", "\u2010x", "\u3001", "😀", "12,5", "<|endoftext|>", "\x00", "\x1c"]
+    texts = ["skipped", None, "", " ", *["".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(500)], "", None]
+    encode = token_store.Encoder(jobs.tokenizer_file(), remember=50)
+    want = [encode.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts[1:]]
+    for kind in (pa.string(), pa.large_string()):
+        assert [ids.tolist() for ids in encode(pa.array(texts, kind)[1:])] == want
+    assert len(encode.known) == 50
+    assert [ids.tolist() for ids in encode(pa.array([None, ""], pa.string()))] == [[], []] and encode(pa.array([], pa.string())) == []
+
+
 def test_token_file_gives_any_token():
     ids = np.random.default_rng(3).choice([0, 5, 255, 256, 50_000, 70_000], 1000)
     file = token_store.TokenFile(token_store.pack(ids, [4, None], np.array([300, 1000])))
