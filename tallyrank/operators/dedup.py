@@ -52,15 +52,16 @@ def latest_values(df: DataFrame, key: str, version: str, columns: Sequence[str])
     Rows whose key is unique are kept where they are; only the others are shuffled and compared.
     """
     once, others = split_repeated(df, [key])
-    latest = _latest_of_repeated(others, key, version, columns)
+    latest = _latest_of_repeated(others, key, version, columns, few=once is not None)
     return latest if once is None else once.select(col(key), *[col(c) for c in columns]).unionByName(latest)
 
 
-def _latest_of_repeated(df: DataFrame, key: str, version: str, columns: Sequence[str]) -> DataFrame:
+def _latest_of_repeated(df: DataFrame, key: str, version: str, columns: Sequence[str], few: bool) -> DataFrame:
     """As :func:`latest_values`, for keys with several rows.
 
     Only these columns are shuffled. Whole rows are compared for those keys alone
-    whose newest rows differ in ``columns``.
+    whose newest rows differ in ``columns``. With ``few`` keys those are broadcast, so
+    no other whole row is shuffled, and none is read where no key has such rows.
     """
     values = F.struct(*[col(c) for c in columns])
     newest = (
@@ -73,5 +74,7 @@ def _latest_of_repeated(df: DataFrame, key: str, version: str, columns: Sequence
     )
     agree = F.col("_newest._least").eqNullSafe(F.col("_newest._most"))
     tied = newest.where(~agree).select(col(key).alias("_key"))
+    if few:
+        tied = F.broadcast(tied)
     rest = latest_per_key(df.join(tied, col(key).eqNullSafe(F.col("_key")), "left_semi"), key, version)
     return newest.where(agree).select(col(key), "_newest._least.*").unionByName(rest.select(col(key), *[col(c) for c in columns]))

@@ -97,13 +97,13 @@ def patient_dose_intervals(doses: DataFrame, patient: str = "patient_key", day:
 
     Counts the current version of each record (re-sent and repeated rows once)
     with a parseable application day. The window and the final aggregate share
-    one partitioning by patient, and a patient holds only a few doses.
+    one partitioning by patient, and a patient holds only a few doses. Only the
+    patient and the day are shuffled for them: doses of one day are zero days
+    apart in any order.
     """
     current = latest_values(doses, "record_id", "ingested_at", [patient, day])
-    dated = current.select(col(patient), "record_id", parse_day(col(day)).alias("applied_on")).where(
-        F.col("applied_on").isNotNull()
-    )
-    w = Window.partitionBy(col(patient)).orderBy("applied_on", "record_id")
+    dated = current.select(col(patient), parse_day(col(day)).alias("applied_on")).where(F.col("applied_on").isNotNull())
+    w = Window.partitionBy(col(patient)).orderBy("applied_on")
     gaps = dated.withColumn("_gap", F.datediff(F.col("applied_on"), F.lag("applied_on").over(w)))
     return gaps.groupBy(col(patient)).agg(
         F.count(F.lit(1)).alias("n_doses"),

@@ -70,6 +70,19 @@ def test_patient_series_read_only_their_columns(spark, sf001):
     assert "ReadSchema: struct<record_id:string,patient_key:string,applied_date:string,ingested_at:" in plan
 
 
+def test_intervals_shuffle_no_record_ids_and_no_whole_rows(spark, sf001):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, -1)  # as for tables too large to be broadcast unasked
+    try:
+        plan = jobs.patient_dose_intervals(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "SortMergeJoin" not in plan
+    windows = [line for line in plan.splitlines() if " Window [lag(" in line]
+    assert windows and not any("record_id" in line for line in windows)
+
+
 def test_dominant_facility_is_combined_before_the_shuffle(spark, sf001):
     import re
 
