@@ -63,7 +63,8 @@ def vaccine_sequence_counts(doses: DataFrame) -> DataFrame:
         "patient_key", parse_day(F.col("applied_date")).alias("day"), "record_id", label_delimiter(F.col("vacina_nome")).alias(VACCINE)
     ).where((F.col(VACCINE) != "") & F.col("day").isNotNull())
     ordered = F.array_sort(F.collect_list(F.struct("day", "record_id", VACCINE)))
-    sequences = usable.groupBy("patient_key").agg(ordered.alias("_doses"))
+    # Shuffled as plain rows: few doses of a patient meet before the shuffle, so lists made there would only be larger.
+    sequences = usable.repartition("patient_key").groupBy("patient_key").agg(ordered.alias("_doses"))
     return count_by(
         sequences.select(F.array_join(F.col(f"_doses.{VACCINE}"), " > ").alias("sequence"), F.size("_doses").cast("bigint").alias("doses")),
         ["sequence", "doses"],

@@ -83,6 +83,12 @@ def test_intervals_shuffle_no_record_ids_and_no_whole_rows(spark, sf001):
     assert windows and not any("record_id" in line for line in windows)
 
 
+def test_doses_are_listed_after_the_shuffle(spark, sf001):
+    plan = final_plan(jobs.vaccine_sequence_counts(spark, sf001))
+    # Plan text lists parents above children.
+    assert plan.index("partial_collect_list") < plan.index("Exchange hashpartitioning(patient_key")
+
+
 def test_dominant_facility_is_combined_before_the_shuffle(spark, sf001):
     import re
 
